@@ -40,7 +40,7 @@ def utc_hour_start(ts) -> Column:
 
 def sale_date(col="date_sold") -> Column:
     """Date in the first ten characters of a ``YYYY-MM-DD 00:00:00`` text."""
-    return F.try_to_date(F.substring(_col(col), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(col), 1, 10), "yyyy-MM-dd")
 
 
 def parse_time(col, fmt: str | None = None) -> Column:
