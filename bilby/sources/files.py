@@ -31,6 +31,9 @@ _CSV_READ = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "mode": "FAILFAST",
+    # The writer marks null as an empty unquoted field and "" as a quoted empty field;
+    # a null marker that never occurs in text lets the reader keep the two apart.
+    "nullValue": "\u0000",
 }
 
 

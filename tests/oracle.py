@@ -52,8 +52,8 @@ def compare(df, con, sql, digits: int = 6, rel: float = 1e-9):
     want, names = sql_rows(con, sql)
     assert list(df.columns) == names, f"columns {df.columns} != {names}"
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    g = sorted(got, key=lambda r: tuple(_norm(v, digits - 3) for v in r))
-    w = sorted(want, key=lambda r: tuple(_norm(v, digits - 3) for v in r))
+    g = sorted(got, key=lambda r: tuple(_norm(v, 9) for v in r))
+    w = sorted(want, key=lambda r: tuple(_norm(v, 9) for v in r))
     for a, b in zip(g, w):
         assert len(a) == len(b)
         for x, y in zip(a, b):
