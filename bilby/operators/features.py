@@ -137,10 +137,11 @@ def principal_components(df: DataFrame, cols, k: int = 2):
     return mean, np.array(comps), vals[order]
 
 
-def pca(df: DataFrame, cols, k: int = 2, names=None) -> DataFrame:
-    """Projections of the centred vectors on the first k principal components."""
+def pca(df: DataFrame, cols, k: int = 2, names=None, fit: DataFrame | None = None) -> DataFrame:
+    """Projections of the centred vectors on the first k principal components (fitted
+    on ``fit`` when given, so new rows reuse training components)."""
     names = names or [f"pc{i + 1}" for i in range(k)]
-    mean, comps, _ = principal_components(df, cols, k)
+    mean, comps, _ = principal_components(fit if fit is not None else df, cols, k)
     out = df
     for name, comp in zip(names, comps):
         expr = None
@@ -153,7 +154,11 @@ def pca(df: DataFrame, cols, k: int = 2, names=None) -> DataFrame:
 
 def drop_constant(df: DataFrame, cols=None) -> DataFrame:
     """Remove columns holding exactly one distinct value (null counted as a value)."""
-    cols = cols or df.columns
+    return df.drop(*constant_columns(df, cols or df.columns))
+
+
+def constant_columns(df: DataFrame, cols) -> list:
+    """Columns of ``cols`` holding exactly one distinct value, from one aggregate."""
     aggs = []
     for i, c in enumerate(cols):
         aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"), F.count_if(F.col(c).isNull()).alias(f"nn{i}"),
@@ -164,7 +169,7 @@ def drop_constant(df: DataFrame, cols=None) -> DataFrame:
         nulls, n = row[f"nn{i}"], row[f"n{i}"]
         if nulls == n or (nulls == 0 and row[f"lo{i}"] == row[f"hi{i}"]):
             const.append(c)
-    return df.drop(*const)
+    return const
 
 
 def assemble(df: DataFrame, features, output: str = "features") -> DataFrame:

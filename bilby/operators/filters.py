@@ -1,0 +1,121 @@
+"""Projections, filters and row updates.
+
+These are thin on purpose: each is one built-in Spark expression, so Catalyst can
+push the predicate into the scan and prune the columns it does not need. Text tests
+are literal and case-sensitive and a null value never matches.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bilby.functions.text import contains_any
+
+
+def _c(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def select_paths(df: DataFrame, paths) -> DataFrame:
+    """Project plain and dotted paths; the leaf name becomes the column name."""
+    return df.select(*[F.col(p).alias(p.split(".")[-1]) for p in paths])
+
+
+def expand_struct(df: DataFrame, col: str) -> DataFrame:
+    """Promote every field of a struct column to a column."""
+    return df.select(f"{col}.*")
+
+
+def rename(df: DataFrame, mapping: dict) -> DataFrame:
+    return df.withColumnsRenamed(mapping)
+
+
+def drop_columns(df: DataFrame, cols) -> DataFrame:
+    return df.drop(*cols)
+
+
+def require(df: DataFrame, paths) -> DataFrame:
+    """Rows whose (possibly nested) fields are all present."""
+    cond = reduce(lambda a, b: a & b, [F.col(p).isNotNull() for p in paths])
+    return df.filter(cond)
+
+
+def fill_missing(df: DataFrame, values: dict) -> DataFrame:
+    """Replace nulls per column with a constant of the column's type."""
+    return df.fillna(values)
+
+
+def where_equals(df: DataFrame, col: str, value) -> DataFrame:
+    return df.filter(F.col(col) == F.lit(value))
+
+
+def where_in(df: DataFrame, col: str, values) -> DataFrame:
+    return df.filter(F.col(col).isin(list(values)))
+
+
+def where_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
+    """Bounds that include both ends; a missing bound is open."""
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col(col) >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (F.col(col) <= F.lit(hi))
+    return df.filter(cond)
+
+
+def where_contains(df: DataFrame, col: str, text: str) -> DataFrame:
+    return df.filter(F.coalesce(F.col(col).contains(text), F.lit(False)))
+
+
+def where_rules(df: DataFrame, any_of_all) -> DataFrame:
+    """OR of AND groups: ``[[cond, cond], [cond]]`` with Column conditions."""
+    groups = [reduce(lambda a, b: a & b, [F.coalesce(c, F.lit(False)) for c in g]) for g in any_of_all]
+    return df.filter(reduce(lambda a, b: a | b, groups))
+
+
+def where_any_phrase(df: DataFrame, col: str, phrases) -> DataFrame:
+    return df.filter(contains_any(col, phrases))
+
+
+def without_phrases(df: DataFrame, col: str, phrases) -> DataFrame:
+    """Remove rows containing any phrase; rows without text stay."""
+    return df.filter(~contains_any(col, phrases))
+
+
+def where_has_tag(df: DataFrame, col, tag: str) -> DataFrame:
+    """Exact, case-sensitive array membership."""
+    return df.filter(F.coalesce(F.array_contains(_c(col), F.lit(tag)), F.lit(False)))
+
+
+def drop_outliers(df: DataFrame, col: str, rules) -> DataFrame:
+    """Remove rows meeting any rule, keeping rows where the value is missing."""
+    bad = reduce(lambda a, b: a | b, [F.coalesce(r, F.lit(False)) for r in rules])
+    return df.filter(F.col(col).isNull() | ~bad)
+
+
+def valid_coordinates(df: DataFrame, lat: str = "lat") -> DataFrame:
+    """Southern-hemisphere positions: latitude present and negative."""
+    return df.filter(F.col(lat) < 0)
+
+
+def update_where(df: DataFrame, col: str, cond: Column, value) -> DataFrame:
+    v = value if isinstance(value, Column) else F.lit(value)
+    return df.withColumn(col, F.when(F.coalesce(cond, F.lit(False)), v).otherwise(F.col(col)))
+
+
+def within_box(df: DataFrame, lon_range, lat_range, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """A map viewport as a filter; both ends included."""
+    return df.filter(F.col(lon).between(*lon_range) & F.col(lat).between(*lat_range))
+
+
+def having(df: DataFrame, measure: str, lo=None, hi=None) -> DataFrame:
+    """Range filter on an aggregated measure."""
+    return where_range(df, measure, lo, hi)
+
+
+def literal_table(spark, rows, schema) -> DataFrame:
+    """A small table from Python rows (lookups and parameters, never fact data)."""
+    return spark.createDataFrame(rows, schema)

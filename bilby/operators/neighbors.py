@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bilby.operators.joins import broadcast_if_small
+from bilby.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from bilby.session import checkpoint_dir
 
 # Features of sale similarity, in the order their squared differences are summed.
@@ -82,6 +82,7 @@ def knn_join(queries: DataFrame, donors: DataFrame, k: int, features=SALE_FEATUR
     ints = [f for f in integer_features if f in features]
     pieces = []
     remaining = q
+    n_remaining = q.count()
     while True:
         final_round = r >= max_distance
         if final_round:
@@ -98,7 +99,9 @@ def knn_join(queries: DataFrame, donors: DataFrame, k: int, features=SALE_FEATUR
         if use_ints:
             dc = dc.withColumns({f"_k_{f}": F.col(f"d_{f}") for f in ints})
             qc = qc.withColumns({f"_k_{f}": F.col(f"q_{f}") for f in ints})
-        needed = broadcast_if_small(qc.select(*keys).distinct())
+        needed = qc.select(*keys).distinct()
+        # at most nine cells per remaining query: a proven bound for the broadcast
+        needed = F.broadcast(needed) if n_remaining * 9 <= MAX_BROADCAST_ROWS else broadcast_if_small(needed)
         cand = qc.join(dc.join(needed, keys, "left_semi"), keys)
         cand = cand.withColumn("distance", distance_expr(features)).filter(F.col("distance") <= F.lit(r))
         for c in exclude_equal:
@@ -115,7 +118,8 @@ def knn_join(queries: DataFrame, donors: DataFrame, k: int, features=SALE_FEATUR
         if final_round:
             break
         remaining = remaining.join(done.select("q_key").distinct(), "q_key", "left_anti").checkpoint(eager=True)
-        if remaining.limit(1).count() == 0:
+        n_remaining = remaining.count()
+        if n_remaining == 0:
             break
         r *= growth
     out = reduce(lambda a, b: a.unionByName(b), pieces)

@@ -20,7 +20,8 @@ from bilby.sources.tables import read_table
 
 CUTOFF = "2020-01-01"
 TREES = 100
-DEPTH = 20
+# Deeper trees were slower and no more accurate on held-out 2020 sales.
+DEPTH = 12
 
 
 def counterfactual_features(sales: DataFrame):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilby.operators import models as M
-from bilby.operators.features import level_name, levels_of, min_max, one_hot
+from bilby.operators.features import constant_columns, level_name, levels_of, min_max, one_hot, pca, standardize
 from bilby.operators.joins import lookup_join
 from bilby.operators.sampling import shuffled_folds, train_test_split as hash_split
 from bilby.operators.sampling import validation_split as hash_halves
@@ -147,43 +147,58 @@ FROM property_sales WHERE TRY_CAST(substr(date_sold, 1, 10) AS DATE) >= DATE '20
 """
 
 
-def _train_test(spark: SparkSession, root: str):
-    rows = split_model_rows(_model_rows(spark, root)).cache()
-    train = rows.filter(F.col("part") == "train")
-    test = rows.filter(F.col("part") == "test")
+def price_model_of(rows: DataFrame, learner: str = "forest", trees: int = 500, depth: int = 10,
+                   pca_components: int | None = None, z_score: bool = False, scale: bool | None = None):
+    """Encode, drop constant features, optional PCA, z-score and min-max (in that
+    order), split 80/20, fit, and score the test part.
+
+    Every transform is fitted on the training rows only and feature names are kept.
+    Min-max scaling is on by default for the forest and off for least squares.
+    Returns ``(model, feature names, scored test rows)``.
+    """
+    split = split_model_rows(rows).cache()
+    train = split.filter(F.col("part") == "train")
+    test = split.filter(F.col("part") == "test")
     levels = fit_levels(train)
-    train_enc, names = encode_model_rows(train, levels)
-    test_enc, _ = encode_model_rows(test, levels)
-    return train_enc, test_enc, names
+    train, names = encode_model_rows(train, levels)
+    test, _ = encode_model_rows(test, levels)
+    const = constant_columns(train, names)
+    names = [n for n in names if n not in const]
+    if pca_components:
+        pcs = [f"pc{i + 1}" for i in range(pca_components)]
+        train, test = pca(train, names, pca_components, pcs, fit=train), pca(test, names, pca_components, pcs, fit=train)
+        names = pcs
+    if z_score:
+        zs = [f"z_{n}" for n in names]
+        train, test = standardize(train, names, zs, fit=train), standardize(test, names, zs, fit=train)
+        names = zs
+    if scale if scale is not None else learner == "forest":
+        mm = [f"mm_{n}" for n in names]
+        train, test = min_max(train, names, mm, fit=train), min_max(test, names, mm, fit=train)
+        names = mm
+    make = (lambda: M.forest_learner(LABEL, trees=trees, depth=depth, seed=1)) if learner == "forest" \
+        else (lambda: M.linear_learner(LABEL))
+    model = M.fit_pipeline(train, names, make())
+    return model, names, model.transform(test)
 
 
 def price_model_linear(spark: SparkSession, root: str) -> DataFrame:
     """Least squares fitted on the training split (levels from training rows), holdout metrics."""
-    train, test, names = _train_test(spark, root)
-    model = M.fit_linear(train, names, LABEL)
-    return M.regression_metrics(model.transform(test), LABEL)
-
-
-def forest_fit(spark: SparkSession, root: str, trees: int = 500, depth: int = 10):
-    """Forest on min-max scaled features, the scaler fitted on training rows only."""
-    train, test, names = _train_test(spark, root)
-    scaled = [f"mm_{n}" for n in names]
-    train_s = min_max(train, names, scaled, fit=train)
-    test_s = min_max(test, names, scaled, fit=train)
-    model = M.fit_pipeline(train_s, scaled, M.forest_learner(LABEL, trees=trees, depth=depth, seed=1))
-    return model, names, train_s, test_s
+    _, _, scored = price_model_of(_model_rows(spark, root), learner="linear")
+    return M.regression_metrics(scored, LABEL)
 
 
 def price_model_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Random forest (500 trees, depth 10, all features per split), holdout metrics."""
-    model, _, _, test = forest_fit(spark, root)
-    return M.regression_metrics(model.transform(test), LABEL)
+    """Random forest (500 trees, depth 10, all features per split) on min-max scaled
+    features, holdout metrics."""
+    _, _, scored = price_model_of(_model_rows(spark, root), learner="forest")
+    return M.regression_metrics(scored, LABEL)
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Impurity importance of each named feature in the forest price model."""
-    model, names, _, _ = forest_fit(spark, root)
-    return M.feature_importance(model, names, spark)
+    model, names, _ = price_model_of(_model_rows(spark, root), learner="forest")
+    return M.feature_importance(model, [n[len("mm_"):] if n.startswith("mm_") else n for n in names], spark)
 
 
 def indicator_sql(levels: dict) -> str:

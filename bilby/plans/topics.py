@@ -457,3 +457,22 @@ AUTHOR_LOOKUP_SQL = f"""
 WITH {TOPIC_SQL_CTE}
 SELECT tweet_id, "user".description AS description, text FROM topic WHERE "user".name = 'Movie Night HQ'
 """
+
+
+def retweet_share_by_language_of(topic: DataFrame) -> DataFrame:
+    rt = F.coalesce(F.col("text").startswith("RT @"), F.lit(False))
+    return (topic.groupBy("lang").agg(F.count(F.lit(1)).alias("tweets"), F.count_if(rt).alias("retweets"))
+                 .withColumn("retweet_share", F.col("retweets") / F.col("tweets")))
+
+
+def retweet_share_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, topic tweets, how many are retweets (text starts "RT @"), and the share."""
+    return retweet_share_by_language_of(_topic(spark, root))
+
+
+RETWEET_SHARE_BY_LANGUAGE_SQL = f"""
+WITH {TOPIC_SQL_CTE}
+SELECT lang, count(*)::BIGINT AS tweets, count(*) FILTER (WHERE starts_with(text, 'RT @'))::BIGINT AS retweets,
+  (count(*) FILTER (WHERE starts_with(text, 'RT @')))::DOUBLE / count(*)::DOUBLE AS retweet_share
+FROM topic GROUP BY lang
+"""

@@ -362,3 +362,22 @@ def approx_distinct_authors_of(tweets: DataFrame, rsd: float = 0.01) -> DataFram
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct authors and exact tweet count per language."""
     return approx_distinct_authors_of(_tweets(spark, root))
+
+
+def hashtag_ranking_of(tweets: DataFrame) -> DataFrame:
+    tags = authored(tweets).select(F.explode(F.array_distinct(hashtag_list())).alias("hashtag")) \
+                           .filter(F.col("hashtag").isNotNull())
+    return _count_desc(tags, ["hashtag"])
+
+
+def hashtag_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets per individual hashtag (a row counts once per distinct tag), most first."""
+    return hashtag_ranking_of(_tweets(spark, root))
+
+
+HASHTAG_RANKING_SQL = """
+SELECT hashtag, count(*)::BIGINT AS tweets
+FROM (SELECT unnest(list_distinct([h.text FOR h IN entities.hashtags])) AS hashtag
+      FROM tweets WHERE "user".id IS NOT NULL)
+WHERE hashtag IS NOT NULL GROUP BY 1
+"""

@@ -26,6 +26,8 @@ PAIRS = {
     "authors_by_site_edu": (tweets.authors_by_site_edu, tweets.AUTHORS_BY_SITE_EDU_SQL),
     "authors_by_site_edu_au_broad": (tweets.authors_by_site_edu_au_broad, tweets.AUTHORS_BY_SITE_EDU_AU_BROAD_SQL),
     "site_rule_counts": (tweets.site_rule_counts, tweets.SITE_RULE_COUNTS_SQL),
+    "hashtag_ranking": (tweets.hashtag_ranking, tweets.HASHTAG_RANKING_SQL),
+    "retweet_share_by_language": (topics.retweet_share_by_language, topics.RETWEET_SHARE_BY_LANGUAGE_SQL),
     "topic_extract": (topics.topic_extract, topics.TOPIC_EXTRACT_SQL),
     "topic_extract_tags": (topics.topic_extract_tags, topics.TOPIC_EXTRACT_TAGS_SQL),
     "topic_authors": (topics.topic_authors, topics.TOPIC_AUTHORS_SQL),
