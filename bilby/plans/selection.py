@@ -46,16 +46,12 @@ def compare_models(spark: SparkSession, root: str, folds: int = 10, fraction: fl
     nn = knn_join(rows, rows, knn_k, donor_cols=["price"], exclude_equal=["fold"])
     pred = knn_regress(nn, "sale_id", "d_price", weights="uniform")
     knn = M.regression_metrics(pred.join(rows.select("sale_id", "fold", "price"), "sale_id"), "price", by=["fold"])
-    per_model.append(knn.withColumn("model", F.lit("knn")))
-    mlp_parts = []
-    for f in sorted(r[0] for r in rows.select("fold").distinct().collect()):
-        model = fit_mlp(rows.filter(F.col("fold") != f), FEATURES, "price", rounds=8)
-        scored = predict_mlp(rows.filter(F.col("fold") == f), model, FEATURES)
-        mlp_parts.append(M.regression_metrics(scored, "price").withColumn("fold", F.lit(int(f))))
-    mlp = mlp_parts[0]
-    for p in mlp_parts[1:]:
-        mlp = mlp.unionByName(p)
-    per_model.append(mlp.withColumn("model", F.lit("mlp")))
+    per_model.append(knn.select("metric", "value", F.col("fold").cast("int")).withColumn("model", F.lit("knn")))
+    def mlp_fold(train, test, _):
+        model = fit_mlp(train, FEATURES, "price", rounds=8)
+        return M.regression_metrics(predict_mlp(test, model, FEATURES), "price")
+
+    per_model.append(M.per_fold(rows, "fold", mlp_fold).withColumn("model", F.lit("mlp")))
     allm = per_model[0]
     for p in per_model[1:]:
         allm = allm.unionByName(p.select(*allm.columns))
