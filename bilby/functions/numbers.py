@@ -46,3 +46,14 @@ def is_missing_price(col="price") -> Column:
     """A price is missing when null, NaN or zero."""
     c = _col(col)
     return c.isNull() | F.isnan(c) | (c == 0)
+
+
+# Decimal places of published report figures (means, deviations, quantiles). Sums of
+# floating values depend on their order, which differs between runs and engines in
+# the last bits; rounding half to even at a fixed place keeps the figures stable.
+REPORT_DIGITS = 6
+RATIO_DIGITS = 9
+
+
+def report_value(col, digits: int = REPORT_DIGITS) -> Column:
+    return F.bround(_col(col), digits)

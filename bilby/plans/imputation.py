@@ -45,9 +45,9 @@ def knn_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 
 _FEATURES_SQL = f"""WITH {USABLE_SQL_CTE},
-f AS (SELECT sale_id, price, 10.0 * lat AS f_lat, 10.0 * lon AS f_lon, CAST(bedrooms AS DOUBLE) AS bedrooms,
+f AS (SELECT sale_id, price, 10.0::DOUBLE * lat AS f_lat, 10.0::DOUBLE * lon AS f_lon, CAST(bedrooms AS DOUBLE) AS bedrooms,
         CAST(CASE property_type WHEN 'house' THEN 0 WHEN 'townhouse' THEN 1 WHEN 'unit' THEN 2 END AS DOUBLE) AS type_code,
-        CAST(year(sale_date) AS DOUBLE) AS year, 0.1 * month(sale_date) AS month_w, 0.01 * day(sale_date) AS day_w,
+        CAST(year(sale_date) AS DOUBLE) AS year, 0.1::DOUBLE * month(sale_date) AS month_w, 0.01::DOUBLE * day(sale_date) AS day_w,
         CASE WHEN dropped THEN 'drop' WHEN missing THEN 'impute'
              WHEN price >= 50000 AND price < 2500000 THEN 'donor' ELSE 'keep' END AS status
       FROM s),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bilby.functions.numbers import RATIO_DIGITS, report_value
 from bilby.operators import features as feat
 from bilby.operators.ranking import contiguous_folds as fold_by_order
 from bilby.operators.ranking import row_index as index_rows
@@ -60,9 +61,9 @@ def distance_features(spark: SparkSession, root: str) -> DataFrame:
 
 DISTANCE_FEATURES_SQL = f"""
 WITH {USABLE_SQL_CTE}
-SELECT sale_id, 10.0 * lat AS f_lat, 10.0 * lon AS f_lon, bedrooms,
+SELECT sale_id, 10.0::DOUBLE * lat AS f_lat, 10.0::DOUBLE * lon AS f_lon, bedrooms,
   CAST(CASE property_type WHEN 'house' THEN 0 WHEN 'townhouse' THEN 1 WHEN 'unit' THEN 2 END AS INTEGER) AS type_code,
-  CAST(year(sale_date) AS INTEGER) AS year, 0.1 * month(sale_date) AS month_w, 0.01 * day(sale_date) AS day_w
+  CAST(year(sale_date) AS INTEGER) AS year, 0.1::DOUBLE * month(sale_date) AS month_w, 0.01::DOUBLE * day(sale_date) AS day_w
 FROM s WHERE NOT dropped
 """
 
@@ -80,14 +81,14 @@ r AS (SELECT sale_id, lat, lon, CAST(bedrooms AS DOUBLE) AS bedrooms FROM u
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     """Z-scores of latitude, longitude and bedrooms (population deviation)."""
     out = feat.standardize(_scaled_rows(spark, root), ["lat", "lon", "bedrooms"], ["z_lat", "z_lon", "z_bedrooms"])
-    return out.select("sale_id", "z_lat", "z_lon", "z_bedrooms")
+    return out.select("sale_id", *[report_value(c, RATIO_DIGITS).alias(c) for c in ("z_lat", "z_lon", "z_bedrooms")])
 
 
 STANDARDIZE_FEATURES_SQL = _SCALED_SQL + """,
 st AS (SELECT avg(lat) ml, stddev_pop(lat) sl, avg(lon) mo, stddev_pop(lon) so, avg(bedrooms) mb, stddev_pop(bedrooms) sb FROM r)
-SELECT sale_id, CASE WHEN sl = 0 THEN 0.0 ELSE (lat - ml) / sl END AS z_lat,
-  CASE WHEN so = 0 THEN 0.0 ELSE (lon - mo) / so END AS z_lon,
-  CASE WHEN sb = 0 THEN 0.0 ELSE (bedrooms - mb) / sb END AS z_bedrooms
+SELECT sale_id, round_even(CASE WHEN sl = 0 THEN 0.0 ELSE (lat - ml) / sl END, 9) AS z_lat,
+  round_even(CASE WHEN so = 0 THEN 0.0 ELSE (lon - mo) / so END, 9) AS z_lon,
+  round_even(CASE WHEN sb = 0 THEN 0.0 ELSE (bedrooms - mb) / sb END, 9) AS z_bedrooms
 FROM r CROSS JOIN st
 """
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bilby.functions.numbers import is_missing_price
+from bilby.functions.numbers import is_missing_price, report_value
 from bilby.functions.times import period_start, sale_date
 from bilby.operators.aggregates import (box_stats, cardinality, count_where, drill_down, equal_width_bin,
                                         numeric_summary, profile, unpivot_values)
@@ -130,7 +130,9 @@ _SUMMARY_COLUMNS = ("price", "lat", "lon", "bedrooms")
 
 
 def numeric_summary_of(sales: DataFrame) -> DataFrame:
-    return numeric_summary(sales, list(_SUMMARY_COLUMNS))
+    out = numeric_summary(sales, list(_SUMMARY_COLUMNS))
+    return out.select("measure", "n", *[report_value(c).alias(c) for c in ("mean", "stddev", "min", "q1", "median",
+                                                                         "q3", "max")])
 
 
 def numeric_summary_query(spark: SparkSession, root: str) -> DataFrame:
@@ -139,8 +141,9 @@ def numeric_summary_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{c}' AS measure, count(v)::BIGINT AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
-  quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max
+    f"""SELECT '{c}' AS measure, count(v)::BIGINT AS n, round_even(avg(v), 6) AS mean,
+  round_even(stddev_samp(v), 6) AS stddev, round_even(min(v), 6) AS min, round_even(quantile_cont(v, 0.25), 6) AS q1,
+  round_even(quantile_cont(v, 0.5), 6) AS median, round_even(quantile_cont(v, 0.75), 6) AS q3, round_even(max(v), 6) AS max
 FROM (SELECT CAST({c} AS DOUBLE) AS v FROM property_sales WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE)))"""
     for c in _SUMMARY_COLUMNS)
 
@@ -150,7 +153,9 @@ def box_stats_of(sales: DataFrame) -> DataFrame:
     long = unpivot_values(sales, {
         "price": F.when(p > 0, p), "log_price": F.when(p > 0, F.log10(p)),
         "lat": F.col("lat"), "lon": F.col("lon"), "bedrooms": F.col("bedrooms")})
-    return box_stats(long).select("measure", "q1", "median", "q3", "low_whisker", "high_whisker", "outliers")
+    out = box_stats(long)
+    return out.select("measure", *[report_value(c).alias(c) for c in ("q1", "median", "q3", "low_whisker",
+                                                                     "high_whisker")], "outliers")
 
 
 def box_stats_query(spark: SparkSession, root: str) -> DataFrame:
@@ -168,9 +173,9 @@ WITH l AS (
 l2 AS (SELECT * FROM l WHERE NOT isnan(value)),
 q AS (SELECT measure, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
         quantile_cont(value, 0.75) AS q3 FROM l2 GROUP BY 1)
-SELECT q.measure, q1, median, q3,
-  min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS low_whisker,
-  max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS high_whisker,
+SELECT q.measure, round_even(q1, 6) AS q1, round_even(median, 6) AS median, round_even(q3, 6) AS q3,
+  round_even(min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)), 6) AS low_whisker,
+  round_even(max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)), 6) AS high_whisker,
   count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers
 FROM l2 JOIN q USING (measure) GROUP BY q.measure, q1, median, q3
 """
@@ -237,7 +242,8 @@ FROM b CROSS JOIN r GROUP BY 1, 2
 def before_after_of(sales: DataFrame, cutoff: str = "2020-04-01") -> DataFrame:
     u = usable_sales(sales)
     period = F.when(F.col("sale_date") < F.lit(cutoff).cast("date"), F.lit("before")).otherwise(F.lit("after"))
-    return u.groupBy(period.alias("period")).agg(F.count(F.lit(1)).alias("sales"), F.avg("price").alias("mean_price"))
+    return u.groupBy(period.alias("period")).agg(F.count(F.lit(1)).alias("sales"),
+                                                 report_value(F.avg("price")).alias("mean_price"))
 
 
 def before_after(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +254,7 @@ def before_after(spark: SparkSession, root: str) -> DataFrame:
 BEFORE_AFTER_SQL = f"""
 WITH {USABLE_SQL_CTE}
 SELECT CASE WHEN sale_date < DATE '2020-04-01' THEN 'before' ELSE 'after' END AS period,
-  count(*)::BIGINT AS sales, avg(price) AS mean_price
+  count(*)::BIGINT AS sales, round_even(avg(price), 6) AS mean_price
 FROM u GROUP BY 1
 """
 
@@ -257,19 +263,20 @@ def price_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily count, minimum, mean and maximum of usable prices."""
     return (_usable(spark, root).groupBy("sale_date")
             .agg(F.count(F.lit(1)).alias("sales"), F.min("price").alias("min_price"),
-                 F.avg("price").alias("mean_price"), F.max("price").alias("max_price")))
+                 report_value(F.avg("price")).alias("mean_price"), F.max("price").alias("max_price")))
 
 
 PRICE_SERIES_SQL = f"""
 WITH {USABLE_SQL_CTE}
-SELECT sale_date, count(*)::BIGINT AS sales, min(price) AS min_price, avg(price) AS mean_price, max(price) AS max_price
+SELECT sale_date, count(*)::BIGINT AS sales, min(price) AS min_price, round_even(avg(price), 6) AS mean_price,
+  max(price) AS max_price
 FROM u GROUP BY 1
 """
 
 
 def weekly_price_of(sales: DataFrame) -> DataFrame:
     return (usable_sales(sales).groupBy(period_start("sale_date", "week").alias("week_start"))
-            .agg(F.count(F.lit(1)).alias("sales"), F.avg("price").alias("mean_price")))
+            .agg(F.count(F.lit(1)).alias("sales"), report_value(F.avg("price")).alias("mean_price")))
 
 
 def weekly_price(spark: SparkSession, root: str) -> DataFrame:
@@ -279,7 +286,8 @@ def weekly_price(spark: SparkSession, root: str) -> DataFrame:
 
 WEEKLY_PRICE_SQL = f"""
 WITH {USABLE_SQL_CTE}
-SELECT CAST(date_trunc('week', sale_date) AS DATE) AS week_start, count(*)::BIGINT AS sales, avg(price) AS mean_price
+SELECT CAST(date_trunc('week', sale_date) AS DATE) AS week_start, count(*)::BIGINT AS sales,
+  round_even(avg(price), 6) AS mean_price
 FROM u GROUP BY 1
 """
 
@@ -287,13 +295,13 @@ FROM u GROUP BY 1
 def monthly_price_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Mean usable price per month and city."""
     return (_usable(spark, root).groupBy(period_start("sale_date", "month").alias("month"), "city_name")
-            .agg(F.count(F.lit(1)).alias("sales"), F.avg("price").alias("mean_price")))
+            .agg(F.count(F.lit(1)).alias("sales"), report_value(F.avg("price")).alias("mean_price")))
 
 
 MONTHLY_PRICE_BY_CITY_SQL = f"""
 WITH {USABLE_SQL_CTE}
 SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, city_name, count(*)::BIGINT AS sales,
-  avg(price) AS mean_price
+  round_even(avg(price), 6) AS mean_price
 FROM u GROUP BY 1, 2
 """
 
@@ -305,7 +313,8 @@ def monthly_price_by_area_of(sales: DataFrame, areas: DataFrame, city: str = "Ad
     month = period_start("sale_date", "month")
     rows = u.join(lookup, "loc_pid", "left").withColumn("month", month) \
             .filter(F.col("month") >= F.lit(first_month).cast("date"))
-    return rows.groupBy("month", "is_suburb").agg(F.count(F.lit(1)).alias("sales"), F.avg("price").alias("mean_price"))
+    return rows.groupBy("month", "is_suburb").agg(F.count(F.lit(1)).alias("sales"),
+                                                  report_value(F.avg("price")).alias("mean_price"))
 
 
 def monthly_price_by_area(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +325,7 @@ def monthly_price_by_area(spark: SparkSession, root: str) -> DataFrame:
 MONTHLY_PRICE_BY_AREA_SQL = f"""
 WITH {USABLE_SQL_CTE}
 SELECT CAST(date_trunc('month', u.sale_date) AS DATE) AS month, a.is_suburb, count(*)::BIGINT AS sales,
-  avg(u.price) AS mean_price
+  round_even(avg(u.price), 6) AS mean_price
 FROM u LEFT JOIN suburb_areas a ON a.loc_pid = u.loc_pid
 WHERE u.city_name = 'Adelaide' AND u.bedrooms BETWEEN 0 AND 5
   AND date_trunc('month', u.sale_date) >= DATE '2019-02-01'
@@ -327,14 +336,14 @@ GROUP BY 1, 2
 def drill_down_price(spark: SparkSession, root: str) -> DataFrame:
     """Usable sales and mean price by state and city, by state, and overall."""
     out = drill_down(_usable(spark, root), ["state", "city_name"],
-                     {"sales": F.count(F.lit(1)), "mean_price": F.avg("price")})
+                     {"sales": F.count(F.lit(1)), "mean_price": report_value(F.avg("price"))})
     return out.select("level", "state", "city_name", "sales", "mean_price")
 
 
 DRILL_DOWN_PRICE_SQL = f"""
 WITH {USABLE_SQL_CTE}
 SELECT CAST(bit_count(GROUPING(state, city_name)) AS INTEGER) AS level, state, city_name,
-  count(*)::BIGINT AS sales, avg(price) AS mean_price
+  count(*)::BIGINT AS sales, round_even(avg(price), 6) AS mean_price
 FROM u GROUP BY ROLLUP (state, city_name)
 """
 
@@ -342,14 +351,15 @@ FROM u GROUP BY ROLLUP (state, city_name)
 def median_price_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and count of non-null prices per city, no cleaning."""
     sales = _sales(spark, root)
-    med = exact_quantiles(sales, "price", [0.5], by=["city_name"]).select("city_name", F.col("q0").alias("median_price"))
+    med = exact_quantiles(sales, "price", [0.5], by=["city_name"]).select(
+        "city_name", report_value("q0").alias("median_price"))
     counts = sales.groupBy("city_name").agg(F.count("price").alias("priced"))
     return counts.join(med, counts["city_name"].eqNullSafe(med["city_name"]), "left") \
                  .select(counts["city_name"], "median_price", "priced")
 
 
 MEDIAN_PRICE_BY_CITY_SQL = """
-SELECT city_name, median(price) AS median_price, count(price)::BIGINT AS priced
+SELECT city_name, round_even(median(price), 6) AS median_price, count(price)::BIGINT AS priced
 FROM property_sales GROUP BY city_name
 """
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bilby.functions.numbers import RATIO_DIGITS, report_value
 from bilby.functions.text import contains_all, contains_any
 from bilby.functions.times import parse_tweet_time, tweet_hour, utc_wall_clock
 from bilby.operators.aggregates import shares
@@ -394,7 +395,7 @@ def geotag_propensity_of(topic: DataFrame, groups: DataFrame) -> DataFrame:
                  .join(lshare, "lang", "left")
                  .groupBy("group_name").agg(F.sum("_lp").alias("_lp")))
     return (country_part.join(lang_part, "group_name")
-            .select("group_name", F.try_divide(F.col("_cp"), F.col("_lp")).alias("propensity")))
+            .select("group_name", report_value(F.try_divide(F.col("_cp"), F.col("_lp")), RATIO_DIGITS).alias("propensity")))
 
 
 def geotag_propensity(spark: SparkSession, root: str) -> DataFrame:
@@ -412,7 +413,7 @@ cp AS (SELECT group_name, coalesce(sum(cs.p), 0.0) AS cp
        FROM (SELECT DISTINCT group_name, country FROM g) x LEFT JOIN cs USING (country) GROUP BY 1),
 lp AS (SELECT group_name, sum(ls.p) AS lp
        FROM (SELECT DISTINCT group_name, lang FROM g) y LEFT JOIN ls USING (lang) GROUP BY 1)
-SELECT group_name, cp / lp AS propensity FROM cp JOIN lp USING (group_name)
+SELECT group_name, round_even(cp / lp, 9) AS propensity FROM cp JOIN lp USING (group_name)
 """
 
 

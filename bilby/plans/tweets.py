@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilby.functions.arrays import pluck
+from bilby.functions.numbers import report_value
 from bilby.functions.text import url_host
 from bilby.functions.times import parse_tweet_time, utc_date
 from bilby.operators.aggregates import count_where, describe
@@ -83,7 +84,7 @@ GROUP BY 1
 
 def mean_tweets_per_author_of(tweets: DataFrame) -> DataFrame:
     per = authored(tweets).groupBy(F.col("user.screen_name")).agg(F.count(F.lit(1)).alias("_n"))
-    return per.agg(F.count(F.lit(1)).alias("groups"), F.avg("_n").alias("mean_tweets"))
+    return per.agg(F.count(F.lit(1)).alias("groups"), report_value(F.avg("_n")).alias("mean_tweets"))
 
 
 def mean_tweets_per_author(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +93,7 @@ def mean_tweets_per_author(spark: SparkSession, root: str) -> DataFrame:
 
 
 MEAN_TWEETS_PER_AUTHOR_SQL = """
-SELECT count(*)::BIGINT AS groups, avg(n) AS mean_tweets
+SELECT count(*)::BIGINT AS groups, round_even(avg(n), 6) AS mean_tweets
 FROM (SELECT "user".screen_name, count(*) AS n FROM tweets WHERE "user".id IS NOT NULL GROUP BY 1)
 """
 
@@ -102,7 +103,8 @@ ACCOUNT_COUNTERS = ("favourites_count", "followers_count", "friends_count", "sta
 def account_statistics_of(tweets: DataFrame) -> DataFrame:
     rows = authored(tweets).select(*[F.col(f"user.{c}").alias(c) for c in ACCOUNT_COUNTERS])
     out = describe(rows, list(ACCOUNT_COUNTERS))
-    return out.select("measure", F.col("n").cast("long"), "mean", "stddev",
+    return out.select("measure", F.col("n").cast("long"), report_value("mean").alias("mean"),
+                      report_value("stddev").alias("stddev"),
                       F.col("min").cast("long"), F.col("max").cast("long"))
 
 
@@ -112,8 +114,8 @@ def account_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 
 ACCOUNT_STATISTICS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{c}' AS measure, count("user".{c})::BIGINT AS n, avg("user".{c}) AS mean,
-       stddev_samp("user".{c}) AS stddev, min("user".{c})::BIGINT AS min, max("user".{c})::BIGINT AS max
+    f"""SELECT '{c}' AS measure, count("user".{c})::BIGINT AS n, round_even(avg("user".{c}), 6) AS mean,
+       round_even(stddev_samp("user".{c}), 6) AS stddev, min("user".{c})::BIGINT AS min, max("user".{c})::BIGINT AS max
 FROM tweets WHERE "user".id IS NOT NULL""" for c in ACCOUNT_COUNTERS)
 
 
