@@ -2,8 +2,9 @@
 
 MLlib has no neural regressor. Each round ships the current weights to the tasks
 (a few thousand numbers); every partition runs a few epochs of mini-batch Adam on its
-own rows with NumPy inside ``mapInPandas`` and returns its weights and row count; the
-driver averages them weighted by rows. Features and the label are standardised with
+own rows with NumPy inside ``mapInPandas`` and emits its weights and row count; the
+row-weighted mean is reduced on the executors element by element, so the driver
+receives one weight vector per round whatever the number of partitions. Features and the label are standardised with
 statistics from one aggregate. Only weights - never rows - travel to the driver.
 """
 
@@ -98,9 +99,14 @@ def fit_mlp(df: DataFrame, feature_cols, label: str, hidden: int = 100, rounds:
             local = _local_train(parts, x, y, local_epochs, batch, lr, alpha, seed + rnd + len(y))
             yield pd.DataFrame({"w": [np.concatenate([p.ravel() for p in local]).tolist()], "n": [len(y)]})
 
-        res = data.mapInPandas(train_partition, "w array<double>, n long").collect()
-        total = sum(r["n"] for r in res)
-        avg = sum(np.array(r["w"]) * r["n"] for r in res) / total
+        local = data.mapInPandas(train_partition, "w array<double>, n long")
+        # row-weighted mean of the partition weights, reduced on the executors
+        summed = (local.select("n", F.posexplode("w").alias("i", "v"))
+                       .groupBy("i").agg(F.sum(F.col("v") * F.col("n")).alias("s"), F.sum("n").alias("n"))
+                       .collect())
+        avg = np.zeros(sum(sizes))
+        for r in summed:
+            avg[r["i"]] = r["s"] / r["n"]
         w, off = [], 0
         for shp, size in zip(shapes, sizes):
             w.append(avg[off:off + size].reshape(shp))

@@ -61,7 +61,13 @@ def knn_join(queries: DataFrame, donors: DataFrame, k: int, features=SALE_FEATUR
     checkpoint_dir(spark)
     features = list(features)
     q = _prefixed(queries, query_key, features, "q_", exclude_equal).checkpoint(eager=True)
-    d = _prefixed(donors, donor_key, features, "d_", list(exclude_equal) + list(donor_cols)).checkpoint(eager=True)
+    d = _prefixed(donors, donor_key, features, "d_", list(exclude_equal) + list(donor_cols))
+    # Donors with identical features (and exclusion values) are interchangeable except
+    # for their key, which breaks ties: no query can use more than the k smallest keys
+    # of such a group, so the rest are dropped before any pairing. This keeps a hot
+    # spot (many sales at one address) from pairing with every query around it.
+    same = Window.partitionBy(*[f"d_{f}" for f in features], *[f"d_{c}" for c in exclude_equal]).orderBy("d_key")
+    d = d.withColumn("_dup", F.row_number().over(same)).filter(F.col("_dup") <= k).drop("_dup").checkpoint(eager=True)
     n_donors = d.count()
     if n_donors < k:
         raise ValueError(f"need at least {k} donors, found {n_donors}")
