@@ -5,7 +5,7 @@ two features and joins every unfinished query to the 3x3 block of cells around i
 donor outside the block is more than ``r`` away in those two features alone, hence in
 all of them, so once a query has at least ``k`` candidates within ``r`` its k nearest
 (ties by donor key) are final. Queries that are not final go to the next round with
-``2r``; each round's output is checkpointed so lineage stays short. While ``r < 1``,
+``2r``; each round's finished rows are checkpointed so lineage stays short. While ``r < 1``,
 the integer-valued features are added to the join key - two rows that differ in one of
 them are at least 1 apart - which splits dense cells further. Once ``r`` exceeds the
 largest possible distance every donor is a candidate, so the result is always exact.
