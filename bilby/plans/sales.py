@@ -259,11 +259,18 @@ FROM u GROUP BY 1
 """
 
 
+def price_series_of(sales: DataFrame, city: str | None = None) -> DataFrame:
+    u = usable_sales(sales)
+    if city is not None:
+        u = u.filter(F.col("city_name") == city)
+    return (u.groupBy("sale_date")
+             .agg(F.count(F.lit(1)).alias("sales"), F.min("price").alias("min_price"),
+                  report_value(F.avg("price")).alias("mean_price"), F.max("price").alias("max_price")))
+
+
 def price_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily count, minimum, mean and maximum of usable prices."""
-    return (_usable(spark, root).groupBy("sale_date")
-            .agg(F.count(F.lit(1)).alias("sales"), F.min("price").alias("min_price"),
-                 report_value(F.avg("price")).alias("mean_price"), F.max("price").alias("max_price")))
+    return price_series_of(_sales(spark, root))
 
 
 PRICE_SERIES_SQL = f"""
@@ -274,8 +281,12 @@ FROM u GROUP BY 1
 """
 
 
-def weekly_price_of(sales: DataFrame) -> DataFrame:
-    return (usable_sales(sales).groupBy(period_start("sale_date", "week").alias("week_start"))
+def weekly_price_of(sales: DataFrame, lat_range=None) -> DataFrame:
+    """Weekly mean usable price, optionally inside a latitude band (both ends included)."""
+    u = usable_sales(sales)
+    if lat_range is not None:
+        u = u.filter(F.col("lat").between(*lat_range))
+    return (u.groupBy(period_start("sale_date", "week").alias("week_start"))
             .agg(F.count(F.lit(1)).alias("sales"), report_value(F.avg("price")).alias("mean_price")))
 
 
@@ -409,9 +420,14 @@ GROUP BY 1, 2
 """
 
 
+def price_by_bedrooms_of(sales: DataFrame, facets=()) -> DataFrame:
+    """Distinct (facets..., bedrooms, price) points of usable sales with counts."""
+    return usable_sales(sales).groupBy(*facets, "bedrooms", "price").agg(F.count(F.lit(1)).alias("sales"))
+
+
 def price_by_bedrooms(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (bedrooms, price) points of usable sales with counts."""
-    return _usable(spark, root).groupBy("bedrooms", "price").agg(F.count(F.lit(1)).alias("sales"))
+    return price_by_bedrooms_of(_sales(spark, root))
 
 
 PRICE_BY_BEDROOMS_SQL = f"""
@@ -422,8 +438,7 @@ SELECT bedrooms, price, count(*)::BIGINT AS sales FROM u GROUP BY 1, 2
 
 def price_by_bedrooms_faceted(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (bedrooms, price) points with counts, by property type and city."""
-    return (_usable(spark, root).groupBy("property_type", "city_name", "bedrooms", "price")
-            .agg(F.count(F.lit(1)).alias("sales")))
+    return price_by_bedrooms_of(_sales(spark, root), facets=("property_type", "city_name"))
 
 
 PRICE_BY_BEDROOMS_FACETED_SQL = f"""

@@ -175,12 +175,16 @@ HASHTAG_TWEETS_SQL = "\nUNION ALL\n".join(
 FROM tweets WHERE "user".id IS NOT NULL""" for t in TRACKED_TAGS)
 
 
-def hashtag_volume_of(tweets: DataFrame) -> DataFrame:
+def hashtag_volume_of(tweets: DataFrame, grain: str = "day", tag: str | None = None) -> DataFrame:
+    """Rows per (UTC period, hashtag); ``grain`` is day, week or month, ``tag`` keeps one tag."""
+    day = utc_date(parse_tweet_time("created_at"))
+    period = day if grain == "day" else F.to_date(F.date_trunc(grain, day))
     rows = (authored(tweets)
-            .select(utc_date(parse_tweet_time("created_at")).alias("day"),
-                    F.array_distinct(hashtag_list()).alias("_tags"))
+            .select(period.alias("day"), F.array_distinct(hashtag_list()).alias("_tags"))
             .filter(F.col("day").isNotNull()))
     exploded = rows.select("day", F.explode("_tags").alias("hashtag")).filter(F.col("hashtag").isNotNull())
+    if tag is not None:
+        exploded = exploded.filter(F.col("hashtag") == tag)
     return exploded.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("tweets"))
 
 
