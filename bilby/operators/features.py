@@ -8,8 +8,6 @@ column scales to 0, and principal components are centred.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +40,17 @@ def levels_of(df: DataFrame, col: str) -> list:
 
 
 def level_name(col: str, value) -> str:
-    return f"{col}_{re.sub(r'\s+', '_', str(value).lower())}"
+    """Indicator column name: ``col_value`` with the value lower-cased and each space as '_'."""
+    return f"{col}_{str(value).lower().replace(' ', '_')}"
+
+
+def raw_level_name(col: str, value) -> str:
+    """Indicator name keeping the value as stored: ``col_value``."""
+    return f"{col}_{value}"
 
 
 def one_hot(df: DataFrame, cols, levels: dict | None = None, drop_first: bool = False,
-            keep_source: bool = True, dtype: str = "int") -> DataFrame:
+            keep_source: bool = True, dtype: str = "int", naming=None) -> DataFrame:
     """One indicator column per level (``col_value``); null gives all zeros.
 
     ``levels`` fixes the levels (for applying training levels to new rows);
@@ -58,7 +62,8 @@ def one_hot(df: DataFrame, cols, levels: dict | None = None, drop_first: bool =
         lv = levels.get(c) or levels_of(df, c)
         if drop_first:
             lv = lv[1:]
-        out = out.withColumns({level_name(c, v): F.coalesce((F.col(c) == F.lit(v)).cast(dtype), F.lit(0).cast(dtype))
+        name = naming or level_name
+        out = out.withColumns({name(c, v): F.coalesce((F.col(c) == F.lit(v)).cast(dtype), F.lit(0).cast(dtype))
                                for v in lv})
         if not keep_source:
             out = out.drop(c)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilby.operators import models as M
-from bilby.operators.features import constant_columns, level_name, levels_of, min_max, one_hot, pca, standardize
+from bilby.operators.features import constant_columns, levels_of, min_max, one_hot, pca, raw_level_name, standardize
 from bilby.operators.joins import lookup_join
 from bilby.operators.sampling import shuffled_folds, train_test_split as hash_split
 from bilby.operators.sampling import validation_split as hash_halves
@@ -85,8 +85,8 @@ def model_rows_of(table: DataFrame) -> DataFrame:
 
 def encode_model_rows(rows: DataFrame, levels: dict) -> tuple[DataFrame, list]:
     """Add indicators for the given levels (first level left out); return feature names."""
-    enc = one_hot(rows, CATEGORICAL_FEATURES, levels=levels, drop_first=True, dtype="double")
-    names = list(NUMERIC_FEATURES) + [level_name(c, v) for c in CATEGORICAL_FEATURES for v in levels[c][1:]]
+    enc = one_hot(rows, CATEGORICAL_FEATURES, levels=levels, drop_first=True, dtype="double", naming=raw_level_name)
+    names = list(NUMERIC_FEATURES) + [raw_level_name(c, v) for c in CATEGORICAL_FEATURES for v in levels[c][1:]]
     return enc, names
 
 
@@ -203,7 +203,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def indicator_sql(levels: dict) -> str:
     """SQL of a pipeline stage adding the model indicators, so a saved model scores raw rows."""
-    cols = [f"CAST(coalesce({c} = '{v.replace("'", "''")}', false) AS DOUBLE) AS `{level_name(c, v)}`"
+    cols = [f"CAST(coalesce({c} = '{v.replace("'", "''")}', false) AS DOUBLE) AS `{raw_level_name(c, v)}`"
             for c in CATEGORICAL_FEATURES for v in levels[c][1:]]
     return "SELECT *" + "".join(", " + x for x in cols) + " FROM __THIS__"
 

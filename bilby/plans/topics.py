@@ -19,7 +19,7 @@ from bilby.functions.times import parse_tweet_time, tweet_hour, utc_wall_clock
 from bilby.operators.aggregates import shares
 from bilby.operators.joins import attach_scalar, broadcast_if_small
 from bilby.operators.lexicon import entity_terms, match_lexicon, phrase_terms, small_lookup, where_any_phrase
-from bilby.operators.ranking import top_n_per_group
+from bilby.operators.ranking import stack_labelled, top_n_per_group
 from bilby.plans.tweets import hashtag_list
 from bilby.sources.logs import log_month
 from bilby.sources.tables import read_table
@@ -178,6 +178,17 @@ def monthly_volume_of(tweets: DataFrame, phrases: DataFrame) -> DataFrame:
             .select("month", F.coalesce("tweets", F.lit(0)).cast("long").alias("tweets")).orderBy("month"))
 
 
+def monthly_volume_stacked(per_month: dict, months) -> DataFrame:
+    """The same table from per-month topic extracts: each month's count is stacked
+    under its label, and months of ``months`` without an extract show 0."""
+    counted = {m: df.agg(F.count(F.lit(1)).alias("tweets")) for m, df in per_month.items()}
+    stacked = stack_labelled(counted, "month") if counted else None
+    spark = next(iter(per_month.values())).sparkSession if per_month else None
+    cal = spark.createDataFrame([(m,) for m in months], "month string")
+    out = cal.join(stacked, "month", "left") if stacked is not None else cal.withColumn("tweets", F.lit(0))
+    return out.select("month", F.coalesce("tweets", F.lit(0)).cast("long").alias("tweets")).orderBy("month")
+
+
 def monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Topic tweets per log-file month, every month of the log span shown, zeros kept."""
     return monthly_volume_of(read_table(spark, root, "tweets"), read_table(spark, root, "phrases"))

@@ -77,7 +77,8 @@ def test_linear_coefficients_match_numpy_and_case_effect(spark):
         assert coef[n] == pytest.approx(b, rel=1e-6, abs=1e-6)
     effect = modelling.case_effect(spark, root).collect()
     assert [(r.feature, r.coefficient) for r in effect] == [("total_cases", coef["total_cases"])]
-    assert "property_type_house" not in coef and "city_name_adelaide" not in coef
+    assert "property_type_house" not in coef and "city_name_Adelaide" not in coef
+    assert "city_name_Sydney" in coef and "property_type_unit" in coef
 
 
 def _unit(seed, key):

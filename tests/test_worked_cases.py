@@ -225,3 +225,14 @@ def test_monthly_volume_shows_empty_months(spark):
                           {"text": "world cup", "log_file": "statuses.log.2014-09-01.gz"}])
     got = [(r.month, r.tweets) for r in T.monthly_volume_of(tw, B.phrases(spark)).collect()]
     assert got == [("2014-06", 1), ("2014-07", 0), ("2014-08", 0), ("2014-09", 1)]
+
+
+def test_stacked_monthly_volume_equals_grouped(spark):
+    tw = B.tweets(spark, [{"text": "World Cup", "log_file": "statuses.log.2014-06-03.gz"},
+                          {"text": "world cup", "log_file": "statuses.log.2014-06-04.gz"},
+                          {"text": "world cup", "log_file": "statuses.log.2014-08-01.gz"}])
+    topic = T.topic_rows(tw, B.phrases(spark)).withColumn("m", F.substring("log_file", 14, 7))
+    per_month = {m: topic.filter(F.col("m") == m) for m in ("2014-06", "2014-08")}
+    stacked = T.monthly_volume_stacked(per_month, ["2014-06", "2014-07", "2014-08"]).collect()
+    grouped = T.monthly_volume_of(tw, B.phrases(spark)).collect()
+    assert [tuple(r) for r in stacked] == [tuple(r) for r in grouped] == [("2014-06", 2), ("2014-07", 0), ("2014-08", 1)]
