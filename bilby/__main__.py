@@ -23,6 +23,7 @@ def main(argv=None) -> None:
     p.add_argument("--out", help="output folder")
     p.add_argument("--format", default="parquet", choices=["csv", "parquet", "show"])
     p.add_argument("--master", default="local[*]")
+    p.add_argument("--mode", default="errorifexists", help="write mode for an existing output (e.g. overwrite)")
     args = p.parse_args(argv)
     module, _, name = args.query.rpartition(".")
     fn = getattr(importlib.import_module(f"bilby.plans.{module}"), name)
@@ -31,9 +32,9 @@ def main(argv=None) -> None:
     if args.out is None or args.format == "show":
         df.show(50, truncate=False)
     elif args.format == "csv":
-        write_csv(df, args.out)
+        write_csv(df, args.out, mode=args.mode)
     else:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode(args.mode).parquet(args.out)
     spark.stop()
 
 

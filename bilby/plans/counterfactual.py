@@ -62,10 +62,10 @@ def counterfactual_prices(spark: SparkSession, root: str) -> DataFrame:
     return out.select("sale_id", F.col("price").alias("actual_price"), "predicted_price")
 
 
-def write_predicted_sales(spark: SparkSession, root: str, out: str) -> None:
+def write_predicted_sales(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> None:
     """Write the predicted 2020 sales with their indicator and date-part columns."""
     df, _ = predicted_sales_of(read_table(spark, root, "property_sales"))
-    df.write.mode("overwrite").parquet(out)
+    df.write.mode(mode).parquet(out)
 
 
 def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:

@@ -96,11 +96,11 @@ FROM f LEFT JOIN p USING (sale_id) WHERE f.status <> 'drop'
 """
 
 
-def write_completed_sales(spark: SparkSession, root: str, out: str) -> None:
+def write_completed_sales(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> None:
     """Write the completed sales with all original columns and the imputed flag."""
     sales = read_table(spark, root, "property_sales")
     done = impute_prices_of(sales).select(*sales.columns, "imputed")
-    done.write.mode("overwrite").parquet(out)
+    done.write.mode(mode).parquet(out)
 
 
 def tune_knn_k_of(sales: DataFrame, ks=range(1, 50), folds: int = 5, fraction: float = 0.2,

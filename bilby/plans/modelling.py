@@ -70,9 +70,9 @@ WHERE s.sale_date >= DATE '2020-01-26'
 """
 
 
-def write_model_table(spark: SparkSession, root: str, out: str) -> None:
+def write_model_table(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> None:
     """Write the model table (all sale columns plus case columns) as Parquet."""
-    _model_table(spark, root).write.mode("overwrite").parquet(out)
+    _model_table(spark, root).write.mode(mode).parquet(out)
 
 
 def model_rows_of(table: DataFrame) -> DataFrame:

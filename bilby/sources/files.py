@@ -61,7 +61,7 @@ def flatten_for_csv(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
+def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists",
               partition_by=None) -> None:
     """Distributed CSV folder with a header, one file per task (or per partition value)."""
     writer = flatten_for_csv(df).write.mode(mode).options(**_CSV_WRITE).option("sep", sep)
@@ -71,7 +71,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
 
 
 def export_report(df: DataFrame, path: str, order_by, index: bool = False,
-                  mode: str = "overwrite") -> None:
+                  mode: str = "errorifexists") -> None:
     """One ordered CSV file with a header, optionally with a 0-based row number.
 
     For report-sized results: the rows are range-sorted in parallel and then streamed

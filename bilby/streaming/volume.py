@@ -38,6 +38,7 @@ def start_topic_volume(spark: SparkSession, source_dir: str, topic_terms, sink_d
     counts = hourly_topic_counts(record_stream(spark, source_dir, files_per_trigger), topic_terms)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # a replayed batch rewrites only its own folder, which this stream created
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
              .parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
 
