@@ -57,3 +57,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique path under the shared checkpoint folder for a written intermediate."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "bilby", f"{label}-{uuid.uuid4().hex}")
+
+
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 << 20, min_partitions: int = 200) -> dict:
+    """Settings for a given input size: scan splits and shuffle partitions near
+    ``target_partition_bytes`` so tasks fit executor memory without spilling, with
+    AQE coalescing small partitions and splitting skewed ones at run time."""
+    partitions = max(min_partitions, int(input_bytes // target_partition_bytes) + 1)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
+def apply_sizing(spark: SparkSession, input_bytes: int, **kw) -> None:
+    """Apply ``sizing_conf`` to a running session (SQL settings only)."""
+    for key, value in sizing_conf(input_bytes, **kw).items():
+        spark.conf.set(key, value)
