@@ -12,10 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bilby.functions.text import contains_any
+from bilby.operators.joins import MAX_BROADCAST_ROWS
+from bilby.session import checkpoint_dir
 
 MAX_INLINE_TERMS = 2_000
 
 
+def lexicon_side(lexicon: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A lexicon prepared as the broadcast side of a theta join, after checking that
+    its size is bounded (a theta join against an unbounded side would pair every row)."""
+    n = lexicon.limit(max_rows + 1).count()
+    if n > max_rows:
+        raise ValueError(f"lexicon has more than {max_rows} rows; too large to match against every row")
+    return F.broadcast(lexicon)
+
+
 def small_lookup(df: DataFrame, cols, max_rows: int = MAX_INLINE_TERMS):
     """Rows of a lookup table, or None when it has more than ``max_rows`` rows."""
     rows = df.select(*cols).distinct().limit(max_rows + 1).collect()
@@ -35,8 +46,8 @@ def where_any_phrase(df: DataFrame, text_col: str, phrases: DataFrame, role: str
     terms = phrase_terms(phrases, role)
     if terms is not None:
         return df.filter(contains_any(text_col, terms))
-    lex = phrases.filter(F.col("role") == role).select(F.col("phrase").alias("_term")).distinct()
-    return df.join(F.broadcast(lex), F.col(text_col).contains(F.col("_term")), "left_semi")
+    lex = lexicon_side(phrases.filter(F.col("role") == role).select(F.col("phrase").alias("_term")).distinct())
+    return df.join(lex, F.col(text_col).contains(F.col("_term")), "left_semi")
 
 
 def flag_any_phrase(df: DataFrame, text_col: str, phrases: DataFrame, role: str, name: str) -> DataFrame:
@@ -44,15 +55,22 @@ def flag_any_phrase(df: DataFrame, text_col: str, phrases: DataFrame, role: str,
     terms = phrase_terms(phrases, role)
     if terms is not None:
         return df.withColumn(name, contains_any(text_col, terms))
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    lex = phrases.filter(F.col("role") == role).select(F.col("phrase").alias("_term")).distinct()
+    keyed = with_row_key(df)
+    lex = lexicon_side(phrases.filter(F.col("role") == role).select(F.col("phrase").alias("_term")).distinct())
     hits = (keyed.select("_row", text_col)
-                 .join(F.broadcast(lex), F.col(text_col).contains(F.col("_term")), "left_semi")
+                 .join(lex, F.col(text_col).contains(F.col("_term")), "left_semi")
                  .select("_row").withColumn(name, F.lit(True)))
     return (keyed.join(hits, "_row", "left")
                  .withColumn(name, F.coalesce(F.col(name), F.lit(False))).drop("_row"))
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """A ``_row`` key per input row, fixed by a checkpoint so that recomputing a lost
+    partition cannot renumber rows between the two sides of a self-join."""
+    checkpoint_dir(df.sparkSession)
+    return df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
 def entity_terms(lexicon: DataFrame, entity_col: str, term_col: str):
     """``{entity: [terms]}`` for an inlineable lexicon, else None."""
     rows = small_lookup(lexicon, [entity_col, term_col])
@@ -72,9 +90,9 @@ def match_lexicon(df: DataFrame, text_col: str, lexicon: DataFrame, entity_col:
     The lexicon is broadcast; each input row is compared with every term, and hits are
     reduced to one per (row, entity).
     """
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    lex = lexicon.select(F.col(entity_col).alias("_entity"), F.col(term_col).alias("_term")).distinct()
+    keyed = with_row_key(df)
+    lex = lexicon_side(lexicon.select(F.col(entity_col).alias("_entity"), F.col(term_col).alias("_term")).distinct())
     hits = (keyed.select("_row", text_col)
-                 .join(F.broadcast(lex), F.col(text_col).contains(F.col("_term")))
+                 .join(lex, F.col(text_col).contains(F.col("_term")))
                  .select("_row", "_entity").distinct())
     return keyed.join(hits, "_row").withColumnRenamed("_entity", entity_col).drop("_row")

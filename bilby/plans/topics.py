@@ -18,7 +18,8 @@ from bilby.functions.text import contains_all, contains_any
 from bilby.functions.times import parse_tweet_time, tweet_hour, utc_wall_clock
 from bilby.operators.aggregates import shares
 from bilby.operators.joins import attach_scalar, broadcast_if_small
-from bilby.operators.lexicon import entity_terms, match_lexicon, phrase_terms, small_lookup, where_any_phrase
+from bilby.operators.lexicon import (entity_terms, lexicon_side, phrase_terms, small_lookup, where_any_phrase,
+                                     with_row_key)
 from bilby.operators.ranking import stack_labelled, top_n_per_group
 from bilby.plans.tweets import hashtag_list
 from bilby.sources.logs import log_month
@@ -231,17 +232,25 @@ def team_mentions(topic: DataFrame, aliases: DataFrame, phrases: DataFrame, by=(
 
 
 def _team_mentions_joined(topic, aliases, phrases, by):
-    """Same result for lexicons too large to inline: a broadcast theta join."""
-    keyed = topic.withColumn("_row", F.monotonically_increasing_id())
-    flagged = where_any_phrase(keyed, "text", phrases, "exclude").select("_row").withColumn("_excl", F.lit(True))
-    hits = match_lexicon(keyed.select("_row", "text", *by), "text", aliases, "team", "alias")
+    """Same result for lexicons too large to inline: broadcast theta joins of keyed
+    topic rows against the alias and exclusion tables."""
+    keyed = with_row_key(topic.select("text", *by))
+    excl = lexicon_side(phrases.filter(F.col("role") == "exclude").select(F.col("phrase").alias("_term")).distinct())
+    flagged = keyed.join(excl, F.col("text").contains(F.col("_term")), "left_semi").select("_row")
+    lex = lexicon_side(aliases.select(F.col("team").alias("_team"), F.col("alias").alias("_term")).distinct())
+    hits = (keyed.join(lex, F.col("text").contains(F.col("_term")))
+                 .select(*by, "_row", F.col("_team").alias("team")).distinct())
     den = hits.select(*by, "_row").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("_den"))
-    kept = hits.join(flagged, "_row", "left_anti")
-    counts = kept.groupBy(*by, "team").agg(F.count(F.lit(1)).alias("mentions"))
-    teams = aliases.select("team").distinct()
-    grid = (den.crossJoin(F.broadcast(teams)) if by else teams.crossJoin(den))
-    out = grid.join(counts, [*by, "team"], "left").withColumn("mentions", F.coalesce("mentions", F.lit(0)).cast("long"))
-    return out.withColumn("rate", F.col("mentions") / F.col("_den")).drop("_den")
+    counts = (hits.join(flagged, "_row", "left_anti")
+                  .groupBy(*by, "team").agg(F.count(F.lit(1)).alias("mentions")))
+    teams = lexicon_side(aliases.select("team").distinct())
+    groups = keyed.select(*by).distinct() if by else None
+    grid = groups.crossJoin(teams) if by else teams
+    keys = [*by, "team"]
+    out = grid.join(counts, keys, "left").withColumn("mentions", F.coalesce("mentions", F.lit(0)).cast("long"))
+    out = out.join(den, by, "left") if by else out.crossJoin(F.broadcast(den))
+    rate = F.try_divide(F.col("mentions").cast("double"), F.when(F.col("_den") > 0, F.col("_den")).cast("double"))
+    return out.withColumn("rate", rate).select(*by, "team", "mentions", "rate")
 
 
 def team_popularity_of(tweets: DataFrame, phrases: DataFrame, aliases: DataFrame) -> DataFrame:

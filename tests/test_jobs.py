@@ -167,3 +167,17 @@ def test_scan_reads_only_needed_columns(spark):
     df = tweets.language_ranking(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<lang:string,user:struct<id:bigint>>" in plan
+
+
+def test_large_lexicon_join_path_equals_inlined_tests(spark, monkeypatch):
+    import bilby.operators.lexicon as lexicon
+    root = data_dir("sf0.01")
+    tw, ph, al = (spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in ("tweets", "phrases", "team_aliases"))
+    inline = sorted(map(tuple, topics.team_popularity_of(tw, ph, al).collect()))
+    by_month_inline = sorted(map(tuple, topics.team_popularity_by_month_of(tw, ph, al).collect()), key=str)
+    monkeypatch.setattr(lexicon, "small_lookup", lambda *a, **k: None)
+    joined = sorted(map(tuple, topics.team_popularity_of(tw, ph, al).collect()))
+    by_month_joined = sorted(map(tuple, topics.team_popularity_by_month_of(tw, ph, al).collect()), key=str)
+    assert joined == inline and by_month_joined == by_month_inline
+    plan = topics.topic_rows(tw, ph)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" in plan

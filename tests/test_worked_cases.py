@@ -236,3 +236,14 @@ def test_stacked_monthly_volume_equals_grouped(spark):
     stacked = T.monthly_volume_stacked(per_month, ["2014-06", "2014-07", "2014-08"]).collect()
     grouped = T.monthly_volume_of(tw, B.phrases(spark)).collect()
     assert [tuple(r) for r in stacked] == [tuple(r) for r in grouped] == [("2014-06", 2), ("2014-07", 0), ("2014-08", 1)]
+
+
+def test_match_lexicon_one_row_per_row_and_entity(spark):
+    from bilby.operators.lexicon import match_lexicon
+    # made-up texts; the second repeats an alias and names two entities
+    df = spark.createDataFrame([(1, "Brasil"), (2, "Brazil Brasil Germany"), (3, "none"), (3, "none")],
+                               "id long, text string")
+    lex = spark.createDataFrame([("Brazil", "Brazil"), ("Brazil", "Brasil"), ("Germany", "Germany")],
+                                "entity string, alias string")
+    got = sorted((r.id, r.entity) for r in match_lexicon(df, "text", lex).collect())
+    assert got == [(1, "Brazil"), (2, "Brazil"), (2, "Germany")]
