@@ -10,14 +10,14 @@ the scan stage, and each report is one aggregation with a tiny final shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilby.functions.numbers import RATIO_DIGITS, report_value
 from bilby.functions.text import contains_all, contains_any
-from bilby.functions.times import parse_tweet_time, tweet_hour, utc_wall_clock
+from bilby.functions.times import tweet_hour
 from bilby.operators.aggregates import shares
-from bilby.operators.joins import attach_scalar, broadcast_if_small
+from bilby.operators.joins import broadcast_if_small
 from bilby.operators.lexicon import (entity_terms, lexicon_side, phrase_terms, small_lookup, where_any_phrase,
                                      with_row_key)
 from bilby.operators.ranking import stack_labelled, top_n_per_group

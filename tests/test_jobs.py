@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from bilby.operators.mlp import fit_mlp, predict_mlp
 from bilby.operators.models import regression_metrics
 from bilby.plans import exports, imputation, ingest, modelling, topics, tweets
-from bilby.sources.files import flatten_for_csv, read_text_csv, write_csv
+from bilby.sources.files import read_text_csv, write_csv
 from bilby.sources.logs import read_json_logs
 from tests import builders as B
 from tests.conftest import data_dir

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bilby.operators.features import principal_components
 from bilby.plans import (clusters, counterfactual, imputation, ingest, modelling, prep, sales, selection,
                          tweets)
 from bilby.sources.tables import read_table

@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from bilby.operators.clustering import assign_1d, cluster_auto_1d, kmeans_1d, refine_1d
 from bilby.operators.features import pca, principal_components

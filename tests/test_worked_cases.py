@@ -1,7 +1,6 @@
 """Worked cases for the rules the analyses depend on."""
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F
