@@ -60,7 +60,13 @@ def knn_join(queries: DataFrame, donors: DataFrame, k: int, features=SALE_FEATUR
     spark = queries.sparkSession
     checkpoint_dir(spark)
     features = list(features)
-    q = _prefixed(queries, query_key, features, "q_", exclude_equal).checkpoint(eager=True)
+    q_all = _prefixed(queries, query_key, features, "q_", exclude_equal)
+    # Queries with identical features (and exclusion values) have identical neighbours:
+    # solve one representative per vector, then fan the result out to every query. A
+    # hot spot of queries then costs one search instead of one per query.
+    vector = [f"q_{f}" for f in features] + [f"q_{c}" for c in exclude_equal]
+    reps = q_all.groupBy(*vector).agg(F.min("q_key").alias("q_key")).checkpoint(eager=True)
+    q = reps.select("q_key", *vector)
     d = _prefixed(donors, donor_key, features, "d_", list(exclude_equal) + list(donor_cols))
     # Donors with identical features (and exclusion values) are interchangeable except
     # for their key, which breaks ties: no query can use more than the k smallest keys
@@ -129,6 +135,12 @@ def knn_join(queries: DataFrame, donors: DataFrame, k: int, features=SALE_FEATUR
             break
         r *= growth
     out = reduce(lambda a, b: a.unionByName(b), pieces)
+    left = q_all.select(F.col("q_key").alias("_orig"), *[F.col(c).alias(f"_l{i}") for i, c in enumerate(vector)])
+    right = reps.select(F.col("q_key").alias("_rep"), *[F.col(c).alias(f"_r{i}") for i, c in enumerate(vector)])
+    fan = left.join(right, [F.col(f"_l{i}").eqNullSafe(F.col(f"_r{i}")) for i in range(len(vector))]) \
+              .select("_orig", "_rep")
+    out = (out.withColumnRenamed("q_key", "_rep").join(fan, "_rep")
+              .withColumnRenamed("_orig", "q_key").drop("_rep"))
     return out.withColumnRenamed("q_key", query_key).withColumnRenamed("d_key", "donor_id")
 
 

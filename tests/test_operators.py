@@ -153,3 +153,17 @@ def test_automatic_k_maximises_calinski_harabasz(spark):
     fits = kmeans_1d(df, "x", range(2, 9))
     scores = {j: _ch_numpy(vals, c) for j, c in fits.items()}
     assert scores[k] == pytest.approx(max(scores.values()), rel=1e-6)
+
+
+def test_knn_with_repeated_queries_and_donors(spark):
+    # made-up points: many queries and donors share one position
+    rows = [(i, 1.0, 1.0, 0.0, 0) for i in range(60)] + _points(60, 3)
+    rows = [(i, a, b, c, f) for i, (_, a, b, c, f) in enumerate(rows)]
+    schema = "id long, a double, b double, c double, fold int"
+    q = spark.createDataFrame(rows[:30] + rows[60:80], schema)
+    d = spark.createDataFrame(rows[30:60] + rows[80:], schema)
+    got = {}
+    for r in knn_join(q, d, 8, features=["a", "b", "c"], query_key="id", donor_key="id", integer_features=()).collect():
+        got.setdefault(r.id, []).append((r.rank, r.donor_id))
+    want = _brute(rows[:30] + rows[60:80], rows[30:60] + rows[80:], 8)
+    assert {k: [dn for _, dn in sorted(v)] for k, v in got.items()} == want
