@@ -38,7 +38,8 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on, cols, default=-1.0) -> Data
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Give every row the columns of a one-row aggregate."""
+    """Give every row the columns of a one-row aggregate (a broadcast of one row: it
+    adds columns and never multiplies rows)."""
     return df.crossJoin(F.broadcast(one_row))
 
 
