@@ -445,3 +445,17 @@ PRICE_BY_BEDROOMS_FACETED_SQL = f"""
 WITH {USABLE_SQL_CTE}
 SELECT property_type, city_name, bedrooms, price, count(*)::BIGINT AS sales FROM u GROUP BY 1, 2, 3, 4
 """
+
+
+def weekly_price_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean usable price per city (weeks start on Monday; empty weeks have no row)."""
+    return (_usable(spark, root).groupBy(period_start("sale_date", "week").alias("week_start"), "city_name")
+            .agg(F.count(F.lit(1)).alias("sales"), report_value(F.avg("price")).alias("mean_price")))
+
+
+WEEKLY_PRICE_BY_CITY_SQL = f"""
+WITH {USABLE_SQL_CTE}
+SELECT CAST(date_trunc('week', sale_date) AS DATE) AS week_start, city_name, count(*)::BIGINT AS sales,
+  round_even(avg(price), 6) AS mean_price
+FROM u GROUP BY 1, 2
+"""

@@ -497,3 +497,22 @@ SELECT lang, count(*)::BIGINT AS tweets, count(*) FILTER (WHERE starts_with(text
   (count(*) FILTER (WHERE starts_with(text, 'RT @')))::DOUBLE / count(*)::DOUBLE AS retweet_share
 FROM topic GROUP BY lang
 """
+
+
+def geotag_rate_by_language_of(topic: DataFrame) -> DataFrame:
+    tagged = F.col("place.country").isNotNull()
+    return (topic.groupBy("lang").agg(F.count(F.lit(1)).alias("tweets"), F.count_if(tagged).alias("geotagged"))
+                 .withColumn("geotag_rate", F.col("geotagged") / F.col("tweets")))
+
+
+def geotag_rate_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, topic tweets and the share carrying a geotag with a country."""
+    return geotag_rate_by_language_of(_topic(spark, root))
+
+
+GEOTAG_RATE_BY_LANGUAGE_SQL = f"""
+WITH {TOPIC_SQL_CTE}
+SELECT lang, count(*)::BIGINT AS tweets, count(*) FILTER (WHERE place.country IS NOT NULL)::BIGINT AS geotagged,
+  (count(*) FILTER (WHERE place.country IS NOT NULL))::DOUBLE / count(*)::DOUBLE AS geotag_rate
+FROM topic GROUP BY lang
+"""

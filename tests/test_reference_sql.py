@@ -28,6 +28,8 @@ PAIRS = {
     "site_rule_counts": (tweets.site_rule_counts, tweets.SITE_RULE_COUNTS_SQL),
     "hashtag_ranking": (tweets.hashtag_ranking, tweets.HASHTAG_RANKING_SQL),
     "retweet_share_by_language": (topics.retweet_share_by_language, topics.RETWEET_SHARE_BY_LANGUAGE_SQL),
+    "geotag_rate_by_language": (topics.geotag_rate_by_language, topics.GEOTAG_RATE_BY_LANGUAGE_SQL),
+    "weekly_price_by_city": (sales.weekly_price_by_city, sales.WEEKLY_PRICE_BY_CITY_SQL),
     "topic_extract": (topics.topic_extract, topics.TOPIC_EXTRACT_SQL),
     "topic_extract_tags": (topics.topic_extract_tags, topics.TOPIC_EXTRACT_TAGS_SQL),
     "topic_authors": (topics.topic_authors, topics.TOPIC_AUTHORS_SQL),
