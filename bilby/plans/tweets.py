@@ -311,14 +311,17 @@ def authors_by_site_edu_au(spark: SparkSession, root: str) -> DataFrame:
 
 
 def authors_by_site_edu_au_verified(spark: SparkSession, root: str) -> DataFrame:
+    """As authors_by_site_edu_au, verified accounts only."""
     return authors_matching(_tweets(spark, root), site_rule("edu_au_verified"))
 
 
 def authors_by_site_edu(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets per display name with any academic ("edu") profile URL."""
     return authors_matching(_tweets(spark, root), site_rule("edu"))
 
 
 def authors_by_site_edu_au_broad(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets per display name whose profile URL holds "edu.au", or both ".edu" and ".au"."""
     return authors_matching(_tweets(spark, root), site_rule("edu_au_broad"))
 
 
