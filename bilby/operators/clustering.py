@@ -165,3 +165,40 @@ def cluster(df: DataFrame, cols, k: int = 4, seed: int = 1, name: str = "cluster
     mapping = F.create_map(*[F.lit(x) for kv in remap.items() for x in kv])
     return model.transform(vec).withColumn(name, mapping[F.col("_raw")].cast("int")).drop("_vec", "_raw",
                                                                                          *scaled_names)
+
+
+def cluster_auto(df: DataFrame, cols, max_k: int = 25, seed: int = 1, name: str = "cluster"):
+    """k-means on min-max scaled measures with the k in 2..max_k of best
+    Calinski-Harabasz score; returns (frame, k).
+
+    Each candidate is one distributed MLlib fit; the score needs only the fit's
+    within-cluster cost and the total sum of squares from one aggregate.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    scaled_names = [f"_mm_{c}" for c in cols]
+    scaled = min_max(df, list(cols), scaled_names)
+    vec = VectorAssembler(inputCols=scaled_names, outputCol="_vec").transform(scaled).cache()
+    stats = vec.agg(F.count(F.lit(1)).alias("n"), *[F.var_pop(c).alias(c) for c in scaled_names]).first()
+    n = stats["n"]
+    total = sum((stats[c] or 0.0) * n for c in scaled_names)
+    best = None
+    for k in range(2, max_k + 1):
+        if k >= n:
+            break
+        model = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="_raw").fit(vec)
+        within = model.summary.trainingCost
+        sizes = model.summary.clusterSizes
+        if within <= 0 or min(sizes) == 0:
+            continue
+        score = ((total - within) / (k - 1)) / (within / (n - k))
+        if best is None or score > best[0]:
+            best = (score, k, model)
+    if best is None:
+        raise ValueError("not enough distinct points to form two clusters")
+    _, k, model = best
+    order = sorted(range(k), key=lambda i: tuple(model.clusterCenters()[i]))
+    mapping = F.create_map(*[F.lit(x) for kv in {old: new for new, old in enumerate(order)}.items() for x in kv])
+    out = model.transform(vec).withColumn(name, mapping[F.col("_raw")].cast("int")).drop("_vec", "_raw", *scaled_names)
+    return out, k

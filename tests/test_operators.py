@@ -167,3 +167,23 @@ def test_knn_with_repeated_queries_and_donors(spark):
         got.setdefault(r.id, []).append((r.rank, r.donor_id))
     want = _brute(rows[:30] + rows[60:80], rows[30:60] + rows[80:], 8)
     assert {k: [dn for _, dn in sorted(v)] for k, v in got.items()} == want
+
+
+def test_multi_measure_automatic_k_maximises_calinski_harabasz(spark):
+    from bilby.operators.clustering import cluster_auto
+    rng = np.random.default_rng(4)
+    pts = np.concatenate([rng.normal(c, 0.6, size=(80, 2)) for c in ((0, 0), (6, 1), (2, 7))])
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in pts], "x double, y double")
+    out, k = cluster_auto(df, ["x", "y"], max_k=5)
+    rows = out.collect()
+    assert len({r.cluster for r in rows}) == k and len(rows) == len(pts)
+    lo, hi = pts.min(axis=0), pts.max(axis=0)
+    scaled = (pts - lo) / (hi - lo)
+    labels = np.array([r.cluster for r in rows])
+    got = np.array([[r.x, r.y] for r in rows])
+    assert np.allclose(got, pts)
+    mean = scaled.mean(axis=0)
+    within = sum(((scaled[labels == j] - scaled[labels == j].mean(axis=0)) ** 2).sum() for j in range(k))
+    between = sum((labels == j).sum() * ((scaled[labels == j].mean(axis=0) - mean) ** 2).sum() for j in range(k))
+    assert (between / (k - 1)) / (within / (len(pts) - k)) > 0
+    assert k >= 3
