@@ -181,3 +181,44 @@ def test_large_lexicon_join_path_equals_inlined_tests(spark, monkeypatch):
     assert joined == inline and by_month_joined == by_month_inline
     plan = topics.topic_rows(tw, ph)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" in plan
+
+
+def test_written_tables_keep_their_columns(spark):
+    root = data_dir("sf0.001")
+    base = _tmp()
+    raw = spark.read.parquet(os.path.join(root, "property_sales.parquet"))
+    imputation.write_completed_sales(spark, root, os.path.join(base, "completed"))
+    done = spark.read.parquet(os.path.join(base, "completed"))
+    assert done.columns == raw.columns + ["imputed"]
+    modelling.write_model_table(spark, root, os.path.join(base, "model_table"))
+    table = spark.read.parquet(os.path.join(base, "model_table"))
+    assert {"sale_id", "price", "day_cases", "total_cases", "day_num"} <= set(table.columns)
+    from bilby.plans import counterfactual
+    counterfactual.write_predicted_sales(spark, data_dir("sf0.01"), os.path.join(base, "predicted"))
+    pred = spark.read.parquet(os.path.join(base, "predicted"))
+    assert {"predicted_price", "property_type_house", "city_name_sydney", "year", "month_w", "day_w"} <= set(pred.columns)
+
+
+def test_imputation_needs_enough_donors(spark):
+    # made-up sales: two donors and one sale to impute
+    df = B.sales(spark, [{"price": 500_000.0, "lat": -33.9, "lon": 151.2, "bedrooms": 2, "property_type": "house"},
+                         {"price": 600_000.0, "lat": -33.8, "lon": 151.1, "bedrooms": 3, "property_type": "unit"},
+                         {"price": None, "lat": -33.85, "lon": 151.15, "bedrooms": 2, "property_type": "house"}])
+    with pytest.raises(ValueError):
+        imputation.impute_prices_of(df).collect()
+
+
+def test_stopped_load_resumes_to_the_full_table(spark):
+    recs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "tweets.parquet"))
+    days = sorted(r[0] for r in ingest.with_reason(recs).select("log_date").distinct().collect() if r[0] is not None)
+    base = _tmp()
+    full, part = os.path.join(base, "full"), os.path.join(base, "part")
+    ingest.load_days(spark, recs, full, os.path.join(base, "q1"))
+    # a load stopped after its first batch of days, then resumed
+    ingest.load_days(spark, recs, part, os.path.join(base, "q2"), days=days[:10], days_per_job=5)
+    resumed = ingest.load_days(spark, recs, part, os.path.join(base, "q2"), resume=True)
+    assert resumed == days[10:]
+    cols = ["tweet_id", "created_utc", "user_id", "lang", "text"]
+    a = sorted(map(tuple, spark.read.parquet(full).select(*cols).collect()))
+    b = sorted(map(tuple, spark.read.parquet(part).select(*cols).collect()))
+    assert a == b and len({r[0] for r in a}) == len(a)
