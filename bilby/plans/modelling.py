@@ -148,17 +148,22 @@ FROM property_sales WHERE TRY_CAST(substr(date_sold, 1, 10) AS DATE) >= DATE '20
 
 
 def price_model_of(rows: DataFrame, learner: str = "forest", trees: int = 500, depth: int = 10,
-                   pca_components: int | None = None, z_score: bool = False, scale: bool | None = None):
+                   pca_components: int | None = None, z_score: bool = False, scale: bool | None = None,
+                   holdout: str = "test"):
     """Encode, drop constant features, optional PCA, z-score and min-max (in that
     order), split 80/20, fit, and score the test part.
 
     Every transform is fitted on the training rows only and feature names are kept.
     Min-max scaling is on by default for the forest and off for least squares.
-    Returns ``(model, feature names, scored test rows)``.
+    ``holdout`` scores the whole test part, or only its ``"validation"`` or ``"final"``
+    half from the second, independent split. Returns ``(model, feature names, scored
+    holdout rows)``.
     """
     split = split_model_rows(rows).cache()
     train = split.filter(F.col("part") == "train")
     test = split.filter(F.col("part") == "test")
+    if holdout != "test":
+        test = hash_halves(test, "sale_id", share=0.5, seed=2).filter(F.col("half") == holdout).drop("half")
     levels = fit_levels(train)
     train, names = encode_model_rows(train, levels)
     test, _ = encode_model_rows(test, levels)

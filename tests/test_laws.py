@@ -165,3 +165,14 @@ def test_model_summaries(spark):
     assert set(cv) == {"r2", "rmse", "mae", "mse"} and cv["mse"].folds == 10
     mlp = {r.metric: r.value for r in selection.fit_mlp_price(spark, root).collect()}
     assert mlp["rmse"] == pytest.approx(math.sqrt(mlp["mse"])) and mlp["mae"] <= mlp["rmse"]
+
+
+def test_validation_and_final_halves_partition_the_holdout(spark):
+    rows = modelling._model_rows(spark, data_dir(ROOT))
+    _, _, test = modelling.price_model_of(rows, learner="linear")
+    _, _, val = modelling.price_model_of(rows, learner="linear", holdout="validation")
+    _, _, fin = modelling.price_model_of(rows, learner="linear", holdout="final")
+    t = {r.sale_id for r in test.select("sale_id").collect()}
+    v = {r.sale_id for r in val.select("sale_id").collect()}
+    f = {r.sale_id for r in fin.select("sale_id").collect()}
+    assert v | f == t and not (v & f)
