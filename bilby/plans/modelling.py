@@ -239,5 +239,5 @@ def cross_validate_linear(spark: SparkSession, root: str, k: int = 10) -> DataFr
     rows = shuffled_folds(_model_rows(spark, root), "sale_id", k=k, seed=1)
     enc, names = encode_model_rows(rows, fit_levels(rows))
     enc = enc.cache()
-    per_fold = M.cross_validate(enc, "fold", names, LABEL, lambda: M.linear_learner(LABEL))
+    per_fold = M.cross_validate_least_squares(enc, "fold", names, LABEL)
     return M.metric_intervals(per_fold)

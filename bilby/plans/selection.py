@@ -38,7 +38,7 @@ def compare_models(spark: SparkSession, root: str, folds: int = 10, fraction: fl
     rows = modelling_rows(read_table(spark, root, "property_sales"))
     rows = shuffled_folds(sample_rows(rows, "sale_id", fraction, seed=12), "sale_id", k=folds, seed=1).cache()
     per_model = []
-    lin = M.cross_validate(rows, "fold", FEATURES, "price", lambda: M.linear_learner("price"))
+    lin = M.cross_validate_least_squares(rows, "fold", FEATURES, "price")
     per_model.append(lin.withColumn("model", F.lit("linear")))
     rf = M.cross_validate(rows, "fold", FEATURES, "price",
                           lambda: M.forest_learner("price", trees=forest_trees, depth=10, seed=1))

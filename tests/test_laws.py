@@ -176,3 +176,17 @@ def test_validation_and_final_halves_partition_the_holdout(spark):
     v = {r.sale_id for r in val.select("sale_id").collect()}
     f = {r.sale_id for r in fin.select("sale_id").collect()}
     assert v | f == t and not (v & f)
+
+
+def test_two_pass_least_squares_cv_equals_per_fold_fits(spark):
+    from bilby.operators import models as M
+    from bilby.operators.sampling import shuffled_folds
+    rows = shuffled_folds(modelling._model_rows(spark, data_dir(ROOT)), "sale_id", k=5, seed=1)
+    enc, names = modelling.encode_model_rows(rows, modelling.fit_levels(rows))
+    enc = enc.cache()
+    fast = {(r.fold, r.metric): r.value for r in M.cross_validate_least_squares(enc, "fold", names, "price").collect()}
+    slow = {(r.fold, r.metric): r.value for r in
+            M.cross_validate(enc, "fold", names, "price", lambda: M.linear_learner("price")).collect()}
+    assert fast.keys() == slow.keys()
+    for key in fast:
+        assert fast[key] == pytest.approx(slow[key], rel=1e-6)
