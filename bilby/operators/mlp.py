@@ -127,3 +127,75 @@ def predict_mlp(df: DataFrame, model, feature_cols, name: str = "prediction") ->
             yield pdf.assign(**{name: out * sy + my})
 
     return df.mapInPandas(score, schema)
+
+
+def fit_mlp_folds(df: DataFrame, fold_col: str, feature_cols, label: str, hidden: int = 100, rounds: int = 20,
+                  local_epochs: int = 5, batch: int = 200, lr: float = 1e-3, alpha: float = 1e-4, seed: int = 1):
+    """Train one network per cross-validation fold in the same rounds.
+
+    Each round is one pass: every partition trains, for each fold, a local copy on its
+    rows outside that fold, and the weights are averaged per fold on the executors.
+    Standardisation statistics of each fold's training rows are the totals minus the
+    fold's own sums. Returns ``{fold: model}`` as from ``fit_mlp``.
+    """
+    cols = list(feature_cols)
+    sums = [F.count(F.lit(1)).alias("n")]
+    for i, c in enumerate(cols + [label]):
+        sums += [F.sum(F.col(c).cast("double")).alias(f"s{i}"), F.sum(F.col(c).cast("double") ** 2).alias(f"q{i}")]
+    per = {r[fold_col]: r for r in df.groupBy(fold_col).agg(*sums).collect()}
+    folds = sorted(per)
+    m = len(cols) + 1
+    tot_n = sum(r["n"] for r in per.values())
+    tot_s = np.array([sum(r[f"s{i}"] for r in per.values()) for i in range(m)])
+    tot_q = np.array([sum(r[f"q{i}"] for r in per.values()) for i in range(m)])
+    scale = {}
+    for f in folds:
+        n = tot_n - per[f]["n"]
+        mean = (tot_s - np.array([per[f][f"s{i}"] for i in range(m)])) / n
+        var = (tot_q - np.array([per[f][f"q{i}"] for i in range(m)])) / n - mean ** 2
+        sd = np.sqrt(np.maximum(var, 0.0))
+        sd[sd == 0] = 1.0
+        scale[f] = (mean[:-1], sd[:-1], float(mean[-1]), float(sd[-1]))
+    data = df.select(F.col(fold_col).alias("_fold"), *[F.col(c).cast("double") for c in cols],
+                     F.col(label).cast("double").alias("_y")).cache()
+    init = _init(len(cols), hidden, seed)
+    shapes = [p.shape for p in init]
+    sizes = [p.size for p in init]
+    weights = {f: [p.copy() for p in init] for f in folds}
+    for rnd in range(rounds):
+        flat = {f: np.concatenate([p.ravel() for p in w]) for f, w in weights.items()}
+
+        def train_partition(batches, flat=flat, rnd=rnd):
+            frames = list(batches)
+            if not frames:
+                return
+            pdf = pd.concat(frames)
+            for f in folds:
+                part = pdf[pdf["_fold"] != f]
+                if len(part) == 0:
+                    continue
+                mu, sd, my, sy = scale[f]
+                x = (part[cols].to_numpy(dtype=float) - mu) / sd
+                y = (part["_y"].to_numpy(dtype=float) - my) / sy
+                parts, off = [], 0
+                for shp, size in zip(shapes, sizes):
+                    parts.append(flat[f][off:off + size].reshape(shp))
+                    off += size
+                local = _local_train(parts, x, y, local_epochs, batch, lr, alpha, seed + rnd + len(y))
+                yield pd.DataFrame({"fold": [f], "w": [np.concatenate([p.ravel() for p in local]).tolist()],
+                                    "n": [len(y)]})
+
+        local = data.mapInPandas(train_partition, "fold int, w array<double>, n long")
+        summed = (local.select("fold", "n", F.posexplode("w").alias("i", "v"))
+                       .groupBy("fold", "i").agg(F.sum(F.col("v") * F.col("n")).alias("s"), F.sum("n").alias("n"))
+                       .collect())
+        avg = {f: np.zeros(sum(sizes)) for f in folds}
+        for r in summed:
+            avg[r["fold"]][r["i"]] = r["s"] / r["n"]
+        for f in folds:
+            w, off = [], 0
+            for shp, size in zip(shapes, sizes):
+                w.append(avg[f][off:off + size].reshape(shp))
+                off += size
+            weights[f] = w
+    return {f: (weights[f], *scale[f]) for f in folds}

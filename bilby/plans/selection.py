@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilby.operators import models as M
-from bilby.operators.mlp import fit_mlp, predict_mlp
+from bilby.operators.mlp import fit_mlp, fit_mlp_folds, predict_mlp
 from bilby.operators.neighbors import SALE_FEATURES, knn_join, knn_regress
 from bilby.operators.sampling import sample_rows, shuffled_folds, train_test_split
 from bilby.plans.imputation import featured_sales
@@ -47,11 +47,13 @@ def compare_models(spark: SparkSession, root: str, folds: int = 10, fraction: fl
     pred = knn_regress(nn, "sale_id", "d_price", weights="uniform")
     knn = M.regression_metrics(pred.join(rows.select("sale_id", "fold", "price"), "sale_id"), "price", by=["fold"])
     per_model.append(knn.select("metric", "value", F.col("fold").cast("int")).withColumn("model", F.lit("knn")))
-    def mlp_fold(train, test, _):
-        model = fit_mlp(train, FEATURES, "price", rounds=8)
-        return M.regression_metrics(predict_mlp(test, model, FEATURES), "price")
-
-    per_model.append(M.per_fold(rows, "fold", mlp_fold).withColumn("model", F.lit("mlp")))
+    nets = fit_mlp_folds(rows, "fold", FEATURES, "price", rounds=8)
+    mlp = None
+    for f, net in nets.items():
+        m = M.regression_metrics(predict_mlp(rows.filter(F.col("fold") == f), net, FEATURES), "price")
+        m = m.withColumn("fold", F.lit(int(f)))
+        mlp = m if mlp is None else mlp.unionByName(m)
+    per_model.append(mlp.withColumn("model", F.lit("mlp")))
     allm = per_model[0]
     for p in per_model[1:]:
         allm = allm.unionByName(p.select(*allm.columns))

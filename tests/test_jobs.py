@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -222,3 +223,14 @@ def test_stopped_load_resumes_to_the_full_table(spark):
     a = sorted(map(tuple, spark.read.parquet(full).select(*cols).collect()))
     b = sorted(map(tuple, spark.read.parquet(part).select(*cols).collect()))
     assert a == b and len({r[0] for r in a}) == len(a)
+
+
+def test_fold_networks_match_separate_training(spark):
+    from bilby.operators.mlp import fit_mlp_folds
+    rows = [(i % 3, float(i % 10), float((i * 7) % 13), 3.0 * (i % 10) - 2.0 * ((i * 7) % 13)) for i in range(900)]
+    df = spark.createDataFrame(rows, "fold int, a double, b double, y double").repartition(3).cache()
+    joint = fit_mlp_folds(df, "fold", ["a", "b"], "y", hidden=8, rounds=3, local_epochs=2)
+    for f in (0, 1, 2):
+        alone = fit_mlp(df.filter(F.col("fold") != f), ["a", "b"], "y", hidden=8, rounds=3, local_epochs=2)
+        for wj, wa in zip(joint[f][0], alone[0]):
+            assert np.allclose(wj, wa, rtol=1e-6, atol=1e-9)
