@@ -33,7 +33,11 @@ def featured_sales(sales: DataFrame) -> DataFrame:
 
 
 def neighbours_of(sales: DataFrame, k: int = K) -> DataFrame:
-    rows = featured_sales(sales)
+    return neighbours_of_featured(featured_sales(sales), k)
+
+
+def neighbours_of_featured(rows: DataFrame, k: int = K) -> DataFrame:
+    """Nearest donors of each sale to impute, from sales with status and features."""
     donors = rows.filter((F.col("status") == "donor") & F.col("complete"))
     queries = rows.filter((F.col("status") == "impute") & F.col("complete"))
     return knn_join(queries, donors, k, donor_cols=["price"])
@@ -70,7 +74,7 @@ SELECT sale_id, CAST(rank AS INTEGER) AS rank, donor_id, distance FROM r WHERE r
 def impute_prices_of(sales: DataFrame, k: int = K) -> DataFrame:
     """Every non-dropped sale with its price, missing ones filled where possible."""
     rows = featured_sales(sales)
-    nn = neighbours_of(sales, k)
+    nn = neighbours_of_featured(rows, k)
     pred = knn_regress(nn, "sale_id", "d_price").withColumn("_pred", round_even("prediction", 0)).drop("prediction")
     kept = rows.filter(F.col("status") != "drop").join(pred, "sale_id", "left")
     impute = F.col("status") == "impute"
