@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from bilby.operators.mlp import fit_mlp, predict_mlp
 from bilby.operators.models import regression_metrics
-from bilby.plans import exports, imputation, ingest, modelling, topics, tweets
+from bilby.plans import exports, imputation, ingest, modelling, sales, topics, tweets
 from bilby.sources.files import read_text_csv, write_csv
 from bilby.sources.logs import read_json_logs
 from tests import builders as B
@@ -117,7 +117,7 @@ def test_neighbour_imputation_keeps_other_rows(spark):
     got = imputation.impute_prices(spark, data_dir("sf0.001")).collect()
     status = {r.sale_id: r.status for r in
               spark.read.parquet(os.path.join(data_dir("sf0.001"), "property_sales.parquet"))
-              .select("sale_id", __import__("bilby.plans.sales", fromlist=["status"]).status().alias("status"))
+              .select("sale_id", sales.status().alias("status"))
               .collect()}
     assert all(status[r.sale_id] != "drop" for r in got)
     assert all((r.price is not None) for r in got if r.imputed)
@@ -156,12 +156,24 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("fn", [topics.team_popularity, topics.topic_authors, tweets.hashtag_sets,
-                                tweets.language_ranking])
-def test_tweet_plans_stay_in_the_jvm(spark, fn):
+_LAZY_PLANS = [
+    tweets.language_ranking, tweets.author_activity, tweets.account_statistics, tweets.shared_screen_names,
+    tweets.hashtag_sets, tweets.hashtag_tweets, tweets.hashtag_volume, tweets.url_sets, tweets.domain_ranking,
+    tweets.site_rule_counts, tweets.hashtag_ranking, topics.topic_extract, topics.topic_authors,
+    topics.topic_author_tags, topics.peak_seconds, topics.hourly_volume, topics.monthly_volume,
+    topics.team_popularity, topics.team_popularity_by_month, topics.exclusion_effect, topics.pair_popularity,
+    topics.language_share, topics.country_share, topics.geotag_propensity, topics.top_accounts,
+    sales.before_after, sales.weekly_price, sales.monthly_price_by_area, sales.drill_down_price,
+    sales.sale_density, sales.price_threshold_counts,
+]
+
+
+@pytest.mark.parametrize("fn", _LAZY_PLANS, ids=lambda f: f.__name__)
+def test_plans_stay_in_the_jvm_and_push_filters(spark, fn):
     plan = _plan(fn(spark, data_dir("sf0.001")))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+    assert "FileScan parquet" in plan and "ReadSchema" in plan
 
 
 def test_scan_reads_only_needed_columns(spark):
