@@ -118,12 +118,14 @@ def knn_join(queries: DataFrame, donors: DataFrame, k: int, features=SALE_FEATUR
         cand = cand.withColumn("distance", distance_expr(features)).filter(F.col("distance") <= F.lit(r))
         for c in exclude_equal:
             cand = cand.filter(~F.col(f"q_{c}").eqNullSafe(F.col(f"d_{c}")))
+        # rank <= k alone lets Spark keep only k candidates per query in each task
+        # before the shuffle; the candidate count comes from a map-side-combined count
         w = Window.partitionBy("q_key").orderBy(F.col("distance"), F.col("d_key"))
-        ranked = (cand.withColumn("rank", F.row_number().over(w))
-                      .withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy("q_key"))))
+        ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
         if not final_round:
-            ranked = ranked.filter(F.col("_found") >= k)
-        done = ranked.filter(F.col("rank") <= k).select(
+            found = cand.groupBy("q_key").agg(F.count(F.lit(1)).alias("_found")).filter(F.col("_found") >= k)
+            ranked = ranked.join(found.select("q_key"), "q_key", "left_semi")
+        done = ranked.select(
             F.col("q_key"), F.col("rank").cast("int"), F.col("d_key"), "distance",
             *[F.col(f"d_{c}") for c in donor_cols]).checkpoint(eager=True)
         pieces.append(done)
