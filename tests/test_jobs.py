@@ -246,3 +246,14 @@ def test_fold_networks_match_separate_training(spark):
         alone = fit_mlp(df.filter(F.col("fold") != f), ["a", "b"], "y", hidden=8, rounds=3, local_epochs=2)
         for wj, wa in zip(joint[f][0], alone[0]):
             assert np.allclose(wj, wa, rtol=1e-6, atol=1e-9)
+
+
+def test_command_line_runner_writes_csv():
+    import subprocess
+    import sys
+    out = os.path.join(_tmp(), "teams")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-m", "bilby", "topics.team_popularity", data_dir("sf0.001"), "--out", out,
+                    "--format", "csv", "--master", "local[2]"], check=True, cwd=repo, timeout=600,
+                   capture_output=True)
+    assert any(f.endswith(".csv") for f in os.listdir(out))
