@@ -257,3 +257,20 @@ def test_command_line_runner_writes_csv():
                     "--format", "csv", "--master", "local[2]"], check=True, cwd=repo, timeout=600,
                    capture_output=True)
     assert any(f.endswith(".csv") for f in os.listdir(out))
+
+
+def test_log_periods_select_months_by_file_name(spark):
+    from bilby.sources.logs import log_month, read_log_periods
+    base = _tmp()
+    logs = os.path.join(base, "logs")
+    os.makedirs(logs)
+    # made-up status records written as two daily gzip logs in different months
+    for day, tid in (("2014-06-30", 1), ("2014-07-01", 2)):
+        tmp = os.path.join(base, f"tmp{tid}")
+        spark.createDataFrame([(tid, "Mon Jun 30 10:00:00 +0000 2014", "world cup")], "id long, created_at string, text string") \
+             .coalesce(1).write.option("compression", "gzip").json(tmp)
+        part = [f for f in os.listdir(tmp) if f.endswith(".gz")][0]
+        os.link(os.path.join(tmp, part), os.path.join(logs, f"statuses.log.{day}.gz"))
+    july = read_log_periods(spark, logs, ["2014-07"])
+    rows = july.select("tweet_id", log_month(F.col("log_file")).alias("m")).collect()
+    assert [(r.tweet_id, r.m) for r in rows] == [(2, "2014-07")]
