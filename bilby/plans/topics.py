@@ -311,8 +311,18 @@ LEFT JOIN hits ON hits.month IS NOT DISTINCT FROM months.month AND hits.team = t
 def exclusion_effect_of(tweets: DataFrame, phrases: DataFrame, aliases: DataFrame, team: str = "Brazil") -> DataFrame:
     topic = topic_rows(tweets, phrases)
     lex = small_lookup(aliases.filter(F.col("team") == team), ["alias"])
-    terms = [r[0] for r in lex]
     excl = phrase_terms(phrases, "exclude")
+    if lex is None or excl is None:
+        keyed = with_row_key(topic.select("text"))
+        team_terms = lexicon_side(aliases.filter(F.col("team") == team).select(F.col("alias").alias("_term")).distinct())
+        excl_terms = lexicon_side(phrases.filter(F.col("role") == "exclude").select(F.col("phrase").alias("_term")).distinct())
+        named = keyed.join(team_terms, F.col("text").contains(F.col("_term")), "left_semi")
+        excluded = named.join(excl_terms, F.col("text").contains(F.col("_term")), "left_semi").select("_row")
+        kept = named.join(excluded, "_row", "left_anti")
+        return (named.agg(F.count(F.lit(1)).alias("mentions_all"))
+                     .crossJoin(F.broadcast(kept.agg(F.count(F.lit(1)).alias("mentions_kept"))))
+                     .select(F.lit(team).alias("team"), "mentions_all", "mentions_kept"))
+    terms = [r[0] for r in lex]
     names = contains_any("text", terms)
     return topic.agg(F.count_if(names).alias("mentions_all"),
                      F.count_if(names & ~contains_any("text", excl)).alias("mentions_kept")) \

@@ -188,7 +188,10 @@ def test_large_lexicon_join_path_equals_inlined_tests(spark, monkeypatch):
     tw, ph, al = (spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in ("tweets", "phrases", "team_aliases"))
     inline = sorted(map(tuple, topics.team_popularity_of(tw, ph, al).collect()))
     by_month_inline = sorted(map(tuple, topics.team_popularity_by_month_of(tw, ph, al).collect()), key=str)
+    effect_inline = topics.exclusion_effect_of(tw, ph, al).collect()
     monkeypatch.setattr(lexicon, "small_lookup", lambda *a, **k: None)
+    monkeypatch.setattr(topics, "small_lookup", lambda *a, **k: None)
+    assert topics.exclusion_effect_of(tw, ph, al).collect() == effect_inline
     joined = sorted(map(tuple, topics.team_popularity_of(tw, ph, al).collect()))
     by_month_joined = sorted(map(tuple, topics.team_popularity_by_month_of(tw, ph, al).collect()), key=str)
     assert joined == inline and by_month_joined == by_month_inline
