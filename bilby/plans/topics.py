@@ -349,6 +349,8 @@ FROM b
 def pair_popularity_of(tweets: DataFrame, phrases: DataFrame, pairs: DataFrame) -> DataFrame:
     topic = topic_rows(tweets, phrases)
     rows = small_lookup(pairs, ["pair_id", "team_a", "team_b"])
+    if rows is None:
+        return _pair_popularity_joined(topic, pairs)
     rows = sorted(rows, key=lambda r: r[0])
     names = [contains_all("text", [a, b]) for _, a, b in rows]
     from functools import reduce
@@ -361,6 +363,20 @@ def pair_popularity_of(tweets: DataFrame, phrases: DataFrame, pairs: DataFrame)
                                                F.when(F.col("_den") > 0, F.col("_den")).cast("double"))).drop("_den")
 
 
+def _pair_popularity_joined(topic: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Same result for pair tables too large to inline: a broadcast theta join."""
+    keyed = with_row_key(topic.select("text"))
+    side = lexicon_side(pairs.select("pair_id", "team_a", "team_b").distinct())
+    hits = keyed.join(side, F.col("text").contains(F.col("team_a")) & F.col("text").contains(F.col("team_b")))
+    den = hits.select("_row").distinct().agg(F.count(F.lit(1)).alias("_den"))
+    counts = hits.groupBy("pair_id").agg(F.count(F.lit(1)).alias("mentions"))
+    out = (pairs.select("pair_id", F.concat_ws(" VS ", "team_a", "team_b").alias("label"))
+                .join(counts, "pair_id", "left").crossJoin(F.broadcast(den))
+                .withColumn("mentions", F.coalesce("mentions", F.lit(0)).cast("long")))
+    rate = F.try_divide(F.col("mentions").cast("double"), F.when(F.col("_den") > 0, F.col("_den")).cast("double"))
+    return out.withColumn("rate", rate).select("pair_id", "label", "mentions", "rate")
+
+
 def pair_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Share of match-mentioning topic tweets naming both teams of each match."""
     return pair_popularity_of(read_table(spark, root, "tweets"), read_table(spark, root, "phrases"),

@@ -189,9 +189,12 @@ def test_large_lexicon_join_path_equals_inlined_tests(spark, monkeypatch):
     inline = sorted(map(tuple, topics.team_popularity_of(tw, ph, al).collect()))
     by_month_inline = sorted(map(tuple, topics.team_popularity_by_month_of(tw, ph, al).collect()), key=str)
     effect_inline = topics.exclusion_effect_of(tw, ph, al).collect()
+    pairs = spark.read.parquet(os.path.join(root, "team_pairs.parquet"))
+    pairs_inline = sorted(map(tuple, topics.pair_popularity_of(tw, ph, pairs).collect()))
     monkeypatch.setattr(lexicon, "small_lookup", lambda *a, **k: None)
     monkeypatch.setattr(topics, "small_lookup", lambda *a, **k: None)
     assert topics.exclusion_effect_of(tw, ph, al).collect() == effect_inline
+    assert sorted(map(tuple, topics.pair_popularity_of(tw, ph, pairs).collect())) == pairs_inline
     joined = sorted(map(tuple, topics.team_popularity_of(tw, ph, al).collect()))
     by_month_joined = sorted(map(tuple, topics.team_popularity_by_month_of(tw, ph, al).collect()), key=str)
     assert joined == inline and by_month_joined == by_month_inline
