@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC wall clocks, adaptive execution with
 # skew splitting, and Arrow for the few pandas-based steps.
@@ -39,24 +39,36 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+    """The shared checkpoint folder of the cluster, from ``spark.checkpoint.dir`` or the context.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when
-    neither is set - a local run or a test - a fresh folder is created and registered.
+    A local master without one gets a fresh local folder. Anywhere else executors could not
+    read such a folder, so a missing setting is an error.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="bilby-checkpoint-")
     if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            configured = tempfile.mkdtemp(prefix="bilby-checkpoint-")
         sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique path under the shared checkpoint folder for a written intermediate."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, "bilby", f"{label}-{uuid.uuid4().hex}")
+    return f"{checkpoint_dir(spark).rstrip('/')}/bilby/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared scratch folder and read it back.
+
+    Later uses neither repeat the work nor depend on the executors that did it, and the
+    planner knows the true size of the files, so it broadcasts them only if they are small.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 << 20, min_partitions: int = 200) -> dict:
