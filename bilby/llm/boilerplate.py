@@ -40,8 +40,8 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     counts = (pages.select("site", "page", F.explode(F.concat(F.array(F.lit(0).cast("long")), lines)).alias("line"))
               .distinct().groupBy("site", "line").count())
     counts = materialize(counts.filter((F.col("line") == 0) | (F.col("count") >= min_pages)), "line-counts")
-    totals = counts.filter("line = 0").select(F.col("site").alias("_site"), F.col("count").alias("pages"))
-    return (counts.filter("line != 0").join(totals, F.col("site").eqNullSafe(F.col("_site")))
+    totals = counts.filter("line = 0").select(F.col("site").alias("__boilerplate_site"), F.col("count").alias("pages"))
+    return (counts.filter("line != 0").join(totals, F.col("site").eqNullSafe(F.col("__boilerplate_site")))
             .filter(F.col("count") > max_ratio * F.col("pages"))
             .groupBy("site").agg(F.collect_set("line").alias("lines")))
 
@@ -53,16 +53,16 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     No row goes: a null text stays null, and rows without a site form a site of their own.
     """
     found = materialize(boilerplate_lines(docs, site, text, max_ratio, min_pages)
-                        .select(F.col("site").alias("_site"), F.col("lines").alias("_lines")), "boilerplate")
+                        .select(F.col("site").alias("__boilerplate_site"), F.col("lines").alias("__boilerplate_lines")), "boilerplate")
 
     def clean(lines: Column) -> Column:
-        kept = F.filter(lines, lambda x: ~F.array_contains(F.col("_lines"), _line_hash(x)))
+        kept = F.filter(lines, lambda x: ~F.array_contains(F.col("__boilerplate_lines"), _line_hash(x)))
         return let(kept, lambda k: let(F.array_join(k, "\n"), lambda joined: F.when(
             F.length(joined) >= (1 - max_lost) * F.length(text),
             F.struct(joined.alias("text"), (F.size(lines) - F.size(k)).cast("long").alias("n")))))
 
-    joined = docs.join(found, F.col(site).eqNullSafe(F.col("_site")), "left").withColumn(
-        "_clean", F.when(F.col("_lines").isNotNull() & F.col(text).isNotNull(), let(F.split(text, "\n"), clean)))
-    return (joined.withColumn(text, F.coalesce("_clean.text", text))
-            .withColumn("n_dropped_lines", F.coalesce("_clean.n", F.lit(0).cast("long")))
-            .drop("_site", "_lines", "_clean"))
+    joined = docs.join(found, F.col(site).eqNullSafe(F.col("__boilerplate_site")), "left").withColumn(
+        "__boilerplate_clean", F.when(F.col("__boilerplate_lines").isNotNull() & F.col(text).isNotNull(), let(F.split(text, "\n"), clean)))
+    return (joined.withColumn(text, F.coalesce("__boilerplate_clean.text", text))
+            .withColumn("n_dropped_lines", F.coalesce("__boilerplate_clean.n", F.lit(0).cast("long")))
+            .drop("__boilerplate_site", "__boilerplate_lines", "__boilerplate_clean"))

@@ -106,8 +106,8 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text holds a window of the benchmark."""
-    found = materialize(contaminated_texts(docs, benchmark, text).select(F.col("text_key").alias("_found")), "found")
-    return docs.join(found, text_key(F.col(text)) == F.col("_found"), "left_anti")
+    found = materialize(contaminated_texts(docs, benchmark, text).select(F.col("text_key").alias("__contaminated")), "found")
+    return docs.join(found, text_key(F.col(text)) == F.col("__contaminated"), "left_anti")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -120,16 +120,16 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     codes = materialize(coded_contexts(docs, text), "codes")
     found = materialize(codes.join(materialize(confident_patterns(codes), "patterns"), "pattern")
-                        .groupBy(F.col("text_key").alias("_key"))
-                        .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_context")), "found")
-    joined = docs.join(found, text_key(F.col(text)) == F.col("_key"), "left").drop("_key")
+                        .groupBy(F.col("text_key").alias("__personal_key"))
+                        .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("__personal_context")), "found")
+    joined = docs.join(found, text_key(F.col(text)) == F.col("__personal_key"), "left").drop("__personal_key")
 
     def combine(base: Column) -> Column:
         fixed = F.concat(*[base[k] for k in KINDS[:-1]])
-        free = F.filter(F.coalesce("_context", F.array().cast("array<struct<start: int, end: int>>")), lambda c: ~F.exists(
+        free = F.filter(F.coalesce("__personal_context", F.array().cast("array<struct<start: int, end: int>>")), lambda c: ~F.exists(
             fixed, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
         return F.struct(*[base[k].alias(k) for k in KINDS[:-1]], free.alias("context"))
-    return joined.withColumn("personal", let(base_spans(F.coalesce(text, F.lit(""))), combine)).drop("_context")
+    return joined.withColumn("personal", let(base_spans(F.coalesce(text, F.lit(""))), combine)).drop("__personal_context")
 
 
 def personal_data_digests(docs: DataFrame) -> DataFrame:

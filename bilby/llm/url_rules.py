@@ -88,5 +88,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", defaul
                 best = max(fits, key=lambda r: (r.rank, r.name), default=None)
                 rows.append((best.name, best.verdict) if best else (None, default))
             yield pd.DataFrame(rows, columns=["rule", "verdict"], dtype=object)
-    return addresses.withColumn("_judged", judge(F.concat("host", "path"))).select(
-        *addresses.columns, "_judged.rule", "_judged.verdict")
+    return addresses.withColumn("__judged", judge(F.concat("host", "path"))).select(
+        *addresses.columns, "__judged.rule", "__judged.verdict")
