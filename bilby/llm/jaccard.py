@@ -31,12 +31,13 @@ BANDS, ROWS = 24, 5
 VALUES = BANDS * ROWS
 # Values compared at a time, and the posterior probability below which a pair goes.
 STEP = 24
-TOLERANCE = 0.001
-# A pair this surely similar links its texts without looking for further pairs between them.
-CERTAIN = 0.999
+TOLERANCE = 0.01
+# A pair that is similar with this probability links its texts within a bucket. Each bucket has
+# another order and so other pairs, which make up for one that the exact check refutes.
+LIKELY = 0.5
 BLOCK = 2_048
 WORD = re.compile(r"\w+")
-MAX_KEPT_WORDS = 500_000
+MAX_KEPT_WORDS = 200_000
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,7 +116,7 @@ def signatures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 class _Links:
-    """Sets of members that certain links join."""
+    """Sets of members that likely links join."""
 
     def __init__(self, n: int):
         self.of = np.arange(n)
@@ -126,8 +127,8 @@ class _Links:
             self.of[self.of == old] = new
 
 
-def pairs_in_bucket(values: np.ndarray, limits: list[tuple[int, int]], certain: int) -> list[tuple[int, int]]:
-    """Pairs of rows that survive pruning, without those that certain pairs link already."""
+def pairs_in_bucket(values: np.ndarray, limits: list[tuple[int, int]], likely: int) -> list[tuple[int, int]]:
+    """Pairs of rows that survive pruning: for each row its best match in every set linked so far."""
     links, found = _Links(len(values)), []
     for i in range(1, len(values)):
         others = np.flatnonzero(links.of[:i] != links.of[i])
@@ -138,31 +139,33 @@ def pairs_in_bucket(values: np.ndarray, limits: list[tuple[int, int]], certain:
             others, matches = others[alive], matches[alive]
             if not len(others):
                 break
-        for k in np.argsort(-matches, kind="stable"):
-            j = others[k]
-            if links.of[j] != links.of[i]:
-                found.append((i, int(j)))
-                if matches[k] >= certain:
-                    links.join(i, j)
+        best = np.argsort(-matches, kind="stable")
+        best = best[np.sort(np.unique(links.of[others[best]], return_index=True)[1])]
+        for j, n in zip(others[best].tolist(), matches[best].tolist()):
+            found.append((i, j))
+            if n >= likely:
+                links.join(i, j)
     return found
 
 
 def candidate_pairs(signed: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """Pairs ``a``, ``b`` of text keys that may reach the threshold."""
     limits = [(i, least_matches(threshold, i + STEP, TOLERANCE)) for i in range(0, VALUES, STEP)]
-    certain = least_matches(threshold, VALUES, CERTAIN)
-    members = signed.select("key", "values", F.explode("bands").alias("band"))
+    likely = least_matches(threshold, VALUES, LIKELY)
+    members = signed.select("key", F.explode("bands").alias("band"))
     shared = materialize(members.groupBy("band").count().filter("count > 1")
                          .select("band", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "buckets")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    # A member meets its own block and each other one.
-    dealt = (members.join(shared, "band")
-             .select("key", "values", "band", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("key", "values", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("group")))
+    # A member meets its own block and each other one. Shared bands are as many as near copies, so
+    # both joins are planned as merges at every size.
+    dealt = (members.join(shared.hint("merge"), "band")
+             .select("key", "band", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("key", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+             .join(signed.select("key", "values").hint("merge"), "key"))
 
     def pairs(keys: list, values: list) -> list[tuple]:
         table = np.frombuffer(b"".join(values), dtype=np.uint8).reshape(len(values), VALUES)
-        return [(min(keys[i], keys[j]), max(keys[i], keys[j])) for i, j in pairs_in_bucket(table, limits, certain)]
+        return [(min(keys[i], keys[j]), max(keys[i], keys[j])) for i, j in pairs_in_bucket(table, limits, likely)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, keys, values = None, [], []
@@ -177,7 +180,7 @@ def candidate_pairs(signed: DataFrame, threshold: float = SIMILARITY) -> DataFra
             yield _pair_batch(found)
         yield _pair_batch(pairs(keys, values) if len(keys) > 1 else [])
 
-    return (dealt.select("group", "key", "values").repartition("group").sortWithinPartitions("group", "key")
+    return (dealt.select("group", "key", "values").repartition("group").sortWithinPartitions("group", F.xxhash64("group", "key"))
             .mapInArrow(run, "a binary, b binary").distinct())
 
 
@@ -192,9 +195,10 @@ def similar_pairs(docs: DataFrame, text: str = "text", threshold: float = SIMILA
     """
     pairs = materialize(candidate_pairs(materialize(signatures(docs, text), "signatures"), threshold), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    # Copies are merged before the join, so that no key is hot in it.
     texts = materialize(docs.filter(F.col(text).isNotNull())
                         .select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
-                        .join(wanted, "key").groupBy("key").agg(F.first("text").alias("text")), "texts")
+                        .groupBy("key").agg(F.first("text").alias("text")).join(wanted.hint("merge"), "key"), "texts")
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -265,10 +269,10 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """``docs`` with one row of each class: that of the least id. Texts without words all stay."""
     own, classes = _classes(docs, doc_id, text, threshold)
     surplus = materialize(
-        own.join(classes, "root").groupBy(F.col("doc_id").alias("_id"), F.col("node").alias("_node"))
-        .agg(F.min(F.struct("doc_id", "node").eqNullSafe(F.col("first"))).alias("_first"), F.count("*").alias("_rows"))
-        .filter("not _first or _rows > 1"), "surplus")
-    marked = docs.join(surplus, F.col(doc_id).eqNullSafe(F.col("_id")) & (text_key(F.col(text)) == F.col("_node")), "left")
+        own.join(classes, "root").groupBy(F.col("doc_id").alias("__class_id"), F.col("node").alias("__class_node"))
+        .agg(F.min(F.struct("doc_id", "node").eqNullSafe(F.col("first"))).alias("__class_first"), F.count("*").alias("__class_rows"))
+        .filter("not __class_first or __class_rows > 1"), "surplus")
+    marked = docs.join(surplus, F.col(doc_id).eqNullSafe(F.col("__class_id")) & (text_key(F.col(text)) == F.col("__class_node")), "left")
     columns = docs.columns
-    once = marked.filter("_first").dropDuplicates(["_id", "_node"])  # the first row itself is repeated
-    return marked.filter("_node is null").select(columns).union(once.select(columns))
+    once = marked.filter("__class_first").dropDuplicates(["__class_id", "__class_node"])  # the first row itself is repeated
+    return marked.filter("__class_node is null").select(columns).union(once.select(columns))
