@@ -61,8 +61,10 @@ def bin_summary(df: DataFrame, col: str, resolution: int = 2000):
 def _weighted_lloyd(x, w, k, max_iter: int = 1000):
     cum = np.cumsum(w) / w.sum()
     centres = np.unique(x[np.searchsorted(cum, (np.arange(k) + 0.5) / k)])
-    if len(centres) < k:
+    if len(x) < k:
         return None
+    if len(centres) < k:  # a common value holds several quantiles
+        centres = x[np.linspace(0, len(x) - 1, k).round().astype(int)]
     for _ in range(max_iter):
         lab = np.searchsorted(_mids(list(centres)), x, side="left")
         sw = np.bincount(lab, weights=w, minlength=k)
@@ -101,25 +103,21 @@ def kmeans_1d(df: DataFrame, col: str, ks, resolution: int = 2000):
     return out
 
 
-def refine_1d(df: DataFrame, col: str, centres, max_iter: int = 100):
+def refine_1d(df: DataFrame, col: str, centres):
     """Exact Lloyd passes over the points until no point changes cluster."""
     pts = _points(df, col)
     centres = list(centres)
     prev = None
-    for _ in range(max_iter):
+    while True:
         rows = (pts.groupBy(_assign(F.col("_x"), _mids(centres)).alias("c"))
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("_x").alias("s")).collect())
         sizes = {r["c"]: r["n"] for r in rows}
-        if prev is not None and sizes == prev[0] and all(abs(a - b) == 0 for a, b in zip(prev[1], centres)):
-            break
+        if sizes == prev:  # clusters are intervals, so equal sizes mean equal members
+            return centres
         new = list(centres)
         for r in rows:
             new[r["c"]] = r["s"] / r["n"]
-        prev = (sizes, centres)
-        if new == centres:
-            break
-        centres = sorted(new)
-    return centres
+        prev, centres = sizes, sorted(new)
 
 
 def assign_1d(df: DataFrame, col: str, centres, name: str = "cluster") -> DataFrame:

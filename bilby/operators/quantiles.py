@@ -1,18 +1,16 @@
 """Exact and approximate quantiles.
 
-Exact interpolated quantiles use global positions rather than per-group buffers: the
-values are ranked once with the range-partitioned row index (a group holding a third
-of all rows is spread over many tasks), each group's start and size come from one
-aggregate, and only the needed order statistics are fetched back by position.
+Exact interpolated quantiles first count the rows of each value, so a value on most rows is
+one row afterwards. Running sums over the sorted distinct values then give every value's
+positions, with no group gathered in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bilby.operators.joins import broadcast_if_small
-from bilby.operators.ranking import row_index
+from bilby.session import materialize
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs, by=(), prefix: str = "q") -> DataFrame:
@@ -22,29 +20,29 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, by=(), prefix: str = "
     probability named ``f"{prefix}{i}"``.
     """
     by = list(by)
-    vals = df.select(*by, F.col(value_col).cast("double").alias("_v")) \
-             .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    ranked = row_index(vals, [*by, "_v"], name="_pos")
-    stats = ranked.groupBy(*by).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n"))
-    rows = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        rows.append(F.struct(F.lit(i).alias("_i"),
-                             (F.col("_start") + F.floor(pos)).cast("long").alias("_lo"),
-                             (F.col("_start") + F.ceil(pos)).cast("long").alias("_hi"),
-                             (pos - F.floor(pos)).alias("_frac")))
-    targets = stats.select(*by, "n", F.explode(F.array(*rows)).alias("_t")).select(*by, "n", "_t.*")
-    targets = broadcast_if_small(targets.cache())
-    values = ranked.select("_pos", "_v")
-    lo = values.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = values.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    picked = targets.join(lo, "_lo").join(hi, "_hi")
-    picked = picked.withColumn("_q", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
-    key = by + ["n"]
-    out = picked.groupBy(*key).pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
-    for i in range(len(probs)):
-        out = out.withColumnRenamed(str(i), f"{prefix}{i}")
-    return out
+    counts = (df.select(*by, F.col(value_col).cast("double").alias("_v"))
+                .filter(F.col("_v").isNotNull() & ~F.isnan("_v")).groupBy(*by, "_v").agg(F.count("*").alias("_c")))
+    counts = materialize(counts.repartitionByRange(*by, "_v").withColumn("_part", F.spark_partition_id()), "value-counts")
+    # One row per partition; each gets the rows of the partitions before it.
+    offsets = counts.groupBy("_part").agg(F.sum("_c").alias("_rows")).select(
+        "_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*by, "_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.join(F.broadcast(offsets), "_part").withColumn("_end", F.col("_offset") + F.sum("_c").over(inside))
+    groups = placed.groupBy(*[F.col(c).alias(f"_by_{c}") for c in by]).agg(
+        F.min(F.col("_end") - F.col("_c")).alias("_start"), F.sum("_c").alias("n"))
+    same = [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
+    placed = placed.join(groups, same) if by else placed.crossJoin(F.broadcast(groups))
+    first = F.col("_end") - F.col("_c") - F.col("_start")
+
+    def at(position):
+        """The group's value at a position counted from 0."""
+        return F.max(F.when((position >= first) & (position < first + F.col("_c")), F.col("_v")))
+    where = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    found = placed.groupBy(*by, "n").agg(*[f(at(g(w))) for i, w in enumerate(where) for f, g in (
+        (lambda c, i=i: c.alias(f"_lo{i}"), F.floor), (lambda c, i=i: c.alias(f"_hi{i}"), F.ceil))])
+    return found.select(*by, "n", *[
+        (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * (w - F.floor(w))).alias(f"{prefix}{i}")
+        for i, w in enumerate(where)])
 
 
 def approx_quantiles(df: DataFrame, value_col: str, probs, by=(), accuracy: int = 10_000,

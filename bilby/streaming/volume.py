@@ -2,9 +2,8 @@
 
 Counts are kept in the checkpointed state store and emitted in update mode; each
 micro-batch's changed windows are written under their batch id, so a retried batch
-overwrites its own output and a restart never counts a record twice. The watermark
-delay exceeds the lateness of any record (log files run up to a few days behind the
-tweets), so no record is dropped, while windows far behind the watermark leave state.
+overwrites its own output and a restart never counts a record twice. A year has 8,760
+hours, so all counts stay in state and a record counts however late it arrives.
 The final count of a window is its row from the latest batch.
 """
 
@@ -19,16 +18,13 @@ from bilby.functions.text import contains_any
 from bilby.functions.times import parse_tweet_time
 from bilby.streaming.ingest import record_stream
 
-LATENESS = "5 days"
-
 
 def hourly_topic_counts(records: DataFrame, topic_terms) -> DataFrame:
     """Streaming-safe aggregate of topic records per hour window."""
     rows = (records.filter(contains_any("text", topic_terms))
                    .withColumn("created_utc", parse_tweet_time("created_at"))
                    .filter(F.col("created_utc").isNotNull()))
-    return (rows.withWatermark("created_utc", LATENESS)
-                .groupBy(F.window("created_utc", "1 hour").alias("w"))
+    return (rows.groupBy(F.window("created_utc", "1 hour").alias("w"))
                 .agg(F.count(F.lit(1)).alias("tweets"))
                 .select(F.col("w.start").alias("window_start"), "tweets"))
 

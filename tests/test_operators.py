@@ -187,3 +187,18 @@ def test_multi_measure_automatic_k_maximises_calinski_harabasz(spark):
     between = sum((labels == j).sum() * ((scaled[labels == j].mean(axis=0) - mean) ** 2).sum() for j in range(k))
     assert (between / (k - 1)) / (within / (len(pts) - k)) > 0
     assert k >= 3
+
+
+def test_exact_quantiles_with_a_common_value(spark):
+    values = [7.0] * 600 + [float(i) for i in range(400)]
+    df = spark.createDataFrame([(None if i % 2 else "a", v) for i, v in enumerate(values)], "g string, v double")
+    got = {r.g: (r.n, r.q0, r.q1) for r in exact_quantiles(df, "v", [0.25, 0.9], by=["g"]).collect()}
+    for g, odd in (("a", 0), (None, 1)):
+        own = [v for i, v in enumerate(values) if i % 2 == odd]
+        assert got[g] == (500, pytest.approx(np.quantile(own, 0.25)), pytest.approx(np.quantile(own, 0.9)))
+
+
+def test_four_clusters_of_five_values_one_of_them_common(spark):
+    df = spark.createDataFrame([(v,) for v in [100.0] * 500 + [200.0, 300.0, 400.0, 500.0]], "v double")
+    centres = refine_1d(df, "v", kmeans_1d(df, "v", [4])[4])
+    assert assign_1d(df, "v", centres).select("cluster").distinct().count() == 4
