@@ -29,8 +29,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 MARKER = "▁"
 # A character without a piece costs this much more than the worst piece.
 UNKNOWN_COST = 10.0
-# Words kept per Python worker; beyond it the memory of words starts anew.
-MAX_KEPT_WORDS = 400_000
+# Words kept per Python worker, and as many older ones that go when these are full.
+MAX_KEPT_WORDS = 150_000
 # Places tried for a state's followers before the search no longer starts at the first free one.
 MAX_TRIES = 32
 WORDS = re.compile(r" *[^ ]+| +")
@@ -103,41 +103,51 @@ class UnigramModel:
             self.bytes[i] = bytes([b])
         self.name = hashlib.sha256(repr((pieces, scores)).encode()).hexdigest()
         self.kept: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def segment(self, word: str) -> list[int]:
-        """Viterbi over the word's bytes. Of equal totals the one with the longer last piece wins."""
+        """Viterbi over the word's bytes; of equal totals the one with the longest last piece wins."""
         text = word.encode("utf-8", "surrogatepass")
-        n, (base, check, value) = len(text), (self.trie.base, self.trie.check, self.trie.value)
-        best, back = [-math.inf] * (n + 1), [(0, -1)] * (n + 1)
+        n, base, check, value, scores = len(text), self.trie.base, self.trie.check, self.trie.value, self.scores
+        best, back = [-math.inf] * (n + 1), [-1] * (n + 1)
         best[0] = 0.0
         for i in range(n):
-            if text[i] & 0xC0 == 0x80:  # inside a character
+            here = best[i]
+            if here == -math.inf:  # inside a character
                 continue
-            here, state, j = best[i], 0, i
-            width = 1 if text[i] < 0x80 else 2 if text[i] < 0xE0 else 3 if text[i] < 0xF0 else 4
-            single = False
-            while j < n:
+            state = 0
+            for j in range(i, n):
                 following = base[state] + text[j] + 1
                 if check[following] != state:
                     break
-                state, j = following, j + 1
-                if (piece := value[state]) >= 0:
-                    single |= j == i + width
-                    if (score := here + self.scores[piece]) > best[j]:
-                        best[j], back[j] = score, (i, piece)
-            if not single and here + self.unknown > best[i + width]:
-                best[i + width], back[i + width] = here + self.unknown, (i, -1)
+                state = following
+                piece = value[state]
+                if piece >= 0 and here + scores[piece] > best[j + 1]:
+                    best[j + 1], back[j + 1] = here + scores[piece], piece
+            # Bytes cost more than any piece, so they matter only where no piece ends.
+            end = i + (1 if text[i] < 0x80 else 2 if text[i] < 0xE0 else 3 if text[i] < 0xF0 else 4)
+            if best[end] == -math.inf:
+                best[end] = here + self.unknown
         ids = []
         while n:
-            i, piece = back[n]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(text[i:n])]
-            n = i
+            piece = back[n]
+            if piece >= 0:
+                ids.append(piece)
+                n -= len(self.bytes[piece])
+            else:
+                end = n
+                n -= 1
+                while text[n] & 0xC0 == 0x80:
+                    n -= 1
+                ids += [self.byte_ids[b] for b in reversed(text[n:end])]
         return ids[::-1]
 
     def _segment_kept(self, word: str) -> bytes:
+        found = self.older.get(word) or np.array(self.segment(word), dtype=np.int32).tobytes()
         if len(self.kept) >= MAX_KEPT_WORDS:
+            self.older.clear()
+            self.older.update(self.kept)
             self.kept.clear()
-        found = np.array(self.segment(word), dtype=np.int32).tobytes()
         if len(word) <= 64:
             self.kept[word] = found
         return found
@@ -180,13 +190,13 @@ def read_model(path: str) -> UnigramModel:
 
 
 # Segmented words of each model, kept by a Python worker from task to task.
-_KEPT: dict[str, dict[str, bytes]] = {}
+_KEPT: dict[str, tuple[dict[str, bytes], dict[str, bytes]]] = {}
 
 
 def _local(shared: Broadcast) -> UnigramModel:
     """The broadcast model with this worker's memory of words."""
     model = shared.value
-    model.kept = _KEPT.setdefault(model.name, {})
+    model.kept, model.older = _KEPT.setdefault(model.name, ({}, {}))
     return model
 
 
