@@ -5,10 +5,13 @@ two features and joins every unfinished query to the 3x3 block of cells around i
 donor outside the block is more than ``r`` away in those two features alone, hence in
 all of them, so once a query has at least ``k`` candidates within ``r`` its k nearest
 (ties by donor key) are final. Queries that are not final go to the next round with
-``2r``; each round's finished rows are checkpointed so lineage stays short. While ``r < 1``,
-the integer-valued features are added to the join key - two rows that differ in one of
-them are at least 1 apart - which splits dense cells further. Once ``r`` exceeds the
-largest possible distance every donor is a candidate, so the result is always exact.
+larger ``r``; each round's finished rows are checkpointed so lineage stays short. Once ``r``
+exceeds the largest possible distance every donor is a candidate, so the result is always exact.
+
+Whole-number features are part of the join key while ``r`` is small. A donor that differs from
+the query by the whole-number step ``s`` can only be within ``r`` if its position is within
+``sqrt(r^2 - |s|^2)``, so each step gets cells of that side. Radii start anew just above each
+possible ``|s|``, where the cells of the new steps are as small as those of the first round.
 
 Skew: a dense cell only meets the queries of its own neighbourhood, rounds start from
 a radius scaled to the donor density, and the join is a shuffle on the cell key that
@@ -18,7 +21,9 @@ AQE splits when one cell is hot.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +33,30 @@ from bilby.session import checkpoint_dir
 
 # Features of sale similarity, in the order their squared differences are summed.
 SALE_FEATURES = ("f_lat", "f_lon", "bedrooms", "type_code", "year", "month_w", "day_w")
-# Features whose values are whole numbers, usable as exact join keys while r < 1.
+# Features whose values are whole numbers, usable as exact join keys while r is small.
 INTEGER_FEATURES = ("bedrooms", "type_code", "year")
+# Whole-number features are join keys while the squared radius is below this.
+INTEGER_LEVELS = 5
+
+
+def search_radii(start: float, growth: float, levels: int) -> Iterator[float]:
+    """Radii in rising order: per level ``m``, the roots of ``m`` plus growing squares below 1;
+    after the levels, or from a start of 1 on, ever larger ones."""
+    for level in range(levels):
+        part = start
+        while part < 1:
+            yield math.sqrt(level + part * part)
+            part *= growth
+    r = start if start >= 1 or not levels else growth * math.sqrt(levels - 1)
+    while True:
+        yield r
+        r *= growth
+
+
+def integer_steps(n: int, r: float) -> list[tuple[int, ...]]:
+    """Differences in ``n`` whole-number features that are at most ``r`` long."""
+    reach = range(-int(r), int(r) + 1)
+    return [s for s in product(reach, repeat=n) if sum(x * x for x in s) <= r * r]
 
 
 def distance_expr(features, left: str = "q_", right: str = "d_") -> F.Column:
@@ -89,31 +116,41 @@ def knn_join(queries: DataFrame, donors: DataFrame, k: int, features=SALE_FEATUR
         hi = max(stats[f"hi_{f}"], qstats[f"hi_{f}"])
         span += (hi - lo) ** 2
     max_distance = math.sqrt(span)
-    r = start_radius or min(1.0, 8.0 * math.sqrt(k / n_donors))
     ix, iy = features[0], features[1]
     ints = [f for f in integer_features if f in features]
     pieces = []
     remaining = q
     n_remaining = q.count()
-    while True:
+    for r in search_radii(start_radius or min(1.0, 8.0 * math.sqrt(k / n_donors)), growth, INTEGER_LEVELS if ints else 0):
         final_round = r >= max_distance
         if final_round:
             # the block now spans every possible distance: all donors are candidates
             r = max_distance * (1.0 + 1e-9) + 1e-9
-        use_ints = r < 1.0
-        keys = ["_cx", "_cy"] + ([f"_k_{f}" for f in ints] if use_ints else [])
-        dc = d.withColumns({"_cx": F.floor(F.col(f"d_{ix}") / r), "_cy": F.floor(F.col(f"d_{iy}") / r)})
-        qc = remaining.withColumns({"_qx": F.floor(F.col(f"q_{ix}") / r), "_qy": F.floor(F.col(f"q_{iy}") / r)})
-        offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-        qc = (qc.withColumn("_o", F.explode(offsets))
-                .withColumn("_cx", F.col("_qx") + F.col("_o.dx")).withColumn("_cy", F.col("_qy") + F.col("_o.dy"))
-                .drop("_o", "_qx", "_qy"))
-        if use_ints:
-            dc = dc.withColumns({f"_k_{f}": F.col(f"d_{f}") for f in ints})
-            qc = qc.withColumns({f"_k_{f}": F.col(f"q_{f}") for f in ints})
+        exact = ints if r * r < INTEGER_LEVELS else []
+        steps = integer_steps(len(exact), r)
+        # cell side by squared step length, with room for rounding
+        sides = {m: math.sqrt(max(r * r - m, 0.0)) * (1 + 1e-9) + 1e-9 for m in {sum(x * x for x in s) for s in steps}}
+
+        def scale(m: int, step=()) -> F.Column:
+            return F.struct(F.lit(m).alias("m"), F.lit(sides[m]).alias("side"),
+                            *[F.lit(x).alias(f) for f, x in zip(exact, step)])
+
+        keys = ["_m", "_cx", "_cy", *[f"_k_{f}" for f in exact]]
+        dc = (d.withColumn("_s", F.explode(F.array(*map(scale, sides))))
+               .withColumns({"_m": F.col("_s.m"), "_cx": F.floor(F.col(f"d_{ix}") / F.col("_s.side")),
+                             "_cy": F.floor(F.col(f"d_{iy}") / F.col("_s.side")),
+                             **{f"_k_{f}": F.col(f"d_{f}") for f in exact}}).drop("_s"))
+        around = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+        qc = (remaining.withColumn("_s", F.explode(F.array(*[scale(sum(x * x for x in s), s) for s in steps])))
+                       .withColumn("_o", F.explode(around))
+                       .withColumns({"_m": F.col("_s.m"),
+                                     "_cx": F.floor(F.col(f"q_{ix}") / F.col("_s.side")) + F.col("_o.dx"),
+                                     "_cy": F.floor(F.col(f"q_{iy}") / F.col("_s.side")) + F.col("_o.dy"),
+                                     **{f"_k_{f}": F.col(f"q_{f}") + F.col(f"_s.{f}") for f in exact}}).drop("_s", "_o"))
         needed = qc.select(*keys).distinct()
-        # at most nine cells per remaining query: a proven bound for the broadcast
-        needed = F.broadcast(needed) if n_remaining * 9 <= MAX_BROADCAST_ROWS else broadcast_if_small(needed)
+        # at most nine cells per remaining query and step: a proven bound for the broadcast
+        needed = (F.broadcast(needed) if n_remaining * 9 * len(steps) <= MAX_BROADCAST_ROWS
+                  else broadcast_if_small(needed))
         cand = qc.join(dc.join(needed, keys, "left_semi"), keys)
         cand = cand.withColumn("distance", distance_expr(features)).filter(F.col("distance") <= F.lit(r))
         for c in exclude_equal:
@@ -135,7 +172,6 @@ def knn_join(queries: DataFrame, donors: DataFrame, k: int, features=SALE_FEATUR
         n_remaining = remaining.count()
         if n_remaining == 0:
             break
-        r *= growth
     out = reduce(lambda a, b: a.unionByName(b), pieces)
     left = q_all.select(F.col("q_key").alias("_orig"), *[F.col(c).alias(f"_l{i}") for i, c in enumerate(vector)])
     right = reps.select(F.col("q_key").alias("_rep"), *[F.col(c).alias(f"_r{i}") for i, c in enumerate(vector)])
