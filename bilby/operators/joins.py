@@ -10,12 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a side proven to have at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast hint for a side proven to have at most ``max_rows`` rows and, written as
+    JSON, ``max_bytes`` bytes."""
+    n, size = df.agg(F.count(F.lit(1)), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
+
+
+def left_join_null_safe(left: DataFrame, right: DataFrame, on) -> DataFrame:
+    """Left join on equal keys, where a null key equals a null key."""
+    right = right.withColumnsRenamed({c: f"_right_{c}" for c in on})
+    return (left.join(right, [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in on], "left")
+                .drop(*[f"_right_{c}" for c in on]))
 
 
 def require_unique(df: DataFrame, keys, what: str = "lookup table") -> None:
@@ -64,7 +74,7 @@ def blend(primary: DataFrame, secondary: DataFrame, grain, measures: dict) -> Da
     if not aggs["secondary"]:
         return left
     right = secondary.groupBy(*grain).agg(*aggs["secondary"])
-    return left.join(right, grain, "left")
+    return left_join_null_safe(left, right, grain)
 
 
 def attach_columns(df: DataFrame, other: DataFrame, key) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bilby.operators.ranking import row_index
+
 _SCALE = float(1 << 60)
 
 
@@ -25,6 +27,13 @@ def sample_rows(df: DataFrame, key: str, fraction: float, seed=12) -> DataFrame:
     return df.filter(hash_unit(key, seed) < F.lit(float(fraction)))
 
 
+def sample_count(df: DataFrame, key: str, n: int, seed=12) -> DataFrame:
+    """Sample of exactly ``n`` rows without replacement, or all rows if there are fewer:
+    those with the smallest hash values. ``key`` should be unique."""
+    ordered = row_index(df.withColumn("_u", hash_unit(key, seed)), ["_u", key], name="_place")
+    return ordered.filter(F.col("_place") < n).drop("_u", "_place")
+
+
 def train_test_split(df: DataFrame, key: str, train: float = 0.8, seed=1, name: str = "part") -> DataFrame:
     u = hash_unit(key, seed)
     return df.withColumn(name, F.when(u < F.lit(1.0 - train), F.lit("test")).otherwise(F.lit("train")))

@@ -17,7 +17,7 @@ from bilby.functions.numbers import RATIO_DIGITS, report_value
 from bilby.functions.text import contains_all, contains_any
 from bilby.functions.times import tweet_hour
 from bilby.operators.aggregates import shares
-from bilby.operators.joins import broadcast_if_small
+from bilby.operators.joins import broadcast_if_small, left_join_null_safe
 from bilby.operators.lexicon import (entity_terms, lexicon_side, phrase_terms, small_lookup, where_any_phrase,
                                      with_row_key)
 from bilby.operators.ranking import stack_labelled, top_n_per_group
@@ -207,18 +207,21 @@ SELECT cal.month, coalesce(c.n, 0)::BIGINT AS tweets FROM cal LEFT JOIN c USING
 # --- team and match mentions -----------------------------------------------------------
 
 
-def team_mentions(topic: DataFrame, aliases: DataFrame, phrases: DataFrame, by=()) -> DataFrame:
+def team_mentions(topic: DataFrame, aliases: DataFrame, phrases: DataFrame, by=(),
+                  universe: DataFrame | None = None) -> DataFrame:
     """Mentions and rate per team, optionally per group key.
 
-    denominator: topic rows naming any alias. mentions: rows naming the team and holding
-    no exclusion phrase, counted once per row and team.
+    denominator: topic rows naming any alias of ``universe``, a table like ``aliases``, which
+    it is if omitted. mentions: rows naming the team and holding no exclusion phrase, counted
+    once per row and team.
     """
     by = list(by)
-    lex = entity_terms(aliases, "team", "alias")
+    universe = aliases if universe is None else universe
+    lex, everyone = entity_terms(aliases, "team", "alias"), entity_terms(universe, "team", "alias")
     excl_terms = phrase_terms(phrases, "exclude")
-    if lex is None or excl_terms is None:
-        return _team_mentions_joined(topic, aliases, phrases, by)
-    all_terms = [a for terms in lex.values() for a in terms]
+    if lex is None or everyone is None or excl_terms is None:
+        return _team_mentions_joined(topic, aliases, phrases, by, universe)
+    all_terms = [a for terms in everyone.values() for a in terms]
     excluded = contains_any("text", excl_terms)
     teams = sorted(lex)
     aggs = [F.count_if(contains_any("text", all_terms)).alias("_den")]
@@ -231,7 +234,7 @@ def team_mentions(topic: DataFrame, aliases: DataFrame, phrases: DataFrame, by=(
                                                F.when(F.col("_den") > 0, F.col("_den")).cast("double"))).drop("_den")
 
 
-def _team_mentions_joined(topic, aliases, phrases, by):
+def _team_mentions_joined(topic, aliases, phrases, by, universe):
     """Same result for lexicons too large to inline: broadcast theta joins of keyed
     topic rows against the alias and exclusion tables."""
     keyed = with_row_key(topic.select("text", *by))
@@ -240,22 +243,25 @@ def _team_mentions_joined(topic, aliases, phrases, by):
     lex = lexicon_side(aliases.select(F.col("team").alias("_team"), F.col("alias").alias("_term")).distinct())
     hits = (keyed.join(lex, F.col("text").contains(F.col("_term")))
                  .select(*by, "_row", F.col("_team").alias("team")).distinct())
-    den = hits.select(*by, "_row").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("_den"))
+    everyone = lexicon_side(universe.select(F.col("alias").alias("_term")).distinct())
+    den = (keyed.join(everyone, F.col("text").contains(F.col("_term")), "left_semi")
+                .groupBy(*by).agg(F.count(F.lit(1)).alias("_den")))
     counts = (hits.join(flagged, "_row", "left_anti")
                   .groupBy(*by, "team").agg(F.count(F.lit(1)).alias("mentions")))
     teams = lexicon_side(aliases.select("team").distinct())
     groups = keyed.select(*by).distinct() if by else None
     grid = groups.crossJoin(teams) if by else teams
     keys = [*by, "team"]
-    out = grid.join(counts, keys, "left").withColumn("mentions", F.coalesce("mentions", F.lit(0)).cast("long"))
-    out = out.join(den, by, "left") if by else out.crossJoin(F.broadcast(den))
+    out = left_join_null_safe(grid, counts, keys).withColumn("mentions", F.coalesce("mentions", F.lit(0)).cast("long"))
+    out = left_join_null_safe(out, den, by) if by else out.crossJoin(F.broadcast(den))
     rate = F.try_divide(F.col("mentions").cast("double"), F.when(F.col("_den") > 0, F.col("_den")).cast("double"))
     return out.withColumn("rate", rate).select(*by, "team", "mentions", "rate")
 
 
-def team_popularity_of(tweets: DataFrame, phrases: DataFrame, aliases: DataFrame) -> DataFrame:
+def team_popularity_of(tweets: DataFrame, phrases: DataFrame, aliases: DataFrame,
+                       universe: DataFrame | None = None) -> DataFrame:
     topic = topic_rows(tweets, phrases)
-    return team_mentions(topic, aliases, phrases).orderBy(F.col("rate").desc_nulls_last(), "team")
+    return team_mentions(topic, aliases, phrases, universe=universe).orderBy(F.col("rate").desc_nulls_last(), "team")
 
 
 def team_popularity(spark: SparkSession, root: str) -> DataFrame:

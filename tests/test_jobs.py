@@ -202,6 +202,24 @@ def test_large_lexicon_join_path_equals_inlined_tests(spark, monkeypatch):
     assert "BroadcastNestedLoopJoin" in plan
 
 
+def test_team_rates_with_a_universe_and_a_null_month(spark, monkeypatch):
+    import bilby.operators.lexicon as lexicon
+    # made-up texts, teams and phrases
+    topic = spark.createDataFrame([("Reds win", "2014-06"), ("Reds lose", None), ("Blues win", None), ("Greens", None)],
+                                  "text string, month string")
+    everyone = spark.createDataFrame([("R", "Reds"), ("B", "Blues"), ("G", "Greens")], "team string, alias string")
+    teams = everyone.filter("team = 'R'")
+    phrases = spark.createDataFrame([("exclude", "Red Sea")], "role string, phrase string")
+
+    def rates():
+        return {(r.month, r.team): (r.mentions, r.rate)
+                for r in topics.team_mentions(topic, teams, phrases, ["month"], everyone).collect()}
+    want = {("2014-06", "R"): (1, 1.0), (None, "R"): (1, 1 / 3)}
+    assert rates() == want
+    monkeypatch.setattr(lexicon, "small_lookup", lambda *a, **k: None)
+    assert rates() == want
+
+
 def test_written_tables_keep_their_columns(spark):
     root = data_dir("sf0.001")
     base = _tmp()

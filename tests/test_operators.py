@@ -8,10 +8,11 @@ import pytest
 
 from bilby.operators.clustering import assign_1d, cluster_auto_1d, kmeans_1d, refine_1d
 from bilby.operators.features import pca, principal_components
+from bilby.operators.joins import blend
 from bilby.operators.neighbors import knn_join
 from bilby.operators.quantiles import approx_quantiles, exact_quantiles
 from bilby.operators.ranking import row_index
-from bilby.operators.sampling import sample_rows, shuffled_folds
+from bilby.operators.sampling import sample_count, sample_rows, shuffled_folds
 
 
 def _points(n, seed, dims=3, grid=False):
@@ -104,6 +105,20 @@ def test_hash_membership_ignores_partitioning(spark):
     assert all(abs(r["count"] / 20_000 - 0.2) < 0.01 for r in folds)
 
 
+def test_sample_of_exact_size(spark):
+    df = spark.range(1000).withColumnRenamed("id", "k")
+    a = {r.k for r in sample_count(df.repartition(2), "k", 137).collect()}
+    assert len(a) == 137 and a == {r.k for r in sample_count(df.repartition(5), "k", 137).collect()}
+    assert sample_count(df, "k", 5000).count() == 1000
+
+
+def test_blend_lines_up_null_keys(spark):
+    left = spark.createDataFrame([("a", 1), (None, 2)], "g string, x int")
+    right = spark.createDataFrame([("a", 5), (None, 7), (None, 1)], "g string, y int")
+    got = blend(left, right, "g", {"n": ("primary", "x", "sum"), "m": ("secondary", "y", "sum")})
+    assert {tuple(r) for r in got.collect()} == {("a", 1, 5), (None, 2, 8)}
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 3)) @ np.array([[3.0, 0.5, 0.0], [0.0, 1.0, 0.2], [0.0, 0.0, 0.3]])
