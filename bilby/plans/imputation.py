@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bilby.functions.numbers import round_even
 from bilby.operators.features import distance_features
 from bilby.operators.neighbors import SALE_FEATURES, knn_join, knn_regress, predictions_for_every_k
-from bilby.operators.sampling import sample_rows, shuffled_folds
+from bilby.operators.sampling import shuffled_folds
 from bilby.plans.sales import USABLE_SQL_CTE, status, with_sale_date
 from bilby.sources.tables import read_table
 
@@ -107,15 +107,14 @@ def write_completed_sales(spark: SparkSession, root: str, out: str, mode: str =
     done.write.mode(mode).parquet(out)
 
 
-def tune_knn_k_of(sales: DataFrame, ks=range(1, 50), folds: int = 5, fraction: float = 0.2,
-                  seed: int = 12) -> DataFrame:
+def tune_knn_k_of(sales: DataFrame, ks=range(1, 50), folds: int = 5) -> DataFrame:
     """Cross-validated MSE of weighted neighbour prediction for each k, and the best k.
 
     One neighbour join at the largest k, skipping same-fold donors, gives every smaller
     k through running sums in rank order.
     """
     rows = featured_sales(sales).filter((F.col("status") == "donor") & F.col("complete"))
-    rows = shuffled_folds(sample_rows(rows, "sale_id", fraction, seed), "sale_id", k=folds, seed=1)
+    rows = shuffled_folds(rows, "sale_id", k=folds, seed=1)
     kmax = max(ks)
     nn = knn_join(rows, rows, kmax, donor_cols=["price"], exclude_equal=["fold"])
     preds = predictions_for_every_k(nn, "sale_id", "d_price").filter(F.col("k").isin(list(ks)))
@@ -131,6 +130,6 @@ def tune_knn_k_of(sales: DataFrame, ks=range(1, 50), folds: int = 5, fraction: f
 
 
 def tune_knn_k(spark: SparkSession, root: str) -> DataFrame:
-    """Five-fold cross-validated error of weighted neighbour imputation for k = 1..49 on
-    a 20% sample of donors, with the best k flagged."""
+    """Five-fold cross-validated error of weighted neighbour imputation for k = 1..49 over
+    all donors, with the best k flagged."""
     return tune_knn_k_of(read_table(spark, root, "property_sales"))

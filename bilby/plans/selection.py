@@ -33,7 +33,7 @@ def fit_mlp_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, root: str, folds: int = 10, fraction: float = 0.2,
-                   forest_trees: int = 50, knn_k: int = 30) -> DataFrame:
+                   forest_trees: int = 500, knn_k: int = 30) -> DataFrame:
     """Per-model mean and 95% interval of ten-fold cross-validated MSE on a 20% sample."""
     rows = modelling_rows(read_table(spark, root, "property_sales"))
     rows = shuffled_folds(sample_rows(rows, "sale_id", fraction, seed=12), "sale_id", k=folds, seed=1).cache()
@@ -47,7 +47,7 @@ def compare_models(spark: SparkSession, root: str, folds: int = 10, fraction: fl
     pred = knn_regress(nn, "sale_id", "d_price", weights="uniform")
     knn = M.regression_metrics(pred.join(rows.select("sale_id", "fold", "price"), "sale_id"), "price", by=["fold"])
     per_model.append(knn.select("metric", "value", F.col("fold").cast("int")).withColumn("model", F.lit("knn")))
-    nets = fit_mlp_folds(rows, "fold", FEATURES, "price", rounds=8)
+    nets = fit_mlp_folds(rows, "fold", FEATURES, "price")
     mlp = None
     for f, net in nets.items():
         m = M.regression_metrics(predict_mlp(rows.filter(F.col("fold") == f), net, FEATURES), "price")

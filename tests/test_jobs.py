@@ -261,6 +261,22 @@ def test_stopped_load_resumes_to_the_full_table(spark):
     assert a == b and len({r[0] for r in a}) == len(a)
 
 
+def test_reloaded_day_without_usable_records_becomes_empty(spark):
+    recs = B.tweets(spark, [{"tweet_id": i, "created_at": "Tue Jul 08 21:15:03 +0000 2014", "user": {"id": 9},
+                             "log_file": f"statuses.log.2014-07-0{i + 7}.gz"} for i in (1, 2)])
+    base = _tmp()
+    out, q = os.path.join(base, "tweets"), os.path.join(base, "quarantine")
+    ingest.load_days(spark, recs, out, q)
+    broken = recs.withColumn("created_at", F.when(F.col("tweet_id") == 1, F.col("created_at")))
+    day = [dt.date(2014, 7, 9)]
+    ingest.load_days(spark, broken, out, q, days=day)
+    assert [r.tweet_id for r in spark.read.parquet(out).collect()] == [1]
+    assert [r.tweet_id for r in spark.read.parquet(q).collect()] == [2]
+    ingest.load_days(spark, recs, out, q, days=day)
+    assert sorted(r.tweet_id for r in spark.read.parquet(out).collect()) == [1, 2]
+    assert spark.read.parquet(q).count() == 0
+
+
 def test_fold_networks_match_separate_training(spark):
     from bilby.operators.mlp import fit_mlp_folds
     rows = [(i % 3, float(i % 10), float((i * 7) % 13), 3.0 * (i % 10) - 2.0 * ((i * 7) % 13)) for i in range(900)]
