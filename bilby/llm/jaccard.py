@@ -261,7 +261,8 @@ def _classes(docs: DataFrame, doc_id: str, text: str, threshold: float) -> tuple
                       .select("doc_id", "node", F.coalesce("root", "node").alias("root")), "classes")
     classes = own.filter("root is not null").groupBy("root").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("rows"), F.min(F.struct("doc_id", "node")).alias("first"))
-    return own, classes.filter("rows > 1")
+    # Written, so that rows meet their class straight from a shuffle, where Spark splits a large class.
+    return own, materialize(classes.filter("rows > 1"), "class-rows")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
