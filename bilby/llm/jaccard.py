@@ -2,11 +2,12 @@
 
 Documents meet where a band of their MinHash values agrees. Within such a bucket their values
 are compared a few at a time, and a pair goes as soon as the posterior probability that it
-reaches the threshold is below a tolerance. What remains is checked on the full sets.
+reaches the threshold is below a tolerance. What remains joins texts into groups, and within a
+group every two texts are compared on their full sets.
 
-Copies of a text share all work. A pair whose two texts are already linked through others is
-not returned again, so a group of n near copies gives about n pairs. A bucket is dealt out in
-blocks of bounded size, every two of which meet in some task.
+Copies of a text share all work. Tasks return a row per text, not per pair, so a group of n near
+copies gives about n rows. Buckets and groups are dealt out in blocks of bounded size, every two
+of which meet in some task.
 """
 
 from __future__ import annotations
@@ -32,10 +33,9 @@ VALUES = BANDS * ROWS
 # Values compared at a time, and the posterior probability below which a pair goes.
 STEP = 24
 TOLERANCE = 0.01
-# A pair that is similar with this probability links its texts within a bucket. Each bucket has
-# another order and so other pairs, which make up for one that the exact check refutes.
-LIKELY = 0.5
 BLOCK = 2_048
+# Texts and characters of a block whose full sets are compared.
+TEXT_BLOCK, BLOCK_CHARS = 1_024, 4_000_000
 WORD = re.compile(r"\w+")
 MAX_KEPT_WORDS = 200_000
 
@@ -106,7 +106,9 @@ def signatures(docs: DataFrame, text: str = "text") -> DataFrame:
                     least = min_hashes(grams)
                     mixed = least.reshape(BANDS, ROWS) * _FACTORS[:ROWS]
                     bands = (mixed.sum(axis=1, dtype=np.uint64) ^ np.arange(BANDS, dtype=np.uint64)) * _FACTORS[ROWS]
-                    rows.append((key, (least >> np.uint64(56)).astype(np.uint8).tobytes(), bands.astype(np.int64)))
+                    # The least of many hashes starts with zeros, so its bits are mixed before one byte is kept.
+                    kept = (least * _FACTORS[0]) >> np.uint64(56)
+                    rows.append((key, kept.astype(np.uint8).tobytes(), bands.astype(np.int64)))
             keys, values, bands = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.binary()), pa.array(values, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
@@ -116,7 +118,7 @@ def signatures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 class _Links:
-    """Sets of members that likely links join."""
+    """Sets of members that links join."""
 
     def __init__(self, n: int):
         self.of = np.arange(n)
@@ -127,8 +129,8 @@ class _Links:
             self.of[self.of == old] = new
 
 
-def pairs_in_bucket(values: np.ndarray, limits: list[tuple[int, int]], likely: int) -> list[tuple[int, int]]:
-    """Pairs of rows that survive pruning: for each row its best match in every set linked so far."""
+def pairs_in_bucket(values: np.ndarray, limits: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Pairs of rows that survive pruning, without those that earlier pairs link already."""
     links, found = _Links(len(values)), []
     for i in range(1, len(values)):
         others = np.flatnonzero(links.of[:i] != links.of[i])
@@ -139,19 +141,15 @@ def pairs_in_bucket(values: np.ndarray, limits: list[tuple[int, int]], likely: i
             others, matches = others[alive], matches[alive]
             if not len(others):
                 break
-        best = np.argsort(-matches, kind="stable")
-        best = best[np.sort(np.unique(links.of[others[best]], return_index=True)[1])]
-        for j, n in zip(others[best].tolist(), matches[best].tolist()):
+        for j in others[np.unique(links.of[others], return_index=True)[1]].tolist():
             found.append((i, j))
-            if n >= likely:
-                links.join(i, j)
+            links.join(i, j)
     return found
 
 
 def candidate_pairs(signed: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """Pairs ``a``, ``b`` of text keys that may reach the threshold."""
+    """Pairs ``a``, ``b`` of text keys that link all texts that may reach the threshold."""
     limits = [(i, least_matches(threshold, i + STEP, TOLERANCE)) for i in range(0, VALUES, STEP)]
-    likely = least_matches(threshold, VALUES, LIKELY)
     members = signed.select("key", F.explode("bands").alias("band"))
     shared = materialize(members.groupBy("band").count().filter("count > 1")
                          .select("band", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "buckets")
@@ -165,7 +163,7 @@ def candidate_pairs(signed: DataFrame, threshold: float = SIMILARITY) -> DataFra
 
     def pairs(keys: list, values: list) -> list[tuple]:
         table = np.frombuffer(b"".join(values), dtype=np.uint8).reshape(len(values), VALUES)
-        return [(min(keys[i], keys[j]), max(keys[i], keys[j])) for i, j in pairs_in_bucket(table, limits, likely)]
+        return [(min(keys[i], keys[j]), max(keys[i], keys[j])) for i, j in pairs_in_bucket(table, limits)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, keys, values = None, [], []
@@ -188,32 +186,73 @@ def _pair_batch(pairs: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
 
 
-def similar_pairs(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys of different texts with their exact ``similarity``, from the threshold on.
+def common_grams(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values every two of the sets of distinct values share."""
+    values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(values, kind="stable")
+    _, column, count = np.unique(values[order], return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    rows, column = rows[order][shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    common = np.zeros((len(sets), len(sets)), dtype=np.int32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        table = np.zeros((len(sets), int(column[part][-1]) - start + 1), dtype=np.float32)
+        table[rows[part], column[part] - start] = 1
+        common += (table @ table.T).astype(np.int32)
+    return common
 
-    Texts of one class that other pairs link may lack a pair of their own.
+
+def compare_all(sets: list[np.ndarray], side: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets are similar, and for each the first one that it is linked with, directly or through others.
+
+    Sets of side 0 are compared with each other, those of side 1 with those of side 2.
     """
-    pairs = materialize(candidate_pairs(materialize(signatures(docs, text), "signatures"), threshold), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sizes, common = np.array([len(x) for x in sets]), common_grams(sets)
+    similar = common / np.maximum(sizes[:, None] + sizes - common, 1) >= threshold
+    similar &= np.isin(side[:, None] + side, (0, 3))
+    np.fill_diagonal(similar, False)
+    first = np.full(len(sets), -1)
+    for i in range(len(sets)):
+        new = np.array([i] if first[i] < 0 else [], dtype=np.int64)
+        while len(new):
+            first[new] = i
+            new = np.flatnonzero(similar[new].any(axis=0) & (first < 0))
+    return similar, first
+
+
+def linked_texts(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
+    """Texts (keys ``a``) and others ``b`` that they are linked with, directly or through others, from the
+    threshold on. The pairs join each class, but are not all of its pairs."""
+    pairs = candidate_pairs(materialize(signatures(docs, text), "signatures"), threshold)
+    roots = materialize(components(pairs), "groups")
+    groups = roots.union(roots.select("root", "root").distinct()).toDF("key", "root")
     # Copies are merged before the join, so that no key is hot in it.
     texts = materialize(docs.filter(F.col(text).isNotNull())
                         .select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
-                        .groupBy("key").agg(F.first("text").alias("text")).join(wanted.hint("merge"), "key"), "texts")
-    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"))
+                        .groupBy("key").agg(F.first("text").alias("text")).join(groups.hint("merge"), "key"), "texts")
+    sizes = materialize(texts.groupBy("root").agg(F.ceil(F.greatest(
+        F.count("*") / TEXT_BLOCK, F.sum(F.length("text").cast("long")) / BLOCK_CHARS)).cast("int").alias("blocks")), "group-sizes")
+    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    dealt = (texts.join(sizes, "root")
+             .select("root", "key", "text", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "key", "text",
+                     F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side")))
 
-    @F.pandas_udf("double")
-    def exact(first: pd.Series, second: pd.Series) -> pd.Series:
-        known: dict[str, np.ndarray] = {}
+    def compare(rows: list[tuple]) -> pa.RecordBatch:
+        keys, sets, sides = zip(*rows) if rows else ((), (), ())
+        first = compare_all(list(sets), np.array(sides), threshold)[1] if rows else []
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array([keys[i] for i in first], pa.binary())], ["a", "b"])
 
-        def grams(body: str) -> np.ndarray:
-            if body not in known:
-                if len(known) > 64:
-                    known.clear()
-                known[body] = shingles(body)
-            return known[body]
-        return pd.Series([similarity(grams(a), grams(b)) for a, b in zip(first, second)], dtype=float)
-    return both.select("a", "b", exact("text_a", "text_b").alias("similarity")).filter(F.col("similarity") >= threshold)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, rows = None, []
+        for batch in batches:
+            for group, key, body, side in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3).to_pylist()):
+                if group != last:
+                    yield compare(rows)
+                    last, rows = group, []
+                rows.append((key, shingles(body.as_py()), side))
+        yield compare(rows)
+    return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a binary, b binary")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -255,7 +294,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
 
 def _classes(docs: DataFrame, doc_id: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame]:
-    roots = components(similar_pairs(docs, text, threshold))
+    roots = components(linked_texts(docs, text, threshold))
     worded = F.when(F.col(text).rlike(r"(?U)\w"), text_key(F.col(text)))
     own = materialize(docs.select(F.col(doc_id).alias("doc_id"), worded.alias("node")).join(roots, "node", "left")
                       .select("doc_id", "node", F.coalesce("root", "node").alias("root")), "classes")

@@ -78,11 +78,23 @@ def test_near_duplicate_classes_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
 
 
+def test_long_copies_alike_only_through_their_original_are_one_class(spark):
+    base = prose(3, 1000).split()
+    texts = [" ".join(base)]
+    for seed in range(300):
+        places = set(np.random.default_rng(seed).choice(1000, 15, replace=False).tolist())
+        texts.append(" ".join(f"new{seed}" if i in places else w for i, w in enumerate(base)))
+    sets = [jaccard.shingles(t) for t in texts]
+    assert all(jaccard.similarity(sets[0], s) >= 0.8 for s in sets) and jaccard.similarity(sets[1], sets[2]) < 0.8
+    got = jaccard.near_duplicate_classes(documents(spark, texts)).collect()
+    assert Counter(r.class_id for r in got) == {0: 301}
+
+
 def test_large_bucket_gives_few_pairs_and_one_class():
     values = np.random.default_rng(0).integers(0, 256, (1, jaccard.VALUES), dtype=np.uint8).repeat(500, axis=0)
     values[np.arange(500), np.arange(500) % 120] ^= 1
     limits = [(i, jaccard.least_matches(0.8, i + jaccard.STEP, jaccard.TOLERANCE)) for i in range(0, jaccard.VALUES, jaccard.STEP)]
-    assert len(jaccard.pairs_in_bucket(values, limits, jaccard.least_matches(0.8, jaccard.VALUES, jaccard.LIKELY))) == 499
+    assert len(jaccard.pairs_in_bucket(values, limits)) == 499
 
 
 @pytest.fixture(scope="module")
