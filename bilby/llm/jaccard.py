@@ -221,38 +221,45 @@ def compare_all(sets: list[np.ndarray], side: np.ndarray, threshold: float) -> t
 
 
 def linked_texts(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
-    """Texts (keys ``a``) and others ``b`` that they are linked with, directly or through others, from the
-    threshold on. The pairs join each class, but are not all of its pairs."""
+    """Texts (keys ``a``), others ``b`` that they are linked with, directly or through others, from the
+    threshold on, and ``n``, the rows of other texts that are similar themselves.
+
+    A text has a row for each task that compared it, and its ``n`` is their sum. The pairs join
+    each class, but are not all of its pairs.
+    """
     pairs = candidate_pairs(materialize(signatures(docs, text), "signatures"), threshold)
     roots = materialize(components(pairs), "groups")
     groups = roots.union(roots.select("root", "root").distinct()).toDF("key", "root")
     # Copies are merged before the join, so that no key is hot in it.
     texts = materialize(docs.filter(F.col(text).isNotNull())
                         .select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
-                        .groupBy("key").agg(F.first("text").alias("text")).join(groups.hint("merge"), "key"), "texts")
+                        .groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies")).join(groups.hint("merge"), "key"), "texts")
     sizes = materialize(texts.groupBy("root").agg(F.ceil(F.greatest(
         F.count("*") / TEXT_BLOCK, F.sum(F.length("text").cast("long")) / BLOCK_CHARS)).cast("int").alias("blocks")), "group-sizes")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     dealt = (texts.join(sizes, "root")
-             .select("root", "key", "text", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "key", "text",
+             .select("root", "key", "text", "copies", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "key", "text", "copies",
                      F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side")))
 
     def compare(rows: list[tuple]) -> pa.RecordBatch:
-        keys, sets, sides = zip(*rows) if rows else ((), (), ())
-        first = compare_all(list(sets), np.array(sides), threshold)[1] if rows else []
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array([keys[i] for i in first], pa.binary())], ["a", "b"])
+        keys, sets, copies, sides = zip(*rows) if rows else ((), (), (), ())
+        similar, first = compare_all(list(sets), np.array(sides), threshold) if rows else (np.zeros((0, 0)), [])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.binary()), pa.array([keys[i] for i in first], pa.binary()),
+             pa.array(similar @ np.array(copies, dtype=np.int64), pa.int64())], ["a", "b", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, rows = None, []
         for batch in batches:
-            for group, key, body, side in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3).to_pylist()):
+            keys, copies, sides = (batch.column(i).to_pylist() for i in (1, 3, 4))
+            for group, key, body, n, side in zip(batch.column(0).to_pylist(), keys, batch.column(2), copies, sides):
                 if group != last:
                     yield compare(rows)
                     last, rows = group, []
-                rows.append((key, shingles(body.as_py()), side))
+                rows.append((key, shingles(body.as_py()), n, side))
         yield compare(rows)
-    return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a binary, b binary")
+    return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a binary, b binary, n long")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -283,18 +290,24 @@ def components(edges: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            threshold: float = SIMILARITY) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the least id that it is linked with, directly or through
-    others) and ``n_links`` (the other rows of the class).
+    others) and ``n_links`` (the other rows that reach the threshold with it).
 
     Texts without words are like no other row, nor are ids missing from the result.
     """
-    own, classes = _classes(docs, doc_id, text, threshold)
-    return own.join(classes, "root", "left").select(
+    links = materialize(linked_texts(docs, text, threshold), "links")
+    own, classes = _classes(docs, doc_id, text, links)
+    others = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
+    texts = materialize(own.filter("node is not null").groupBy("node", "root").agg((F.count("*") - 1).alias("copies"))
+                        .join(others, "node", "left").withColumn("n_links", F.col("copies") + F.coalesce("n", F.lit(0)))
+                        .filter("n_links > 0"), "text-links")
+    found = materialize(texts.join(classes, "root").select("node", "class_id", "n_links"), "text-classes")
+    return own.join(found, "node", "left").select(
         F.col("doc_id").alias(doc_id), F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce(F.col("rows") - 1, F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def _classes(docs: DataFrame, doc_id: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame]:
-    roots = components(linked_texts(docs, text, threshold))
+def _classes(docs: DataFrame, doc_id: str, text: str, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    roots = components(links)
     worded = F.when(F.col(text).rlike(r"(?U)\w"), text_key(F.col(text)))
     own = materialize(docs.select(F.col(doc_id).alias("doc_id"), worded.alias("node")).join(roots, "node", "left")
                       .select("doc_id", "node", F.coalesce("root", "node").alias("root")), "classes")
@@ -307,7 +320,7 @@ def _classes(docs: DataFrame, doc_id: str, text: str, threshold: float) -> tuple
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          threshold: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each class: that of the least id. Texts without words all stay."""
-    own, classes = _classes(docs, doc_id, text, threshold)
+    own, classes = _classes(docs, doc_id, text, linked_texts(docs, text, threshold))
     surplus = materialize(
         own.join(classes, "root").groupBy(F.col("doc_id").alias("__class_id"), F.col("node").alias("__class_node"))
         .agg(F.min(F.struct("doc_id", "node").eqNullSafe(F.col("first"))).alias("__class_first"), F.count("*").alias("__class_rows"))

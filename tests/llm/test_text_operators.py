@@ -63,22 +63,22 @@ def test_near_duplicate_classes_equal_all_pairs(spark):
     edited = [" ".join(base[:k * 7] + [f"new{k}"] + base[k * 7 + 1:]) for k in range(30)]
     texts = [*ODD_TEXTS, " ".join(base), *edited, *[prose(100 + i, 60) for i in range(20)], "one"]
     sets = [jaccard.shingles(t) for t in texts]
-    root = list(range(len(texts)))
+    root, links = list(range(len(texts))), Counter()
     for i in range(len(texts)):
         for j in range(i):
             if len(sets[i]) and jaccard.similarity(sets[i], sets[j]) >= 0.8:
+                links.update((i, j))
                 root = [root[j] if r == root[i] else r for r in root]
     least = {r: min(i for i, x in enumerate(root) if x == r) for r in root}
-    sizes = Counter(root)
     docs = documents(spark, texts)
     got = jaccard.near_duplicate_classes(docs).orderBy("doc_id").collect()
-    assert [tuple(r) for r in got] == [(i, least[r], sizes[r] - 1) for i, r in enumerate(root)]
+    assert [tuple(r) for r in got] == [(i, least[r], links[i]) for i, r in enumerate(root)]
     kept = jaccard.drop_near_duplicates(docs.union(docs.filter("doc_id = 7")))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
 
 
-def test_long_copies_alike_only_through_their_original_are_one_class(spark):
+def test_long_copies_alike_only_through_their_original_are_one_class(spark, monkeypatch):
     base = prose(3, 1000).split()
     texts = [" ".join(base)]
     for seed in range(300):
@@ -86,8 +86,11 @@ def test_long_copies_alike_only_through_their_original_are_one_class(spark):
         texts.append(" ".join(f"new{seed}" if i in places else w for i, w in enumerate(base)))
     sets = [jaccard.shingles(t) for t in texts]
     assert all(jaccard.similarity(sets[0], s) >= 0.8 for s in sets) and jaccard.similarity(sets[1], sets[2]) < 0.8
-    got = jaccard.near_duplicate_classes(documents(spark, texts)).collect()
-    assert Counter(r.class_id for r in got) == {0: 301}
+    monkeypatch.setattr(jaccard, "TEXT_BLOCK", 128)
+    got = jaccard.near_duplicate_classes(documents(spark, [*texts, texts[5]])).collect()
+    assert Counter(r.class_id for r in got) == {0: 302}
+    links = [sum(jaccard.similarity(s, other) >= 0.8 for other in [*sets, sets[5]]) - 1 for s in [*sets, sets[5]]]
+    assert {r.doc_id: r.n_links for r in got} == dict(enumerate(links)) and links[0] == 301
 
 
 def test_large_bucket_gives_few_pairs_and_one_class():
