@@ -30,9 +30,10 @@ WORDS_PER_GRAM = 5
 # A pair at the threshold shares no band once in 14,000 times.
 BANDS, ROWS = 24, 5
 VALUES = BANDS * ROWS
-# Values compared at a time, and the posterior probability below which a pair goes.
+# Values compared at a time, and the posterior probability below which a pair goes. At the
+# threshold, all steps together lose fewer pairs than the bands: one in 19,000.
 STEP = 24
-TOLERANCE = 0.01
+TOLERANCE = 1e-5
 BLOCK = 2_048
 # Texts and characters of a block whose full sets are compared.
 TEXT_BLOCK, BLOCK_CHARS = 1_024, 4_000_000

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -93,6 +94,16 @@ def test_long_copies_alike_only_through_their_original_are_one_class(spark, monk
     assert {r.doc_id: r.n_links for r in got} == dict(enumerate(links)) and links[0] == 301
 
 
+def test_pruning_loses_fewer_pairs_at_the_threshold_than_the_bands():
+    p, n = 0.8 + 0.2 / 256, jaccard.STEP
+    step = [math.comb(n, k) * p**k * (1 - p)**(n - k) for k in range(n + 1)]
+    alive = np.ones(1)
+    for seen in range(n, jaccard.VALUES + 1, n):
+        alive = np.convolve(alive, step)
+        alive[:jaccard.least_matches(0.8, seen, jaccard.TOLERANCE)] = 0
+    assert 1 - alive.sum() < (1 - 0.8**jaccard.ROWS)**jaccard.BANDS
+
+
 def test_large_bucket_gives_few_pairs_and_one_class():
     values = np.random.default_rng(0).integers(0, 256, (1, jaccard.VALUES), dtype=np.uint8).repeat(500, axis=0)
     values[np.arange(500), np.arange(500) % 120] ^= 1
