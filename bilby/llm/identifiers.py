@@ -3,7 +3,8 @@ r"""Personal data: fixed patterns, and identifiers that their context gives away
 Identifiers of a known form (secret keys, card numbers) are seeds. The words before a seed are a
 pattern, the codes that follow a pattern its instances. Patterns are scored by how many of their
 instances are known, instances by their best pattern, a few times over; codes of any form that
-follow a high-scoring pattern are then identifiers too.
+follow a high-scoring pattern are then identifiers too. Seeds and identifiers count wherever they
+occur, whatever comes before them.
 
 All steps are built-in SQL functions. Regular expressions are written so that a long run of
 characters is read once: a match starts only where a run starts, and never gives back what it took.
@@ -84,13 +85,16 @@ def base_spans(text: Column) -> Column:
 
 
 def coded_contexts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Each code of each text: ``text_key``, ``start``, ``end``, ``pattern``, ``instance`` (hashes) and ``seed``."""
+    """Each code of each text: ``text_key``, ``start``, ``end``, ``pattern``, ``instance`` (hashes) and ``seed``.
+
+    A code without words before it has no pattern.
+    """
     before = lambda gap: F.regexp_extract(F.lower(F.right(gap, F.lit(CONTEXT_CHARS))), CONTEXT, 0)
     codes = docs.filter(F.col(text).rlike(CODE)).select(
         text_key(F.col(text)).alias("text_key"), F.inline(matches(F.col(text), CODE, before)))
     card = F.col("found").rlike("^[0-9]{13,19}$") & passes_luhn(F.col("found"))
-    return codes.filter(F.trim("extra") != "").select(
-        "text_key", "start", "end", F.xxhash64("extra").alias("pattern"), F.xxhash64("found").alias("instance"),
+    return codes.select(
+        "text_key", "start", "end", F.when(F.trim("extra") != "", F.xxhash64("extra")).alias("pattern"), F.xxhash64("found").alias("instance"),
         (F.col("found").rlike(SEED) | card).alias("seed"))
 
 
@@ -100,7 +104,7 @@ def confident_patterns(codes: DataFrame) -> DataFrame:
     A pattern's score is the mean of its instances' scores. A seed scores 1, any other instance
     as its best pattern did a round before, at first 0.
     """
-    edges = materialize(codes.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "edges")
+    edges = materialize(codes.filter("pattern is not null").groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "edges")
     common = edges.groupBy("pattern").count().filter(F.col("count") >= MIN_INSTANCES).select("pattern")
     edges = materialize(edges.join(common, "pattern"), "edges")
     score = F.when(F.col("seed"), 1.0)
@@ -119,7 +123,9 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     Spans from context that overlap a fixed one are left out. A null text has no spans.
     """
     codes = materialize(coded_contexts(docs, text), "codes")
-    found = materialize(codes.join(materialize(confident_patterns(codes), "patterns"), "pattern")
+    known = codes.join(materialize(confident_patterns(codes), "patterns"), "pattern").select("instance")
+    known = materialize(known.union(codes.filter("seed").select("instance")).distinct(), "instances")
+    found = materialize(codes.join(known, "instance")
                         .groupBy(F.col("text_key").alias("__personal_key"))
                         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("__personal_context")), "found")
     joined = docs.join(found, text_key(F.col(text)) == F.col("__personal_key"), "left").drop("__personal_key")

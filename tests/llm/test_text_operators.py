@@ -222,3 +222,12 @@ def test_personal_data_spans(spark):
     assert [tuple(s) for s in got[13].card] == [(0, 19)]
     assert [texts[-1][s.start:s.end] for s in got[len(texts) - 1].context] == ["short-7x"]
     assert DOCS.count(",") + 2 == len(identifiers.personal_data(docs).columns)
+
+
+def test_known_identifiers_are_found_in_any_context(spark):
+    # Invented keys.
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    texts = [key(50), f"rare words {key(51)} end", "see short-7x there", "see other-7x there",
+             *[f'so token = "{key(i)}" it is' for i in range(20)], 'so token = "short-7x" it is']
+    got = {r.doc_id: r.personal.context for r in identifiers.personal_data(documents(spark, texts)).collect()}
+    assert [[texts[i][s.start:s.end] for s in got[i]] for i in range(4)] == [[key(50)], [key(51)], ["short-7x"], []]
