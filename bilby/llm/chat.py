@@ -1,8 +1,9 @@
 """Chat conversations formatted as training windows within a token budget.
 
-Prefix sums of the turns' tokens cut a conversation between turns. Each window opens with the
-system turn and a limited history from the window before it, both outside the loss mask, so
-that every answer is a target once. All steps are built-in SQL functions; a conversation is
+Prefix sums of the turns' tokens cut a conversation between turns, but not between a question and
+its answers if they fit the budget. Each window opens with the system turn and as much limited
+history from the window before it as there is room for, both outside the loss mask, so that
+every answer is a target once. All steps are built-in SQL functions; a conversation is
 sorted and cut as a stream of rows, and only a window's turns are gathered.
 """
 
@@ -57,14 +58,25 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     rows = rows.withColumn("system", F.first(F.when(opening, F.col("text"))).over(so_far))
     rows = rows.withColumn("tokens", F.when(opening, F.lit(0)).otherwise(count_tokens(F.col("text"))))
     rows = rows.withColumn("end", F.sum("tokens").over(so_far))
-    room = F.greatest(F.lit(budget - history) - F.coalesce(count_tokens(F.col("system")), F.lit(0)), F.lit(1))
-    block = F.floor((F.col("end") - F.col("tokens")) / room)
-    # A turn that crosses the end of its block is a window of its own.
-    rows = rows.withColumn("place", 2 * block + (F.col("end") > (block + 1) * room).cast("int"))
+    limit = F.lit(budget) - F.coalesce(count_tokens(F.col("system")), F.lit(0))
+    # A question and the answers up to the next one stay together, or else at least the first answer.
+    asks = F.col("role") != "assistant"
+    rows = rows.withColumn("part", F.sum(asks.cast("int")).over(so_far))
+    first = F.coalesce(~asks & F.lag(asks).over(order) & (F.col("tokens") + F.lag("tokens").over(order) <= limit), F.lit(False))
+    whole = F.sum("tokens").over(Window.partitionBy("conv_id", "part")) <= limit
+    rows = rows.withColumn("starts", asks | ~(whole | first)).withColumn("part", F.sum(F.col("starts").cast("int")).over(so_far))
+    part = Window.partitionBy("conv_id", "part")
+    rows = rows.withColumns({"from": F.min(F.col("end") - F.col("tokens")).over(part), "to": F.max("end").over(part)})
+    # The first block has no history and so its room too. A part that crosses the end of its block is a window of its own.
+    room = F.greatest(limit - history, F.lit(1))
+    block = F.greatest(F.floor((F.col("from") - history) / room), F.lit(0))
+    rows = rows.withColumn("place", 2 * block + (F.col("to") > (block + 1) * room + history).cast("int"))
     rows = rows.withColumn("new", (F.lag("place").over(order) != F.col("place")).cast("int"))
     rows = rows.withColumn("window", F.coalesce(F.sum("new").over(so_far), F.lit(0)))
     rows = rows.withColumn("last", F.max("end").over(Window.partitionBy("conv_id", "window")))
-    repeats = (F.col("last") - F.col("end") + F.col("tokens") <= history) & ~opening
+    following = F.sum("tokens").over(Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, 1))
+    rows = rows.withColumn("free", F.least(F.lit(history), limit - following))
+    repeats = F.coalesce(F.col("last") - F.col("end") + F.col("tokens") <= F.col("free"), F.lit(False)) & ~opening
     placed = rows.withColumn("again", F.explode(F.when(repeats, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
     windows = (placed.groupBy("conv_id", (F.col("window") + F.col("again")).alias("window"))
                .agg(F.array_sort(F.collect_list(F.struct("n", F.col("again").alias("again"), "role", "text"))).alias("turns"),

@@ -205,6 +205,17 @@ def test_windows_restore_conversations(spark, budget, history):
     assert all(w.formatted.startswith("<|im_start|>system\nBe brief.") for w in windows)
 
 
+def test_answers_stay_with_their_question(spark):
+    # Made-up turns: questions of 300 tokens and answers of 1,500, each pair after a short exchange or none.
+    sizes = {1: [300, 1500], 2: [100, 100, 300, 1500, 300, 1500], 3: [900, 900, 300, 1500, 20, 20], 4: [300, 900, 300, 1500]}
+    turns = [(c, i, ["user", "assistant"][i % 2], f"{i:03}".ljust(4 * (n - 4), "x")) for c, own in sizes.items() for i, n in enumerate(own)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.read_windows(chat.format_windows(rows)).collect()
+    for w in windows:
+        assert w.turns[0].role == "user" and sum(len(x) // 4 + 4 for x in re.findall(r"\d{3}x+", w.formatted)) <= chat.BUDGET
+    assert sum(len(w.targets) for w in windows) == 9 and Counter(w.conv_id for w in windows)[1] == 1
+
+
 def test_personal_data_spans(spark):
     # Invented addresses, numbers and keys.
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
