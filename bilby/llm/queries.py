@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bilby.llm import boilerplate, decontamination, identifiers, jaccard, pieces, quality, toxicity, url_rules, warc
+from bilby.llm import (boilerplate, decontamination, identifiers, jaccard, nearest, pieces, quality, toxicity, url_rules, vector_codes, warc,
+                       whitening)
 from bilby.sources.tables import read_table
 
 # Sites and sections whose pages are wanted or not; the longest that fits decides.
@@ -76,3 +77,18 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where each document has personal data."""
     return identifiers.personal_data_digests(read_table(spark, root, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as 16 codebook indices, with the error that this makes."""
+    return vector_codes.coded_vectors(read_table(spark, root, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's coordinates on the leading 32 principal components, at unit variance."""
+    return whitening.whitened_vectors(read_table(spark, root, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
