@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Tweet timestamps look like "Tue Jul 08 21:15:03 +0000 2014". Spark's parser has no
-# day-of-week field, so the first four characters are dropped before parsing.
-TWEET_TIME_FORMAT = "MMM d HH:mm:ss Z yyyy"
+# day-of-week field, so the first four characters are dropped before parsing and checked apart.
+TWEET_TIME_FORM = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}\z"
+TWEET_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
 def _col(c) -> Column:
@@ -15,8 +16,12 @@ def _col(c) -> Column:
 
 
 def parse_tweet_time(col) -> Column:
-    """Instant of a tweet ``created_at`` text; null when it does not parse."""
-    return F.try_to_timestamp(F.substring(_col(col), 5, 1 << 20), F.lit(TWEET_TIME_FORMAT))
+    """Instant of a tweet ``created_at`` text; null if the text has another form, another offset than
+    +0000, or a weekday that isn't the date's."""
+    c = _col(col)
+    day = F.try_to_date(F.concat(F.substring(c, 5, 6), F.substring(c, 26, 5)), "MMM dd yyyy")
+    return F.when(c.rlike(TWEET_TIME_FORM) & (F.dayname(day) == F.substring(c, 1, 3)),
+                  F.try_to_timestamp(F.substring(c, 5, 26), F.lit(TWEET_TIME_FORMAT)))
 
 
 def utc_wall_clock(ts) -> Column:

@@ -1,22 +1,13 @@
 """k-means clustering.
 
-One-dimensional k-means (``kmeans_1d``) works in two steps so that the number of
-passes over the data does not grow with the number of Lloyd iterations or candidate
-k values:
-
-1. One aggregate builds a bounded summary: values are grouped into log-scale bins
-   whose width is ``1/resolution`` of the magnitude (count and sum per bin). Its size
-   depends on the value range, not on the number of rows.
-2. Lloyd iterations for every candidate k run on the weighted bin means, seeded at
-   weighted quantiles. This picks k (Calinski-Harabasz score) and gives centres that
-   are already close to final.
-3. ``refine_1d`` then runs exact Lloyd passes over the real points for the chosen k
-   until no point changes cluster, so every point is nearest to the mean of its own
-   cluster. Each pass is one scan with a (k-1)-comparison expression.
-
-Min-max scaling of the measure changes neither the assignment nor the score, so it
-is not applied. Clusters are numbered by ascending centre. ``cluster`` handles several
-measures with MLlib's k-means.
+One-dimensional clusters are intervals, so all that k-means needs of the data is how many values
+lie below a boundary and what they add up to. ``ValueSums`` answers that exactly: distinct values
+are counted and numbered in order once, the driver keeps the totals of at most ``BLOCKS`` blocks of
+them, and of the few blocks that hold a boundary it reads the values. So neither the number of
+rounds nor that of the tried k changes how often the data is read.
+
+Min-max scaling of the measure changes neither the assignment nor the score, so it is not applied.
+Clusters are numbered by ascending centre. ``cluster`` handles several measures with MLlib's k-means.
 """
 
 from __future__ import annotations
@@ -26,126 +17,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bilby.operators.features import min_max
-
-
-def _assign(value: F.Column, mids) -> F.Column:
-    """Index of the nearest centre given the sorted midpoints between centres."""
-    expr = F.lit(0)
-    for m in mids:
-        expr = expr + (value > F.lit(float(m))).cast("int")
-    return expr
-
-
-def _mids(centres):
-    return [(a + b) / 2 for a, b in zip(centres, centres[1:])]
-
-
-def _points(df: DataFrame, col: str) -> DataFrame:
-    return df.select(F.col(col).cast("double").alias("_x")).filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
-
-
-def bin_summary(df: DataFrame, col: str, resolution: int = 2000):
-    """(mean, count, sum of squares) per log-scale bin, sorted by mean."""
-    x = F.col("_x")
-    key = F.signum(x) * F.floor(F.log1p(F.abs(x)) * resolution)
-    rows = (_points(df, col).groupBy(key.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("_x").alias("s"), F.sum(x * x).alias("ss")).collect())
-    n = np.array([r["n"] for r in rows], dtype=float)
-    s = np.array([r["s"] for r in rows], dtype=float)
-    ss = np.array([r["ss"] for r in rows], dtype=float)
-    mean = s / n
-    order = np.argsort(mean)
-    return mean[order], n[order], ss[order]
-
-
-def _weighted_lloyd(x, w, k, max_iter: int = 1000):
-    cum = np.cumsum(w) / w.sum()
-    centres = np.unique(x[np.searchsorted(cum, (np.arange(k) + 0.5) / k)])
-    if len(x) < k:
-        return None
-    if len(centres) < k:  # a common value holds several quantiles
-        centres = x[np.linspace(0, len(x) - 1, k).round().astype(int)]
-    for _ in range(max_iter):
-        lab = np.searchsorted(_mids(list(centres)), x, side="left")
-        sw = np.bincount(lab, weights=w, minlength=k)
-        if np.any(sw == 0):
-            return None
-        new = np.bincount(lab, weights=w * x, minlength=k) / sw
-        if np.allclose(new, centres, rtol=0, atol=0):
-            break
-        centres = new
-    return list(np.sort(centres))
-
-
-def _ch_score(x, w, ss, centres):
-    lab = np.searchsorted(_mids(centres), x, side="left")
-    k = len(centres)
-    n = w.sum()
-    mean = (w * x).sum() / n
-    cw = np.bincount(lab, weights=w, minlength=k)
-    cs = np.bincount(lab, weights=w * x, minlength=k)
-    css = np.bincount(lab, weights=ss, minlength=k)
-    within = float((css - cs * cs / np.where(cw > 0, cw, 1)).sum())
-    between = float((cw * (cs / np.where(cw > 0, cw, 1) - mean) ** 2).sum())
-    if n <= k or within <= 0 or np.any(cw == 0):
-        return None
-    return (between / (k - 1)) / (within / (n - k))
-
-
-def kmeans_1d(df: DataFrame, col: str, ks, resolution: int = 2000):
-    """Approximate centres for each k from the bin summary: ``{k: sorted centres}``."""
-    x, w, _ = bin_summary(df, col, resolution)
-    out = {}
-    for k in sorted(set(int(k) for k in ks)):
-        c = _weighted_lloyd(x, w, k)
-        if c is not None:
-            out[k] = c
-    return out
-
-
-def refine_1d(df: DataFrame, col: str, centres):
-    """Exact Lloyd passes over the points until no point changes cluster."""
-    pts = _points(df, col)
-    centres = list(centres)
-    prev = None
+from bilby.operators.ranking import row_index
+from bilby.session import materialize
+
+BLOCKS = 8192
+
+
+class ValueSums:
+    """Counts and sums of a column's values up to any boundary. Nulls and NaN take no part."""
+
+    def __init__(self, df: DataFrame, col: str):
+        x = F.col(col).cast("double")
+        values = df.select(x.alias("x")).filter("x is not null and not isnan(x)").groupBy("x").agg(F.count("*").alias("n"))
+        placed = materialize(row_index(values, ["x"], name="place"), "values")
+        self.distinct = placed.count()
+        size = -(-self.distinct // BLOCKS) or 1
+        self.values = placed.withColumn("block", F.floor(F.col("place") / size))
+        self.size = size
+        n, x = F.col("n"), F.col("x")
+        rows = self.values.groupBy("block").agg(F.max("x"), F.sum("n"), F.sum(n * x), F.sum(n * x * x)).orderBy("block").collect()
+        totals = np.array([r[1:] for r in rows], dtype=float).reshape(-1, 4)
+        self.last = totals[:, 0]
+        self.before = np.concatenate([np.zeros((1, 3)), np.cumsum(totals[:, 1:], axis=0)])
+        self.read: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def block(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """The values of a block and the count, sum and sum of squares before each and after the last."""
+        if self.size == 1:
+            return self.last[i:i + 1], self.before[i:i + 2]
+        if i not in self.read:
+            rows = self.values.filter(F.col("place").between(i * self.size, (i + 1) * self.size - 1)).select("x", "n").toPandas().sort_values("x")
+            x, n = rows["x"].to_numpy(), rows["n"].to_numpy(dtype=float)
+            inside = np.cumsum(np.stack([n, n * x, n * x * x], axis=1), axis=0)
+            self.read[i] = x, self.before[i] + np.concatenate([np.zeros((1, 3)), inside])
+        return self.read[i]
+
+    def value(self, place: int) -> float:
+        """The distinct value with a place in ascending order, from 0."""
+        return float(self.block(place // self.size)[0][place % self.size])
+
+    def up_to(self, boundary: float) -> tuple[int, np.ndarray]:
+        """How many distinct values are at most ``boundary``, and the count, sum and sum of squares of all such."""
+        i = int(np.searchsorted(self.last, boundary))
+        if i == len(self.last):
+            return self.distinct, self.before[-1]
+        x, sums = self.block(i)
+        inside = int(np.searchsorted(x, boundary, side="right"))
+        return i * self.size + inside, sums[inside]
+
+
+def boundaries(centres) -> list[float]:
+    return [float(a + (b - a) / 2) for a, b in zip(centres, centres[1:])]
+
+
+def kmeans_1d(sums: ValueSums, k: int) -> tuple[list[float], float]:
+    """Centres of k clusters, ascending, and the squared distances to them added up.
+
+    No cluster is empty, and every value is at least as near to the mean of its cluster as to any
+    other. Needs at least ``k`` distinct values.
+    """
+    if sums.distinct < k:
+        raise ValueError(f"{sums.distinct} distinct values can't form {k} clusters")
+    centres = [sums.value((2 * i + 1) * sums.distinct // (2 * k)) for i in range(k)]
+    places = None
     while True:
-        rows = (pts.groupBy(_assign(F.col("_x"), _mids(centres)).alias("c"))
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("_x").alias("s")).collect())
-        sizes = {r["c"]: r["n"] for r in rows}
-        if sizes == prev:  # clusters are intervals, so equal sizes mean equal members
-            return centres
-        new = list(centres)
-        for r in rows:
-            new[r["c"]] = r["s"] / r["n"]
-        prev, centres = sizes, sorted(new)
-
-
-def assign_1d(df: DataFrame, col: str, centres, name: str = "cluster") -> DataFrame:
-    """Nearest-centre cluster 0..k-1 for sorted centres."""
-    return df.withColumn(name, _assign(F.col(col).cast("double"), _mids(centres)).cast("int"))
-
-
-def choose_k_1d(df: DataFrame, col: str, max_k: int = 25, resolution: int = 2000):
-    """The k in 2..max_k with the best Calinski-Harabasz score on the bin summary."""
-    x, w, ss = bin_summary(df, col, resolution)
-    best, best_score, best_c = None, None, None
-    for k in range(2, max_k + 1):
-        c = _weighted_lloyd(x, w, k)
-        if c is None:
+        found = [(0, np.zeros(3)), *map(sums.up_to, boundaries(centres)), (sums.distinct, sums.before[-1])]
+        edges = [place for place, _ in found]
+        parts = np.diff([total for _, total in found], axis=0)
+        if edges == places:
+            return centres, float((parts[:, 2] - parts[:, 1] ** 2 / parts[:, 0]).clip(0).sum())
+        empty = np.diff(edges) == 0
+        if empty.any():
+            # Its centre moves to the value that is farthest from its own, which lowers the distances.
+            ends = {sums.value(p): c for c, a, b in zip(centres, edges, edges[1:]) if b > a for p in (a, b - 1)}
+            far = max(ends, key=lambda x: abs(x - ends[x]))
+            centres = sorted([c for i, c in enumerate(centres) if i != int(np.argmax(empty))] + [far])
+            places = None
             continue
-        score = _ch_score(x, w, ss, c)
-        if score is not None and (best_score is None or score > best_score):
-            best, best_score, best_c = k, score, c
+        means = (parts[:, 1] / parts[:, 0]).tolist()
+        places, centres = edges, means
+
+
+def choose_k_1d(sums: ValueSums, max_k: int = 25) -> list[float]:
+    """Centres for the k in 2..max_k with the best Calinski-Harabasz score."""
+    n, total, squares = sums.before[-1]
+    spread, best = squares - total * total / n if n else 0.0, None
+    for k in range(2, min(max_k, sums.distinct) + 1):
+        centres, within = kmeans_1d(sums, k)
+        if n > k and within > 1e-12 * spread:
+            score = (spread - within) / (k - 1) / (within / (n - k))
+            if best is None or score > best[0]:
+                best = score, centres
     if best is None:
         raise ValueError("not enough distinct values to form two clusters")
-    return best, best_c
+    return best[1]
 
 
-def cluster_auto_1d(df: DataFrame, col: str, max_k: int = 25, name: str = "cluster"):
-    """Cluster one measure with the automatically chosen k; returns (frame, k, centres)."""
-    k, approx = choose_k_1d(df, col, max_k)
-    centres = refine_1d(df, col, approx)
-    return assign_1d(df, col, centres, name), k, centres
+def assign_1d(df: DataFrame, col: str, centres, name: str = "cluster") -> DataFrame:
+    """Nearest-centre cluster 0..k-1 for sorted centres."""
+    x = F.col(col).cast("double")
+    return df.withColumn(name, sum(((x > F.lit(b)).cast("int") for b in boundaries(centres)), F.lit(0)))
 
 
 def cluster(df: DataFrame, cols, k: int = 4, seed: int = 1, name: str = "cluster") -> DataFrame:

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bilby.operators.joins import attach_scalar, broadcast_if_small
-from bilby.operators.lexicon import small_lookup
 from bilby.operators.ranking import row_index
-
-MAX_LEVELS = 10_000
+from bilby.session import materialize
 
 # Property type codes used by the sale-similarity features.
 TYPE_CODES = {"house": 0, "townhouse": 1, "unit": 2}
@@ -32,11 +30,8 @@ def label_encode(df: DataFrame, col: str, name: str) -> DataFrame:
 
 
 def levels_of(df: DataFrame, col: str) -> list:
-    """Distinct non-null values in code-point order; a bounded lookup."""
-    rows = small_lookup(df.filter(F.col(col).isNotNull()), [col], MAX_LEVELS)
-    if rows is None:
-        raise ValueError(f"{col} has more than {MAX_LEVELS} levels; use label_encode")
-    return sorted(r[0] for r in rows)
+    """Distinct non-null values in code-point order, for a table with a column for each."""
+    return sorted(r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().collect())
 
 
 def level_name(col: str, value) -> str:
@@ -51,7 +46,8 @@ def raw_level_name(col: str, value) -> str:
 
 def one_hot(df: DataFrame, cols, levels: dict | None = None, drop_first: bool = False,
             keep_source: bool = True, dtype: str = "int", naming=None) -> DataFrame:
-    """One indicator column per level (``col_value``); null gives all zeros.
+    """One indicator column per level (``col_value``); null gives all zeros. For columns with very many
+    levels there is ``long_features``, which has a row for each instead.
 
     ``levels`` fixes the levels (for applying training levels to new rows);
     ``drop_first`` leaves out the first level of each column.
@@ -186,7 +182,38 @@ def is_text_like(field: T.StructField) -> bool:
     return isinstance(field.dataType, (T.StringType, T.BooleanType))
 
 
-def encode_categoricals(df: DataFrame, label: str, levels: dict | None = None, drop_first: bool = False) -> DataFrame:
-    """One-hot encode the string and boolean feature columns, removing the sources."""
-    cats = [f.name for f in df.schema.fields if f.name != label and is_text_like(f)]
-    return one_hot(df, cats, levels=levels, drop_first=drop_first, keep_source=False)
+def feature_levels(df: DataFrame, key: str) -> DataFrame:
+    """The features of a table, told apart by column type: ``feature``, ``source`` (its column) and ``level``.
+
+    A numeric column is one feature with a null level; a text or boolean column has one for each
+    distinct non-null value. Features with the same value in all rows, null being a value, are left out.
+    """
+    fields = [f for f in df.schema.fields if f.name != key]
+    text = [f.name for f in fields if is_text_like(f)]
+    varied = [f.name for f in fields if f.name not in text and f.name not in constant_columns(df, [f.name])]
+    total = df.agg(F.count(F.lit(1)).alias("_rows"))
+    cells = F.array(*[F.struct(F.lit(c).alias("source"), F.col(c).cast("string").alias("level")) for c in text])
+    levels = (df.select(F.explode(cells).alias("_cell")).select("_cell.*").filter(F.col("level").isNotNull())
+              .groupBy("source", "level").count()) if text else None
+    numeric = df.sparkSession.createDataFrame([(c, c, None) for c in varied], "feature string, source string, level string")
+    if levels is None:
+        return numeric
+    # An indicator is constant only if every row has its value.
+    return numeric.union(attach_scalar(levels, total).filter(F.col("count") < F.col("_rows")).select(
+        F.concat_ws("_", "source", "level"), "source", "level"))
+
+
+def long_features(df: DataFrame, key: str) -> DataFrame:
+    """A row for each row of ``df`` and feature of ``feature_levels``: ``key``, ``feature`` and ``value``.
+
+    The levels are a table like any other, so their number has no bound. Every row is paired with
+    every feature because zeros and nulls are part of the result.
+    """
+    features = materialize(feature_levels(df, key), "features")
+    fields = [f for f in df.schema.fields if f.name != key]
+    value = F.lit(None).cast("double")
+    for f in fields:
+        own = F.col(f.name)
+        number = F.coalesce((own.cast("string") == F.col("level")).cast("double"), F.lit(0.0)) if is_text_like(f) else own.cast("double")
+        value = F.when(F.col("source") == f.name, number).otherwise(value)
+    return df.crossJoin(features).select(key, "feature", value.alias("value"))

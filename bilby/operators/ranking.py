@@ -1,9 +1,10 @@
 """Row numbers, ranked limits, folds and stacking.
 
 A global ``row_number()`` window with no partition pulls every row into one task. The
-gapless index here instead range-partitions on the order keys (sampling picks bounds,
-so hot keys are split across tasks), sorts within partitions, materialises that once
-with ``checkpoint()`` and numbers rows as partition offset + position in partition.
+gapless index here instead range-partitions on the order keys (rows with equal keys
+stay together, so the keys should end in a unique one), sorts within partitions,
+materialises that once with ``checkpoint()`` and numbers rows as partition offset +
+position in partition.
 Only one count per partition reaches the driver.
 """
 

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bilby.operators.clustering import assign_1d, cluster_auto_1d, kmeans_1d, refine_1d
+from bilby.operators.clustering import ValueSums, assign_1d, choose_k_1d, kmeans_1d
 from bilby.plans.sales import location_value_totals_of
+from bilby.session import materialize
 from bilby.sources.tables import read_table
 
 
@@ -18,11 +19,11 @@ def price_points(sales: DataFrame, lo: float = 1_000.0, hi: float = 10_000_000.0
 
 
 def price_tiers_of(sales: DataFrame, k: int = 4) -> DataFrame:
-    pts = price_points(sales).cache()
-    centres = kmeans_1d(pts, "price", [k])
-    if k not in centres:
-        raise ValueError(f"fewer than {k} distinct prices")
-    return assign_1d(pts, "price", refine_1d(pts, "price", centres[k]), name="tier")
+    """Tiers 0..k-1 of the points by price, or as many as there are distinct prices if that is fewer."""
+    points = materialize(price_points(sales), "price-points")
+    prices = ValueSums(points, "price")
+    k = min(k, prices.distinct)
+    return assign_1d(points, "price", kmeans_1d(prices, k)[0] if k else [], name="tier")
 
 
 def price_tiers(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +35,7 @@ def price_tiers(spark: SparkSession, root: str) -> DataFrame:
 def location_value_clusters(spark: SparkSession, root: str, max_k: int = 25) -> DataFrame:
     """Total sale value per position, clustered with the k (2..25) of best
     Calinski-Harabasz score; clusters numbered by ascending centre."""
-    totals = location_value_totals_of(read_table(spark, root, "property_sales")).cache()
-    out, k, _ = cluster_auto_1d(totals, "total_price", max_k=max_k)
-    return out.withColumn("clusters", F.lit(k)).select("lat", "lon", "sales", "total_price", "cluster", "clusters")
+    totals = materialize(location_value_totals_of(read_table(spark, root, "property_sales")), "position-totals")
+    centres = choose_k_1d(ValueSums(totals, "total_price"), max_k)
+    return assign_1d(totals, "total_price", centres).withColumn("clusters", F.lit(len(centres))).select(
+        "lat", "lon", "sales", "total_price", "cluster", "clusters")

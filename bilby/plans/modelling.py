@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilby.operators import models as M
-from bilby.operators.features import constant_columns, levels_of, min_max, one_hot, pca, raw_level_name, standardize
+from bilby.operators.features import constant_columns, levels_of, long_features, min_max, one_hot, pca, raw_level_name, standardize
 from bilby.operators.joins import lookup_join
 from bilby.operators.sampling import shuffled_folds, train_test_split as hash_split
 from bilby.operators.sampling import validation_split as hash_halves
@@ -70,6 +70,30 @@ WHERE s.sale_date >= DATE '2020-01-26'
 """
 
 
+ENCODED_COLUMNS = ("day_cases", "total_cases", "day_num", "bedrooms", "state", "city_name", "property_type")
+
+
+def encode_model_table(spark: SparkSession, root: str) -> DataFrame:
+    """The model table as numeric features: a row for each sale and feature, text columns as indicators
+    and constant features left out."""
+    return long_features(_model_table(spark, root).select("sale_id", *ENCODED_COLUMNS), "sale_id")
+
+
+ENCODE_MODEL_TABLE_SQL = f"""
+WITH m AS ({ATTACH_CASES_SQL}),
+t AS (SELECT sale_id, day_cases, total_cases, day_num, CAST(bedrooms AS DOUBLE) AS bedrooms, state, city_name, property_type
+      FROM m JOIN property_sales USING (sale_id)),
+n AS (SELECT sale_id, unnest([{{'feature': 'day_cases', 'value': day_cases}}, {{'feature': 'total_cases', 'value': total_cases}},
+        {{'feature': 'day_num', 'value': day_num}}, {{'feature': 'bedrooms', 'value': bedrooms}}], recursive := true) FROM t),
+c AS (SELECT sale_id, unnest([{{'col': 'state', 'v': state}}, {{'col': 'city_name', 'v': city_name}},
+        {{'col': 'property_type', 'v': property_type}}], recursive := true) FROM t),
+i AS (SELECT c.sale_id, l.col || '_' || l.v AS feature, CASE WHEN c.v = l.v THEN 1.0 ELSE 0.0 END AS value
+      FROM c JOIN (SELECT DISTINCT col, v FROM c WHERE v IS NOT NULL) l USING (col)),
+f AS (SELECT sale_id, feature, CAST(value AS DOUBLE) AS value FROM n UNION ALL SELECT sale_id, feature, CAST(value AS DOUBLE) FROM i)
+SELECT * FROM f WHERE feature IN (SELECT feature FROM f GROUP BY 1 HAVING count(DISTINCT value) + max(CAST(value IS NULL AS INTEGER)) > 1)
+"""
+
+
 def write_model_table(spark: SparkSession, root: str, out: str, mode: str = "errorifexists") -> None:
     """Write the model table (all sale columns plus case columns) as Parquet."""
     _model_table(spark, root).write.mode(mode).parquet(out)

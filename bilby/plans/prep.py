@@ -10,7 +10,7 @@ from bilby.functions.numbers import RATIO_DIGITS, report_value
 from bilby.operators import features as feat
 from bilby.operators.ranking import contiguous_folds as fold_by_order
 from bilby.operators.ranking import row_index as index_rows
-from bilby.operators.sampling import sample_rows, shuffled_folds as hash_folds
+from bilby.operators.sampling import sample_count, sample_rows, shuffled_folds as hash_folds
 from bilby.plans.sales import USABLE_SQL_CTE, dropped, usable_sales, with_sale_date
 from bilby.sources.tables import read_table
 
@@ -163,3 +163,14 @@ def sample_sales(spark: SparkSession, root: str) -> DataFrame:
 SAMPLE_SALES_SQL = f"""
 SELECT sale_id, date_sold, price, city_name FROM property_sales WHERE {_HASH_SQL.format(seed=12)} < 0.2
 """
+
+
+def sample_sales_exact(spark: SparkSession, root: str, share: float = 0.2) -> DataFrame:
+    """A reproducible sample of exactly 20% of the sales, without replacement (seed 12)."""
+    sales = _sales(spark, root)
+    return sample_count(sales, "sale_id", round(sales.count() * share), seed=12)
+
+
+SAMPLE_SALES_EXACT_SQL = f"""
+SELECT * FROM property_sales QUALIFY row_number() OVER (ORDER BY {_HASH_SQL.format(seed=12)}, sale_id) <= round_even(0.2 * count(*) OVER (), 0)
+"""

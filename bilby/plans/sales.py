@@ -16,7 +16,7 @@ from bilby.functions.numbers import is_missing_price, report_value
 from bilby.functions.times import period_start, sale_date
 from bilby.operators.aggregates import (box_stats, cardinality, count_where, drill_down, equal_width_bin,
                                         numeric_summary, profile, unpivot_values)
-from bilby.operators.joins import attach_scalar, broadcast_if_small
+from bilby.operators.joins import attach_scalar, blend, broadcast_if_small, exclude_tuples, left_join_null_safe
 from bilby.operators.quantiles import approx_quantiles, exact_quantiles
 from bilby.sources.tables import read_table
 
@@ -459,3 +459,83 @@ SELECT CAST(date_trunc('week', sale_date) AS DATE) AS week_start, city_name, cou
   round_even(avg(price), 6) AS mean_price
 FROM u GROUP BY 1, 2
 """
+
+
+# --- markets and cases ------------------------------------------------------------------
+
+MARKET = ("city_name", "suburb", "property_type", "bedrooms")
+
+
+def stalled_markets_of(sales: DataFrame, since: str = "2020-04-01") -> DataFrame:
+    """Markets (``MARKET``, null being a value) with usable sales before ``since`` and none from that day on."""
+    u = usable_sales(sales)
+    day = F.lit(since).cast("date")
+    before = u.filter(F.col("sale_date") < day).groupBy(*MARKET).agg(
+        F.count("*").alias("sales"), F.max("sale_date").alias("last_sale"), report_value(F.avg("price")).alias("mean_price"))
+    return exclude_tuples(before, u.filter(F.col("sale_date") >= day), MARKET)
+
+
+def stalled_markets(spark: SparkSession, root: str) -> DataFrame:
+    """Local markets that sold before April 2020 and have had no sale since."""
+    return stalled_markets_of(_sales(spark, root))
+
+
+STALLED_MARKETS_SQL = f"""
+WITH {USABLE_SQL_CTE}
+SELECT city_name, suburb, property_type, bedrooms, count(*)::BIGINT AS sales, max(sale_date) AS last_sale,
+  round_even(avg(price), 6) AS mean_price
+FROM u GROUP BY 1, 2, 3, 4 HAVING max(sale_date) < DATE '2020-04-01'
+"""
+
+
+def weekly_price_and_cases_of(sales: DataFrame, cases: DataFrame, location: str = "Australia") -> DataFrame:
+    """Per week with usable sales: their count and mean price, and the location's new cases (null if none are known)."""
+    reports = cases.filter(F.col("location") == location).select(period_start("report_date", "week").alias("week_start"), "new_cases")
+    priced = usable_sales(sales).select(period_start("sale_date", "week").alias("week_start"), "price")
+    weeks = blend(priced, reports, "week_start", {
+        "sales": ("primary", "*", "count"), "mean_price": ("primary", "price", "avg"), "new_cases": ("secondary", "new_cases", "sum")})
+    return weeks.withColumn("mean_price", report_value("mean_price"))
+
+
+def weekly_price_and_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean sale price beside Australia's new cases of the same week."""
+    return weekly_price_and_cases_of(_sales(spark, root), read_table(spark, root, "daily_cases"))
+
+
+WEEKLY_PRICE_AND_CASES_SQL = f"""
+WITH {USABLE_SQL_CTE},
+p AS (SELECT CAST(date_trunc('week', sale_date) AS DATE) AS week_start, count(*)::BIGINT AS sales, round_even(avg(price), 6) AS mean_price
+      FROM u GROUP BY 1),
+c AS (SELECT CAST(date_trunc('week', report_date) AS DATE) AS week_start, sum(new_cases) AS new_cases
+      FROM daily_cases WHERE location = 'Australia' GROUP BY 1)
+SELECT p.*, c.new_cases FROM p LEFT JOIN c ON c.week_start IS NOT DISTINCT FROM p.week_start
+"""
+
+
+LOCAL_MARKET = ("city_name", "suburb", "property_type")
+
+
+def local_price_outliers_of(sales: DataFrame) -> DataFrame:
+    """Usable sales beyond 1.5 quartile ranges of their ``LOCAL_MARKET`` (null being a value)."""
+    u = sales.filter(status().isin("donor", "keep"))
+    q = exact_quantiles(u.select(*LOCAL_MARKET, F.col("price").alias("value")), "value", [0.25, 0.75], by=LOCAL_MARKET)
+    width = 1.5 * (F.col("q1") - F.col("q0"))
+    limits = q.select(*LOCAL_MARKET, (F.col("q0") - width).alias("lower"), (F.col("q1") + width).alias("upper"), F.col("n").alias("market_sales"))
+    return (left_join_null_safe(u, limits, LOCAL_MARKET).filter((F.col("price") < F.col("lower")) | (F.col("price") > F.col("upper")))
+            .select("sale_id", "price", "lower", "upper", "market_sales"))
+
+
+def local_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Sales priced far outside their local market, to check for mistyped prices."""
+    return local_price_outliers_of(_sales(spark, root))
+
+
+LOCAL_PRICE_OUTLIERS_SQL = f"""
+WITH {USABLE_SQL_CTE},
+q AS (SELECT city_name, suburb, property_type, quantile_cont(price, 0.25) AS a, quantile_cont(price, 0.75) AS b, count(*)::BIGINT AS n
+      FROM u GROUP BY 1, 2, 3)
+SELECT u.sale_id, u.price, a - 1.5::DOUBLE * (b - a) AS lower, b + 1.5::DOUBLE * (b - a) AS upper, n AS market_sales
+FROM u JOIN q ON q.city_name IS NOT DISTINCT FROM u.city_name AND q.suburb IS NOT DISTINCT FROM u.suburb
+  AND q.property_type IS NOT DISTINCT FROM u.property_type
+WHERE u.price < a - 1.5::DOUBLE * (b - a) OR u.price > b + 1.5::DOUBLE * (b - a)
+"""

@@ -37,12 +37,14 @@ _CSV_READ = {
 }
 
 
-def read_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> DataFrame:
-    """UTF-8 CSV with a header; a declared schema is preferred over inference."""
-    reader = spark.read.options(header="true", encoding="UTF-8")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+def read_csv(spark: SparkSession, path, schema: T.StructType, corrupt: str = "corrupt_record") -> DataFrame:
+    """CSV with a header whose records may be broken: ``corrupt`` holds the text of a record that doesn't
+    fit ``schema`` (too few or many fields, no number where one belongs) and is null for all others.
+
+    Quoted fields may hold line breaks, so a file is read by one task; large inputs should be many files.
+    """
+    return (spark.read.options(**_CSV_READ | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt, "nullValue": ""})
+            .schema(T.StructType([*schema.fields, T.StructField(corrupt, T.StringType())])).csv(path))
 
 
 def read_text_csv(spark: SparkSession, path, schema: T.StructType) -> DataFrame:

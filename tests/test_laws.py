@@ -91,7 +91,6 @@ def test_tune_knn_k_equals_brute_force(spark):
             .filter((F.col("status") == "donor") & F.col("complete"))
             .select("sale_id", "price", "f_lat", "f_lon", "bedrooms", "type_code", "year", "month_w", "day_w")
             .collect())
-    rows = [r for r in rows if _unit(12, r.sale_id) < 0.2]
     fold = {r.sale_id: min(int(_unit(1, r.sale_id) * 5), 4) for r in rows}
     feats = np.array([[r.f_lat, r.f_lon, r.bedrooms, r.type_code, r.year, r.month_w, r.day_w] for r in rows], float)
     ids = np.array([r.sale_id for r in rows])

@@ -6,12 +6,14 @@ import random
 import numpy as np
 import pytest
 
-from bilby.operators.clustering import assign_1d, cluster_auto_1d, kmeans_1d, refine_1d
-from bilby.operators.features import pca, principal_components
+from bilby.operators import clustering
+from bilby.operators.clustering import ValueSums, assign_1d, choose_k_1d, kmeans_1d
+from bilby.operators.features import long_features, pca, principal_components
 from bilby.operators.joins import blend
 from bilby.operators.neighbors import knn_join
 from bilby.operators.quantiles import approx_quantiles, exact_quantiles
 from bilby.operators.ranking import row_index
+from bilby.operators import sampling
 from bilby.operators.sampling import sample_count, sample_rows, shuffled_folds
 
 
@@ -109,7 +111,17 @@ def test_sample_of_exact_size(spark):
     df = spark.range(1000).withColumnRenamed("id", "k")
     a = {r.k for r in sample_count(df.repartition(2), "k", 137).collect()}
     assert len(a) == 137 and a == {r.k for r in sample_count(df.repartition(5), "k", 137).collect()}
-    assert sample_count(df, "k", 5000).count() == 1000
+    assert sample_count(df, "k", 5000).count() == 1000 and sample_count(df, "k", 0).isEmpty()
+
+
+@pytest.mark.parametrize("few", [0, 10_000])
+def test_exact_sample_has_the_smallest_hashes(spark, monkeypatch, few):
+    monkeypatch.setattr(sampling, "BINS", 4)
+    monkeypatch.setattr(sampling, "FEW", few)
+    df = spark.range(500).withColumnRenamed("id", "k")
+    ordered = [r.k for r in df.orderBy(sampling.hash_unit("k", 12)).collect()]
+    for n in (1, 125, 499):
+        assert {r.k for r in sample_count(df, "k", n).collect()} == set(ordered[:n])
 
 
 def test_blend_lines_up_null_keys(spark):
@@ -139,7 +151,7 @@ def test_one_dimensional_kmeans_laws(spark):
     rng = np.random.default_rng(11)
     vals = np.concatenate([rng.normal(m, 1.0, 200) for m in (0, 10, 30, 80)])
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
-    c = refine_1d(df, "x", kmeans_1d(df, "x", [4])[4])
+    c, _ = kmeans_1d(ValueSums(df, "x"), 4)
     tiers = assign_1d(df, "x", c, "t").collect()
     means = {}
     for r in tiers:
@@ -164,10 +176,9 @@ def test_automatic_k_maximises_calinski_harabasz(spark):
     rng = np.random.default_rng(2)
     vals = np.concatenate([rng.normal(m, s, 150) for m, s in ((100.0, 30.0), (400.0, 60.0), (900.0, 40.0))])
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
-    _, k, _ = cluster_auto_1d(df, "x", max_k=8)
-    fits = kmeans_1d(df, "x", range(2, 9))
-    scores = {j: _ch_numpy(vals, c) for j, c in fits.items()}
-    assert scores[k] == pytest.approx(max(scores.values()), rel=1e-6)
+    sums = ValueSums(df, "x")
+    scores = {j: _ch_numpy(vals, kmeans_1d(sums, j)[0]) for j in range(2, 9)}
+    assert scores[len(choose_k_1d(sums, 8))] == pytest.approx(max(scores.values()), rel=1e-6)
 
 
 def test_knn_with_repeated_queries_and_donors(spark):
@@ -215,5 +226,28 @@ def test_exact_quantiles_with_a_common_value(spark):
 
 def test_four_clusters_of_five_values_one_of_them_common(spark):
     df = spark.createDataFrame([(v,) for v in [100.0] * 500 + [200.0, 300.0, 400.0, 500.0]], "v double")
-    centres = refine_1d(df, "v", kmeans_1d(df, "v", [4])[4])
+    centres, _ = kmeans_1d(ValueSums(df, "v"), 4)
     assert assign_1d(df, "v", centres).select("cluster").distinct().count() == 4
+
+
+def test_clusters_don_t_depend_on_block_size(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    values = np.round(np.exp(rng.normal(13, 1, 3000)), -2)
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "x double")
+    fine = ValueSums(df, "x")
+    monkeypatch.setattr(clustering, "BLOCKS", 7)
+    coarse = ValueSums(df, "x")
+    assert coarse.size > fine.size == 1 and len(coarse.before) <= 8
+    for k in (2, 5, 25):
+        a, b = kmeans_1d(fine, k), kmeans_1d(coarse, k)
+        assert a[0] == pytest.approx(b[0], rel=1e-12) and a[1] == pytest.approx(b[1], rel=1e-6)
+        near = np.abs(values[:, None] - np.array(a[0])).argmin(axis=1)
+        assert [values[near == i].mean() for i in range(k)] == pytest.approx(a[0], rel=1e-9)
+
+
+def test_long_features_of_many_levels(spark):
+    rows = [(i, float(i), 7, f"v{i}" if i else None, "same") for i in range(30)]
+    df = spark.createDataFrame(rows, "id long, x double, fixed int, name string, only string")
+    got = {(r.id, r.feature): r.value for r in long_features(df, "id").collect()}
+    assert {f for _, f in got} == {"x", *(f"name_v{i}" for i in range(1, 30))} and len(got) == 30 * 30
+    assert got[4, "x"] == 4.0 and got[4, "name_v4"] == 1.0 and got[0, "name_v4"] == 0.0

@@ -76,6 +76,11 @@ PAIRS = {
     "sample_sales": (prep.sample_sales, prep.SAMPLE_SALES_SQL),
     "knn_neighbours": (imputation.knn_neighbours, imputation.KNN_NEIGHBOURS_SQL),
     "impute_prices": (imputation.impute_prices, imputation.IMPUTE_PRICES_SQL),
+    "sample_sales_exact": (prep.sample_sales_exact, prep.SAMPLE_SALES_EXACT_SQL),
+    "stalled_markets": (sales.stalled_markets, sales.STALLED_MARKETS_SQL),
+    "weekly_price_and_cases": (sales.weekly_price_and_cases, sales.WEEKLY_PRICE_AND_CASES_SQL),
+    "local_price_outliers": (sales.local_price_outliers, sales.LOCAL_PRICE_OUTLIERS_SQL),
+    "encode_model_table": (modelling.encode_model_table, modelling.ENCODE_MODEL_TABLE_SQL),
     "attach_cases": (modelling.attach_cases, modelling.ATTACH_CASES_SQL),
     "train_test_split": (modelling.train_test_split, modelling.TRAIN_TEST_SPLIT_SQL),
     "validation_split": (modelling.validation_split, modelling.VALIDATION_SPLIT_SQL),

@@ -1,6 +1,7 @@
 """Worked cases for the rules the analyses depend on."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from bilby.operators.joins import lookup_join
 from bilby.operators.models import metric_intervals, regression_metrics
 from bilby.operators.neighbors import knn_regress
 from bilby.operators.ranking import contiguous_folds
+from bilby.plans import clusters, sales_csv
 from bilby.plans import sales as S
 from bilby.plans import topics as T
 from bilby.plans import tweets as TW
@@ -246,3 +248,46 @@ def test_match_lexicon_one_row_per_row_and_entity(spark):
                                 "entity string, alias string")
     got = sorted((r.id, r.entity) for r in match_lexicon(df, "text", lex).collect())
     assert got == [(1, "Brazil"), (2, "Brazil"), (2, "Germany")]
+
+
+def test_sales_csv_with_quotes_line_breaks_and_bad_rows(spark, tmp_path):
+    # made up, with deliberately broken records
+    path, out, rejected = (str(tmp_path / n) for n in ("raw.csv", "typed", "rejected"))
+    Path(path).write_text(
+        "sale_id,date_sold,price,suburb,state,city_name,lat,lon,bedrooms,property_type,loc_pid,lga_pid\n"
+        '7,2019-06-01 00:00:00,500000.0,"St ""Kilda"", East\n ",VIC,Melbourne,-37.8,144.9,2,unit,,\n'
+        '3,2019-06-01 00:00:00,500000.0,"St ""Kilda"", East\n ",VIC,Melbourne,-37.8,144.9,2,unit,"",\n'
+        "4,2019-02-30 00:00:00,1.0,a,VIC,Melbourne,,,,,,\n"
+        "5,,1.0,a,VIC,Melbourne,,,,,,\n"
+        "6,2019-06-01 00:00:00,cheap,a,VIC,Melbourne,,,,,,\n"
+        "8,2019-06-01 00:00:00,0.0,a,VIC,Melbourne,,,,,,\n"
+        "9,2019-06-01 00:00:00,NaN,a,VIC,Melbourne,,,,,,\n", newline="")
+    got = sales_csv.load_sales_csv(spark, path, out, rejected)
+    day = dt.date(2019, 6, 1)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (3, day, 500000.0, 'St "Kilda", East\n ', "VIC", "Melbourne", -37.8, 144.9, 2, "unit", None, None, 2),
+        (8, day, None, "a", "VIC", "Melbourne", None, None, None, None, None, None, 2)]
+    assert sorted(tuple(r) for r in spark.read.parquet(rejected).select("sale_id", "reason").collect()) == [
+        (4, "no sale date"), (5, "no sale date"), (6, "malformed record")]
+
+
+def test_price_tiers_of_close_prices(spark):
+    sales_rows = B.sales(spark, [{"lat": -1.0, "lon": 2.0, "price": p} for p in (100_000.0, 200_000.0, 500_000.0, 500_050.0)])
+    assert [r.tier for r in clusters.price_tiers_of(sales_rows).orderBy("price").collect()] == [0, 1, 2, 3]
+    assert clusters.price_tiers_of(sales_rows.limit(0)).isEmpty()
+
+
+def test_tweet_times_of_another_form_are_no_times(spark):
+    texts = ["Tue Jul 08 21:15:03 +0000 2014", "Xxx Jul 08 21:15:03 +0000 2014", "Wed Jul 08 21:15:03 +0000 2014",
+             "Tue Jul 08 21:15:03 +0200 2014", "Tue Jul 8 21:15:03 +0000 2014", "Tue Jul 08 21:15:03 +0000 2014 ", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.h for r in df.select(tweet_hour("t").alias("h"), "i").orderBy("i").collect()] == [21] + [None] * 7
+
+
+def test_stalled_markets_keep_null_markets_apart(spark):
+    at = {"lat": -1.0, "price": 100_000.0}
+    rows = B.sales(spark, [
+        at | {"bedrooms": 2}, at | {"bedrooms": 2, "date_sold": "2020-01-05 00:00:00", "price": 300_000.0},
+        at, at | {"date_sold": "2020-04-01 00:00:00"}, at | {"bedrooms": 2, "date_sold": "2020-05-01 00:00:00", "price": None}])
+    got = [tuple(r) for r in S.stalled_markets_of(rows).collect()]
+    assert got == [("Sydney", "Sydney 1", None, 2, 2, dt.date(2020, 1, 5), 200_000.0)]
