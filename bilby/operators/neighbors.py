@@ -1,71 +1,125 @@
 """Exact k-nearest-neighbour join, neighbour regression and the choice of k.
 
-No cross join: each round buckets donors into square cells of side ``r`` on the first
-two features and joins every unfinished query to the 3x3 block of cells around it. A
-donor outside the block is more than ``r`` away in those two features alone, hence in
-all of them, so once a query has at least ``k`` candidates within ``r`` its k nearest
-(ties by donor key) are final. Queries that are not final go to the next round with
-larger ``r``; each round's finished rows are checkpointed so lineage stays short. Once ``r``
-exceeds the largest possible distance every donor is a candidate, so the result is always exact.
-
-Whole-number features are part of the join key while ``r`` is small. A donor that differs from
-the query by the whole-number step ``s`` can only be within ``r`` if its position is within
-``sqrt(r^2 - |s|^2)``, so each step gets cells of that side. Radii start anew just above each
-possible ``|s|``, where the cells of the new steps are as small as those of the first round.
-
-Skew: a dense cell only meets the queries of its own neighbourhood, rounds start from
-a radius scaled to the donor density, and the join is a shuffle on the cell key that
-AQE splits when one cell is hot.
+Donors are dealt into the cells of a k-d tree. The tree is built on a sample of them, so that every
+cell holds about as many donors wherever they are dense or sparse, and the work per query stays
+level as the table grows. Each query first meets the donors of its own cell; the distance to the
+k-th of them limits the search, and in a second pass the query visits just the cells whose bounding
+box is within that distance. So the result is exact after two passes, without a cross join.
+
+Skew: queries with equal features are searched once, of donors with equal features only the k least
+keys are kept, and a cell that very many queries visit is searched in several blocks of them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from functools import reduce
-from itertools import product
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bilby.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from bilby.session import checkpoint_dir
+from bilby.session import materialize
 
 # Features of sale similarity, in the order their squared differences are summed.
 SALE_FEATURES = ("f_lat", "f_lon", "bedrooms", "type_code", "year", "month_w", "day_w")
-# Features whose values are whole numbers, usable as exact join keys while r is small.
-INTEGER_FEATURES = ("bedrooms", "type_code", "year")
-# Whole-number features are join keys while the squared radius is below this.
-INTEGER_LEVELS = 5
-
-
-def search_radii(start: float, growth: float, levels: int) -> Iterator[float]:
-    """Radii in rising order: per level ``m``, the roots of ``m`` plus growing squares below 1;
-    after the levels, or from a start of 1 on, ever larger ones."""
-    for level in range(levels):
-        part = start
-        while part < 1:
-            yield math.sqrt(level + part * part)
-            part *= growth
-    r = start if start >= 1 or not levels else growth * math.sqrt(levels - 1)
-    while True:
-        yield r
-        r *= growth
-
-
-def integer_steps(n: int, r: float) -> list[tuple[int, ...]]:
-    """Differences in ``n`` whole-number features that are at most ``r`` long."""
-    reach = range(-int(r), int(r) + 1)
-    return [s for s in product(reach, repeat=n) if sum(x * x for x in s) <= r * r]
-
-
-def distance_expr(features, left: str = "q_", right: str = "d_") -> F.Column:
-    """Euclidean distance, squared differences summed left to right."""
-    terms = []
-    for f in features:
-        diff = F.col(f"{left}{f}").cast("double") - F.col(f"{right}{f}").cast("double")
-        terms.append(diff * diff)
-    return F.sqrt(reduce(lambda a, b: a + b, terms))
+# Donors of a cell, as long as the sample holds enough rows to tell so many cells apart; beyond
+# about ten million donors the cells grow.
+CELL_ROWS = 512
+SAMPLE_ROWS = 160_000
+MIN_SAMPLE_ROWS_OF_CELL = 8
+# Queries searched in a cell by one task, and those compared with its donors at a time.
+BLOCK_QUERIES = 8192
+QUERIES_AT_ONCE = 128
+
+
+class CellTree:
+    """Splits of the feature space; the leaves are its cells, named by their node."""
+
+    def __init__(self, sample: np.ndarray, leaf_rows: float):
+        self.feature, self.cut, self.children = [], [], []
+        todo = [(sample, None)]
+        while todo:
+            rows, parent = todo.pop()
+            node = len(self.feature)
+            if parent is not None:
+                self.children[parent].append(node)
+            spread = rows.max(axis=0) - rows.min(axis=0) if len(rows) else np.zeros(1)
+            feature, cut = -1, 0.0
+            if len(rows) >= 2 * leaf_rows and spread.max() > 0:
+                feature = int(spread.argmax())
+                values = np.sort(rows[:, feature])
+                cut = values[len(values) // 2]
+                cut = cut if cut > values[0] else values[np.searchsorted(values, cut, side="right")]
+                upper = rows[:, feature] >= cut
+                todo += [(rows[upper], node), (rows[~upper], node)]  # the lower part becomes the first child
+            self.feature.append(feature)
+            self.cut.append(cut)
+            self.children.append([])
+        self.low = np.full((len(self.feature), sample.shape[1]), np.inf)
+        self.high = -self.low
+
+    def set_boxes(self, cells: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Bounding boxes of the donors in each cell, and from them those of the nodes above."""
+        self.low[cells], self.high[cells] = low, high
+        for node in reversed(range(len(self.feature))):
+            for child in self.children[node]:
+                self.low[node] = np.minimum(self.low[node], self.low[child])
+                self.high[node] = np.maximum(self.high[node], self.high[child])
+
+    def cells(self, x: np.ndarray) -> np.ndarray:
+        """The cell of each row."""
+        found, todo = np.zeros(len(x), dtype=np.int32), [(0, np.arange(len(x)))]
+        while todo:
+            node, rows = todo.pop()
+            if self.feature[node] < 0:
+                found[rows] = node
+            elif len(rows):
+                upper = x[rows, self.feature[node]] >= self.cut[node]
+                below, above = self.children[node]
+                todo += [(below, rows[~upper]), (above, rows[upper])]
+        return found
+
+    def cells_within(self, x: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and the cells whose boxes are at most ``limit`` away from the row, by row."""
+        rows_found, cells_found, todo = [], [], [(0, np.arange(len(x)))]
+        while todo:
+            node, rows = todo.pop()
+            gap = np.maximum(0, np.maximum(self.low[node] - x[rows], x[rows] - self.high[node]))
+            rows = rows[np.sqrt((gap**2).sum(axis=1)) <= limit[rows] * (1 + 1e-12)]
+            if len(rows) and self.feature[node] < 0:
+                rows_found.append(rows)
+                cells_found.append(np.full(len(rows), node, dtype=np.int32))
+            elif len(rows):
+                todo += [(child, rows) for child in self.children[node]]
+        rows = np.concatenate(rows_found) if rows_found else np.zeros(0, dtype=np.int64)
+        order = np.argsort(rows, kind="stable")
+        return rows[order], np.concatenate(cells_found)[order] if rows_found else np.zeros(0, dtype=np.int32)
+
+
+def nearest_in_cell(x: np.ndarray, limit: np.ndarray, y: np.ndarray, keys: np.ndarray, equal: list, k: int):
+    """Of the donors ``y``, the k nearest to each query in ``x`` that are at most ``limit`` away.
+
+    ``equal`` has pairs of arrays, of the queries and the donors; a donor that has a query's value
+    in any of them doesn't count. Returns query rows, donor rows and distances.
+    """
+    found = []
+    for start in range(0, len(x), QUERIES_AT_ONCE):
+        rows = slice(start, start + QUERIES_AT_ONCE)
+        # Summed feature by feature, so that equal inputs give the same distance everywhere.
+        distance = np.sqrt(reduce(np.add, [(x[rows, f, None] - y[None, :, f]) ** 2 for f in range(x.shape[1])]))
+        for mine, theirs in equal:
+            distance[mine[rows, None] == theirs] = np.inf
+        most = np.partition(distance, k - 1, axis=1)[:, k - 1] if len(y) > k else np.inf
+        q, d = np.nonzero((distance <= np.minimum(most, limit[rows])[:, None]) & np.isfinite(distance))
+        order = np.lexsort((keys[d], distance[q, d], q))
+        q, d = q[order], d[order]
+        kept = np.arange(len(q)) - np.searchsorted(q, q) < k
+        q, d = q[kept], d[kept]
+        found.append((q + start, d, distance[q, d]))
+    return [np.concatenate(part) for part in zip(*found)]
 
 
 def _prefixed(df: DataFrame, key: str, features, prefix: str, extra=()) -> DataFrame:
@@ -74,120 +128,88 @@ def _prefixed(df: DataFrame, key: str, features, prefix: str, extra=()) -> DataF
                      *[F.col(c).alias(f"{prefix}{c}") for c in extra])
 
 
+def _features(columns) -> np.ndarray:
+    return np.stack([c.to_numpy(zero_copy_only=False) for c in columns], axis=1)
+
+
 def knn_join(queries: DataFrame, donors: DataFrame, k: int, features=SALE_FEATURES, query_key: str = "sale_id",
-             donor_key: str = "sale_id", donor_cols=(), exclude_equal=(), integer_features=INTEGER_FEATURES,
-             start_radius: float | None = None, growth: float = 2.0) -> DataFrame:
-    """The k nearest donors of each query by Euclidean distance over ``features``.
+             donor_key: str = "sale_id", donor_cols=(), exclude_equal=()) -> DataFrame:
+    """The k nearest donors of each query by Euclidean distance over ``features``, none of them null.
 
     Returns ``(query_key, rank, donor_id, distance, d_<donor_cols>...)``; rank is 1..k,
     ordered by distance then donor key. ``exclude_equal`` names columns present on both
     sides; a donor is skipped when it equals the query on any of them (for example the
-    cross-validation fold). Fails when there are fewer than ``k`` donors.
+    cross-validation fold), null being a value. Fails when there are fewer than ``k`` donors.
     """
-    spark = queries.sparkSession
-    checkpoint_dir(spark)
-    features = list(features)
+    features, exclude_equal = list(features), list(exclude_equal)
+    extra = list(dict.fromkeys([*exclude_equal, *donor_cols]))
     q_all = _prefixed(queries, query_key, features, "q_", exclude_equal)
-    # Queries with identical features (and exclusion values) have identical neighbours:
-    # solve one representative per vector, then fan the result out to every query. A
-    # hot spot of queries then costs one search instead of one per query.
-    vector = [f"q_{f}" for f in features] + [f"q_{c}" for c in exclude_equal]
-    reps = q_all.groupBy(*vector).agg(F.min("q_key").alias("q_key")).checkpoint(eager=True)
-    q = reps.select("q_key", *vector)
-    d = _prefixed(donors, donor_key, features, "d_", list(exclude_equal) + list(donor_cols))
-    # Donors with identical features (and exclusion values) are interchangeable except
-    # for their key, which breaks ties: no query can use more than the k smallest keys
-    # of such a group, so the rest are dropped before any pairing. This keeps a hot
-    # spot (many sales at one address) from pairing with every query around it.
-    same = Window.partitionBy(*[f"d_{f}" for f in features], *[f"d_{c}" for c in exclude_equal]).orderBy("d_key")
-    d = d.withColumn("_dup", F.row_number().over(same)).filter(F.col("_dup") <= k).drop("_dup").checkpoint(eager=True)
-    n_donors = d.count()
-    if n_donors < k:
-        raise ValueError(f"need at least {k} donors, found {n_donors}")
-    stats = d.agg(*[F.min(f"d_{f}").alias(f"lo_{f}") for f in features],
-                  *[F.max(f"d_{f}").alias(f"hi_{f}") for f in features]).first()
-    qstats = q.agg(*[F.min(f"q_{f}").alias(f"lo_{f}") for f in features],
-                   *[F.max(f"q_{f}").alias(f"hi_{f}") for f in features]).first()
-    if qstats[0] is None:
-        return _empty_result(spark, query_key, donor_cols, d)
-    span = 0.0
-    for f in features:
-        lo = min(stats[f"lo_{f}"], qstats[f"lo_{f}"])
-        hi = max(stats[f"hi_{f}"], qstats[f"hi_{f}"])
-        span += (hi - lo) ** 2
-    max_distance = math.sqrt(span)
-    ix, iy = features[0], features[1]
-    ints = [f for f in integer_features if f in features]
-    pieces = []
-    remaining = q
-    n_remaining = q.count()
-    for r in search_radii(start_radius or min(1.0, 8.0 * math.sqrt(k / n_donors)), growth, INTEGER_LEVELS if ints else 0):
-        final_round = r >= max_distance
-        if final_round:
-            # the block now spans every possible distance: all donors are candidates
-            r = max_distance * (1.0 + 1e-9) + 1e-9
-        exact = ints if r * r < INTEGER_LEVELS else []
-        steps = integer_steps(len(exact), r)
-        # cell side by squared step length, with room for rounding
-        sides = {m: math.sqrt(max(r * r - m, 0.0)) * (1 + 1e-9) + 1e-9 for m in {sum(x * x for x in s) for s in steps}}
-
-        def scale(m: int, step=()) -> F.Column:
-            return F.struct(F.lit(m).alias("m"), F.lit(sides[m]).alias("side"),
-                            *[F.lit(x).alias(f) for f, x in zip(exact, step)])
-
-        keys = ["_m", "_cx", "_cy", *[f"_k_{f}" for f in exact]]
-        dc = (d.withColumn("_s", F.explode(F.array(*map(scale, sides))))
-               .withColumns({"_m": F.col("_s.m"), "_cx": F.floor(F.col(f"d_{ix}") / F.col("_s.side")),
-                             "_cy": F.floor(F.col(f"d_{iy}") / F.col("_s.side")),
-                             **{f"_k_{f}": F.col(f"d_{f}") for f in exact}}).drop("_s"))
-        around = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-        qc = (remaining.withColumn("_s", F.explode(F.array(*[scale(sum(x * x for x in s), s) for s in steps])))
-                       .withColumn("_o", F.explode(around))
-                       .withColumns({"_m": F.col("_s.m"),
-                                     "_cx": F.floor(F.col(f"q_{ix}") / F.col("_s.side")) + F.col("_o.dx"),
-                                     "_cy": F.floor(F.col(f"q_{iy}") / F.col("_s.side")) + F.col("_o.dy"),
-                                     **{f"_k_{f}": F.col(f"q_{f}") + F.col(f"_s.{f}") for f in exact}}).drop("_s", "_o"))
-        needed = qc.select(*keys).distinct()
-        # at most nine cells per remaining query and step: a proven bound for the broadcast
-        needed = (F.broadcast(needed) if n_remaining * 9 * len(steps) <= MAX_BROADCAST_ROWS
-                  else broadcast_if_small(needed))
-        cand = qc.join(dc.join(needed, keys, "left_semi"), keys)
-        cand = cand.withColumn("distance", distance_expr(features)).filter(F.col("distance") <= F.lit(r))
-        for c in exclude_equal:
-            cand = cand.filter(~F.col(f"q_{c}").eqNullSafe(F.col(f"d_{c}")))
-        # rank <= k alone lets Spark keep only k candidates per query in each task
-        # before the shuffle; the candidate count comes from a map-side-combined count
-        w = Window.partitionBy("q_key").orderBy(F.col("distance"), F.col("d_key"))
-        ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        if not final_round:
-            found = cand.groupBy("q_key").agg(F.count(F.lit(1)).alias("_found")).filter(F.col("_found") >= k)
-            ranked = ranked.join(found.select("q_key"), "q_key", "left_semi")
-        done = ranked.select(
-            F.col("q_key"), F.col("rank").cast("int"), F.col("d_key"), "distance",
-            *[F.col(f"d_{c}") for c in donor_cols]).checkpoint(eager=True)
-        pieces.append(done)
-        if final_round:
-            break
-        remaining = remaining.join(done.select("q_key").distinct(), "q_key", "left_anti").checkpoint(eager=True)
-        n_remaining = remaining.count()
-        if n_remaining == 0:
-            break
-    out = reduce(lambda a, b: a.unionByName(b), pieces)
-    left = q_all.select(F.col("q_key").alias("_orig"), *[F.col(c).alias(f"_l{i}") for i, c in enumerate(vector)])
-    right = reps.select(F.col("q_key").alias("_rep"), *[F.col(c).alias(f"_r{i}") for i, c in enumerate(vector)])
-    fan = left.join(right, [F.col(f"_l{i}").eqNullSafe(F.col(f"_r{i}")) for i in range(len(vector))]) \
-              .select("_orig", "_rep")
-    out = (out.withColumnRenamed("q_key", "_rep").join(fan, "_rep")
-              .withColumnRenamed("_orig", "q_key").drop("_rep"))
-    return out.withColumnRenamed("q_key", query_key).withColumnRenamed("d_key", "donor_id")
-
-
-def _empty_result(spark, query_key, donor_cols, d):
-    fields = [f"{query_key} long", "rank int", "donor_id long", "distance double"]
-    base = spark.createDataFrame([], ", ".join(fields))
-    for c in donor_cols:
-        base = base.withColumn(f"d_{c}", F.lit(None).cast(d.schema[f"d_{c}"].dataType))
-    return base
+    # Queries with equal features have the same neighbours: one of them is searched for all.
+    vector = [f"q_{c}" for c in features + exclude_equal]
+    reps = materialize(q_all.groupBy(*vector).agg(F.min("q_key").alias("q_key")), "queries")
+    same = Window.partitionBy(*[f"d_{c}" for c in features + exclude_equal]).orderBy("d_key")
+    d = materialize(_prefixed(donors, donor_key, features, "d_", extra)
+                    .withColumn("_copy", F.row_number().over(same)).filter(F.col("_copy") <= k).drop("_copy"), "donors")
+    n = d.count()
+    if n < k:
+        raise ValueError(f"need at least {k} donors, found {n}")
+
+    one_in = -(-n // SAMPLE_ROWS)
+    d_features, q_features = [f"d_{f}" for f in features], [f"q_{f}" for f in features]
+    sample = d.filter(F.pmod(F.xxhash64("d_key"), F.lit(one_in)) == 0).select(*d_features).toPandas().to_numpy()
+    tree = CellTree(sample, max(CELL_ROWS * len(sample) / n, MIN_SAMPLE_ROWS_OF_CELL))
+
+    @F.arrow_udf("int")
+    def cell(*columns: pa.Array) -> pa.Array:
+        return pa.array(tree.cells(_features(columns)))
+
+    d = materialize(d.withColumn("cell", cell(*d_features)), "donor-cells")
+    boxes = d.groupBy("cell").agg(*[g(c).alias(f"{g.__name__}_{c}") for g in (F.min, F.max) for c in d_features]).toPandas()
+    tree.set_boxes(boxes["cell"].to_numpy(), *np.split(boxes.iloc[:, 1:].to_numpy(), 2, axis=1))
+
+    @F.arrow_udf("array<int>")
+    def cells_around(own: pa.Array, limit: pa.Array, *columns: pa.Array) -> pa.Array:
+        rows, cells = tree.cells_within(_features(columns), limit.to_numpy(zero_copy_only=False))
+        new = cells != own.to_numpy(zero_copy_only=False)[rows]
+        return pa.ListArray.from_arrays(np.searchsorted(rows[new], np.arange(len(own) + 1)).astype(np.int32), cells[new])
+
+    asked = reps.withColumn("cell", cell(*q_features)).withColumn("limit", F.lit(float("inf")))
+    first = materialize(_search_cells(asked, d, k, features, exclude_equal, donor_cols), "first-neighbours")
+    limits = first.groupBy("q_key").agg(F.when(F.count("*") >= k, F.max("distance")).alias("reach"))
+    further = (asked.drop("limit").join(limits, "q_key", "left").withColumn("limit", F.coalesce("reach", F.lit(float("inf"))))
+               .withColumn("cell", F.explode(cells_around("cell", "limit", *q_features))).drop("reach"))
+    found = first.union(_search_cells(materialize(further, "visits"), d, k, features, exclude_equal, donor_cols))
+    rank = F.row_number().over(Window.partitionBy("q_key").orderBy("distance", "d_key"))
+    found = found.withColumn("rank", rank).filter(F.col("rank") <= k)
+
+    left = q_all.select(F.col("q_key").alias("_own"), *[F.col(c).alias(f"_l{i}") for i, c in enumerate(vector)])
+    right = reps.select(F.col("q_key"), *[F.col(c).alias(f"_r{i}") for i, c in enumerate(vector)])
+    alike = left.join(right, [F.col(f"_l{i}").eqNullSafe(F.col(f"_r{i}")) for i in range(len(vector))]).select("_own", "q_key")
+    return found.join(alike, "q_key").select(F.col("_own").alias(query_key), "rank", F.col("d_key").alias("donor_id"), "distance",
+                                             *[f"d_{c}" for c in donor_cols])
+
+
+def _search_cells(asked: DataFrame, donors: DataFrame, k: int, features: list, exclude_equal: list, donor_cols) -> DataFrame:
+    """Up to k neighbours in the named ``cell`` for each row of ``asked``: ``q_key``, ``d_key``, ``distance`` and donor columns."""
+    crowds = asked.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks"))
+    crowds = materialize(crowds, "cells")
+    mine = asked.join(crowds, "cell").withColumn("block", F.pmod(F.xxhash64("q_key"), F.col("blocks")).cast("int")).drop("blocks")
+    theirs = donors.join(crowds, "cell").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    fields = [asked.schema["q_key"], donors.schema["d_key"], T.StructField("distance", T.DoubleType()),
+              *[donors.schema[f"d_{c}"] for c in donor_cols]]
+
+    def search(q: pa.Table, d: pa.Table) -> pa.Table:
+        equal = []
+        for c in exclude_equal if len(q) and len(d) else []:
+            codes, _ = pd.factorize(pd.concat([q[f"q_{c}"].to_pandas(), d[f"d_{c}"].to_pandas()]))
+            equal.append((codes[:len(q)], codes[len(q):]))
+        x, y = (_features([t[f"{p}_{f}"] for f in features]) for t, p in ((q, "q"), (d, "d"))) if len(q) and len(d) else (np.zeros((0, 1)),) * 2
+        rows, near, distance = nearest_in_cell(x, q["limit"].to_numpy(), y, d["d_key"].to_numpy(), equal, k) if len(x) else ([], [], [])
+        rows, near = pa.array(rows, pa.int64()), pa.array(near, pa.int64())
+        return pa.table([q["q_key"].take(rows), d["d_key"].take(near), pa.array(distance, pa.float64()),
+                         *[d[f"d_{c}"].take(near) for c in donor_cols]], names=[f.name for f in fields])
+
+    return (mine.groupBy("cell", "block").cogroup(theirs.groupBy("cell", "block")).applyInArrow(search, T.StructType(fields)))
 
 
 def knn_regress(neighbours: DataFrame, query_key: str, value: str, weights: str = "distance",

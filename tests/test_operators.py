@@ -10,6 +10,7 @@ from bilby.operators import clustering
 from bilby.operators.clustering import ValueSums, assign_1d, choose_k_1d, kmeans_1d
 from bilby.operators.features import long_features, pca, principal_components
 from bilby.operators.joins import blend
+from bilby.operators import neighbors
 from bilby.operators.neighbors import knn_join
 from bilby.operators.quantiles import approx_quantiles, exact_quantiles
 from bilby.operators.ranking import row_index
@@ -45,14 +46,17 @@ def _brute(queries, donors, k, exclude=False):
 
 @pytest.mark.parametrize("grid", [False, True])
 @pytest.mark.parametrize("exclude", [False, True])
-def test_knn_equals_brute_force(spark, grid, exclude):
+@pytest.mark.parametrize("cell_rows", [10, 512])
+def test_knn_equals_brute_force(spark, monkeypatch, grid, exclude, cell_rows):
+    monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(neighbors, "BLOCK_QUERIES", 5)
     rows = _points(120, 7, grid=grid)
     schema = "id long, a double, b double, c double, fold int"
     q = spark.createDataFrame(rows[:40], schema).repartition(3)
     d = spark.createDataFrame(rows[40:] if not exclude else rows, schema).repartition(5)
     k = 6
     got = knn_join(q, d, k, features=["a", "b", "c"], query_key="id", donor_key="id",
-                   exclude_equal=["fold"] if exclude else (), integer_features=("c",) if grid else ())
+                   exclude_equal=["fold"] if exclude else ())
     got_map = {}
     for r in got.collect():
         got_map.setdefault(r.id, []).append((r.rank, r.donor_id))
@@ -189,7 +193,7 @@ def test_knn_with_repeated_queries_and_donors(spark):
     q = spark.createDataFrame(rows[:30] + rows[60:80], schema)
     d = spark.createDataFrame(rows[30:60] + rows[80:], schema)
     got = {}
-    for r in knn_join(q, d, 8, features=["a", "b", "c"], query_key="id", donor_key="id", integer_features=()).collect():
+    for r in knn_join(q, d, 8, features=["a", "b", "c"], query_key="id", donor_key="id").collect():
         got.setdefault(r.id, []).append((r.rank, r.donor_id))
     want = _brute(rows[:30] + rows[60:80], rows[30:60] + rows[80:], 8)
     assert {k: [dn for _, dn in sorted(v)] for k, v in got.items()} == want
