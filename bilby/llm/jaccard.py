@@ -97,13 +97,15 @@ def least_matches(threshold: float, n: int, probability: float) -> int:
 
 
 def signatures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Per distinct text with words: ``key``, ``values`` (a byte per MinHash value), ``bands``."""
+    """Per distinct text: ``key``, ``values`` (a byte per MinHash value), ``bands``; a text without words has nulls."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, body in zip(batch.column(0).to_pylist(), batch.column(1)):
                 grams = shingles(body.as_py())
-                if len(grams):
+                if not len(grams):
+                    rows.append((key, None, None))
+                else:
                     least = min_hashes(grams)
                     mixed = least.reshape(BANDS, ROWS) * _FACTORS[:ROWS]
                     bands = (mixed.sum(axis=1, dtype=np.uint64) ^ np.arange(BANDS, dtype=np.uint64)) * _FACTORS[ROWS]
@@ -221,15 +223,14 @@ def compare_all(sets: list[np.ndarray], side: np.ndarray, threshold: float) -> t
     return similar, first
 
 
-def linked_texts(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
+def linked_texts(docs: DataFrame, signed: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """Texts (keys ``a``), others ``b`` that they are linked with, directly or through others, from the
     threshold on, and ``n``, the rows of other texts that are similar themselves.
 
     A text has a row for each task that compared it, and its ``n`` is their sum. The pairs join
     each class, but are not all of its pairs.
     """
-    pairs = candidate_pairs(materialize(signatures(docs, text), "signatures"), threshold)
-    roots = materialize(components(pairs), "groups")
+    roots = components(candidate_pairs(signed.filter("values is not null"), threshold))
     groups = roots.union(roots.select("root", "root").distinct()).toDF("key", "root")
     # Copies are merged before the join, so that no key is hot in it.
     texts = materialize(docs.filter(F.col(text).isNotNull())
@@ -274,17 +275,19 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         around = edges.union(edges.select("b", "a")).toDF("node", "near")
         least = around.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("root"))
+        # Written, so that Spark can split a node with very many neighbours in the join.
+        least = materialize(least, "least")
         large = (around.filter("near > node").join(least, "node")
                  .select(F.col("near").alias("node"), F.col("root").alias("near")).distinct())
         large = materialize(large.filter("node != near"), "edges")
-        least = large.groupBy("node").agg(F.min("near").alias("root"))
+        least = materialize(large.groupBy("node").agg(F.min("near").alias("root")), "least")
         small = (large.join(least, "node").select(F.explode(F.array("node", "near")).alias("a"), F.col("root").alias("b"))
                  .filter("a != b").distinct())
         small = materialize(small, "edges")
         # Every node has one edge, to a node without any, once the components are stars.
         if small.count() == small.select("a").distinct().count() and small.join(
                 small.select(F.col("a").alias("b")).distinct(), "b", "left_semi").isEmpty():
-            return small.toDF("node", "root")
+            return small.toDF("node", "root")  # a written table
         edges = small
 
 
@@ -295,8 +298,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Texts without words are like no other row, nor are ids missing from the result.
     """
-    links = materialize(linked_texts(docs, text, threshold), "links")
-    own, classes = _classes(docs, doc_id, text, links)
+    signed = materialize(signatures(docs, text), "signatures")
+    links = materialize(linked_texts(docs, signed, text, threshold), "links")
+    own, classes = _classes(docs, doc_id, text, signed, links)
     others = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     texts = materialize(own.filter("node is not null").groupBy("node", "root").agg((F.count("*") - 1).alias("copies"))
                         .join(others, "node", "left").withColumn("n_links", F.col("copies") + F.coalesce("n", F.lit(0)))
@@ -307,11 +311,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def _classes(docs: DataFrame, doc_id: str, text: str, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    roots = components(links)
-    worded = F.when(F.col(text).rlike(r"(?U)\w"), text_key(F.col(text)))
-    own = materialize(docs.select(F.col(doc_id).alias("doc_id"), worded.alias("node")).join(roots, "node", "left")
-                      .select("doc_id", "node", F.coalesce("root", "node").alias("root")), "classes")
+def _classes(docs: DataFrame, doc_id: str, text: str, signed: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    nodes = components(links).withColumn("words", F.lit(True)).union(
+        signed.filter("values is null").select("key", F.lit(None).cast("binary"), F.lit(False)))
+    own = docs.select(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("node")).join(nodes, "node", "left")
+    own = own.withColumn("node", F.when(F.coalesce("words", F.lit(True)), F.col("node")))
+    own = materialize(own.select("doc_id", "node", F.coalesce("root", "node").alias("root")), "classes")
     classes = own.filter("root is not null").groupBy("root").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("rows"), F.min(F.struct("doc_id", "node")).alias("first"))
     # Written, so that rows meet their class straight from a shuffle, where Spark splits a large class.
@@ -321,12 +326,18 @@ def _classes(docs: DataFrame, doc_id: str, text: str, links: DataFrame) -> tuple
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          threshold: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each class: that of the least id. Texts without words all stay."""
-    own, classes = _classes(docs, doc_id, text, linked_texts(docs, text, threshold))
+    signed = materialize(signatures(docs, text), "signatures")
+    own, classes = _classes(docs, doc_id, text, signed, linked_texts(docs, signed, text, threshold))
     surplus = materialize(
         own.join(classes, "root").groupBy(F.col("doc_id").alias("__class_id"), F.col("node").alias("__class_node"))
         .agg(F.min(F.struct("doc_id", "node").eqNullSafe(F.col("first"))).alias("__class_first"), F.count("*").alias("__class_rows"))
         .filter("not __class_first or __class_rows > 1"), "surplus")
-    marked = docs.join(surplus, F.col(doc_id).eqNullSafe(F.col("__class_id")) & (text_key(F.col(text)) == F.col("__class_node")), "left")
-    columns = docs.columns
-    once = marked.filter("__class_first").dropDuplicates(["__class_id", "__class_node"])  # the first row itself is repeated
-    return marked.filter("__class_node is null").select(columns).union(once.select(columns))
+    same = F.col(doc_id).eqNullSafe(F.col("__class_id")) & (text_key(F.col(text)) == F.col("__class_node"))
+    # Surplus rows are as many as copies, so this is planned as a merge at every size.
+    kept = docs.join(surplus.hint("merge"), same, "left_anti")
+    repeated = surplus.filter("__class_first")
+    if repeated.isEmpty():
+        return kept
+    # The first row itself occurs more than once.
+    once = docs.join(repeated, same).dropDuplicates(["__class_id", "__class_node"])
+    return kept.union(once.select(docs.columns))

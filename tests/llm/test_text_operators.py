@@ -49,13 +49,24 @@ def test_contamination_equals_window_search(spark):
     assert decontamination.contamination_report(docs, bench.limit(0)).filter("contaminated").isEmpty()
 
 
-def test_boilerplate_lines_go_but_copies_stay(spark):
-    pages = [f"Menu\n{prose(i, 30)}\n  Menu" for i in range(20)] + ["Menu", None, "", prose(50, 40), prose(50, 40)]
-    docs = documents(spark, pages)
-    got = {r.doc_id: r for r in boilerplate.drop_boilerplate(docs, max_ratio=0.5).collect()}
-    for i, page in enumerate(pages):
-        own = prose(i, 30) if i < 20 else page  # the page that is all menu is no content with boilerplate
-        assert (got[i].text, got[i].n_dropped_lines) == (own, 2 if i < 20 else 0)
+def test_boilerplate_equals_line_counts(spark):
+    long = [f"{prose(70 + i, 12)}" for i in range(12)]
+    copies = ["\n".join([*long[:i], prose(90 + i, 12), *long[i + 1:]]) for i in range(12)]  # a line of each is edited
+    pages = [*(f"Menu\n{prose(i, 30)}\n  Menu\nContact" for i in range(20)), *copies, *ODD_TEXTS, "Menu", "Contact\nMenu\n" + prose(60, 9_000)]
+    docs = documents(spark, pages * 2)  # exact copies count once
+    real = {p: [x for x in p.split("\n") if x.strip(" ")] for p in pages if p is not None}
+
+    def ratio(line, of):
+        return sum(line.strip(" ") in {x.strip(" ") for x in real[p]} for p in of)
+
+    frequent = {x.strip(" ") for own in real.values() for x in own if ratio(x, real) > max(4, 0.1 * len(real))}
+    own_text = [p for p, lines in real.items() if sum(len(x) for x in lines if x.strip(" ") in frequent) <= 0.7 * sum(map(len, lines))]
+    bad = {x for x in frequent if ratio(x, own_text) > max(4, 0.1 * len(real))}
+    assert bad == {"Menu", "Contact"} and frequent > bad
+    for r in boilerplate.drop_boilerplate(docs, max_ratio=0.1).collect():
+        lines = [] if (page := pages[r.doc_id % len(pages)]) is None else page.split("\n")
+        kept = [x for x in lines if x.strip(" ") not in bad]
+        assert (r.text, r.n_dropped_lines) == (None if page is None else "\n".join(kept), len(lines) - len(kept))
     assert boilerplate.drop_boilerplate(docs.limit(0)).isEmpty()
 
 
