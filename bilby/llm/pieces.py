@@ -30,10 +30,20 @@ MARKER = "▁"
 # A character without a piece costs this much more than the worst piece.
 UNKNOWN_COST = 10.0
 # Words kept per Python worker, and as many older ones that go when these are full.
-MAX_KEPT_WORDS = 150_000
+MAX_KEPT_WORDS = 300_000
 # Places tried for a state's followers before the search no longer starts at the first free one.
 MAX_TRIES = 32
-WORDS = re.compile(r" *[^ ]+| +")
+
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Splits a text where no piece continues: before spaces, and between letters and other characters.
+
+    Letters that some piece joins with other characters count as others. ``pieces`` have spaces at
+    their start only.
+    """
+    joining = {c for p in pieces if re.search(r"[\W\d_]", p.lstrip(" ")) for c in re.findall(r"[^\W\d_]", p)}
+    others = re.escape("".join(sorted(joining)))
+    return re.compile(rf" *[^\W\d_{others}]+| *(?:[^\w ]|[\d_{others}])+| +")
 
 
 @dataclass
@@ -97,7 +107,10 @@ class UnigramModel:
         self.bytes = [b"" if i in skip else p.replace(MARKER, " ").encode() for i, p in enumerate(pieces)]
         if crossing := [p for i, p in enumerate(pieces) if i not in skip and MARKER in p.lstrip(MARKER)]:
             raise ValueError(f"pieces must have no {MARKER} after other characters, as {crossing[0]!r} has")
+        self.words = word_pattern(p.decode() for p in self.bytes)
         self.trie = build_trie({p: i for i, p in enumerate(self.bytes) if p})
+        self.next = [b + 1 for b in self.trie.base]
+        self.longest = max(map(len, self.bytes))
         self.unknown = min(s for i, s in enumerate(scores) if i not in skip) - UNKNOWN_COST
         for b, i in enumerate(byte_ids):
             self.bytes[i] = bytes([b])
@@ -108,22 +121,25 @@ class UnigramModel:
     def segment(self, word: str) -> list[int]:
         """Viterbi over the word's bytes; of equal totals the one with the longest last piece wins."""
         text = word.encode("utf-8", "surrogatepass")
-        n, base, check, value, scores = len(text), self.trie.base, self.trie.check, self.trie.value, self.scores
+        n, first, check, value, scores = len(text), self.next, self.trie.check, self.trie.value, self.scores
         best, back = [-math.inf] * (n + 1), [-1] * (n + 1)
         best[0] = 0.0
         for i in range(n):
             here = best[i]
             if here == -math.inf:  # inside a character
                 continue
-            state = 0
-            for j in range(i, n):
-                following = base[state] + text[j] + 1
+            state, end = 0, i
+            for byte in text[i:i + self.longest]:
+                following = first[state] + byte
                 if check[following] != state:
                     break
                 state = following
+                end += 1
                 piece = value[state]
-                if piece >= 0 and here + scores[piece] > best[j + 1]:
-                    best[j + 1], back[j + 1] = here + scores[piece], piece
+                if piece >= 0:
+                    total = here + scores[piece]
+                    if total > best[end]:
+                        best[end], back[end] = total, piece
             # Bytes cost more than any piece, so they matter only where no piece ends.
             end = i + (1 if text[i] < 0x80 else 2 if text[i] < 0xE0 else 3 if text[i] < 0xF0 else 4)
             if best[end] == -math.inf:
@@ -157,7 +173,7 @@ class UnigramModel:
         if not text:
             return np.zeros(0, dtype=np.int32)
         get, make = self.kept.get, self._segment_kept
-        return np.frombuffer(b"".join([get(w) or make(w) for w in WORDS.findall(" " + text)]), dtype=np.int32)
+        return np.frombuffer(b"".join([get(w) or make(w) for w in self.words.findall(" " + text)]), dtype=np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids, without the leading space that encoding adds."""
