@@ -1,30 +1,78 @@
-"""Matching text against phrase and alias tables.
+"""Matching text against phrase and alias tables, by literal and case-sensitive substrings.
 
-Lexicons are small lookup tables. When a lexicon is at most ``MAX_INLINE_TERMS``
-terms it is read once and compiled into literal ``contains`` tests, which run inside
-generated code in the scan stage. Larger lexicons are matched with a broadcast
-nested-loop join instead, so no lexicon size is turned away.
+When a lexicon is at most ``MAX_INLINE_TERMS`` terms it is read once and compiled into literal
+``contains`` tests, which run inside generated code in the scan stage. For larger ones tasks build
+an Aho-Corasick automaton, which finds all terms in one pass over a text, however many there are.
+Both give the same results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bilby.functions.text import contains_any
-from bilby.operators.joins import MAX_BROADCAST_ROWS
 from bilby.session import checkpoint_dir
 
 MAX_INLINE_TERMS = 2_000
+# Terms of one automaton; a larger lexicon gets several, and each text is passed to all of them.
+AUTOMATON_TERMS = 1_000_000
+
+
+# The last automaton by name, kept by a Python worker from task to task.
+_AUTOMATA: dict[str, object] = {}
+
+
+def _automaton(name: str, terms: Broadcast):
+    import ahocorasick
+
+    if name not in _AUTOMATA:
+        _AUTOMATA.clear()
+        built = ahocorasick.Automaton()
+        for term, entities in terms.value.items():
+            built.add_word(term, entities)
+        built.make_automaton()
+        _AUTOMATA[name] = built
+    return _AUTOMATA[name]
+
 
+def entities_in(text_col: str, lexicon: DataFrame, entity_col: str = "entity", term_col: str = "alias") -> Column:
+    """The entities, as text and each once, with a term in the text; none for a null text.
 
-def lexicon_side(lexicon: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A lexicon prepared as the broadcast side of a theta join, after checking that
-    its size is bounded (a theta join against an unbounded side would pair every row)."""
-    n = lexicon.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"lexicon has more than {max_rows} rows; too large to match against every row")
-    return F.broadcast(lexicon)
+    An empty term is in every text. Null terms and entities don't count.
+    """
+    terms = lexicon.select(F.col(entity_col).cast("string").alias("entity"), F.col(term_col).alias("term")).dropna().distinct()
+    parts = -(-terms.count() // AUTOMATON_TERMS)
+    found = [F.array().cast("array<string>")]
+    for part in range(parts):
+        by_term: dict[str, list[str]] = {}
+        for entity, term in terms.filter(F.pmod(F.xxhash64("term"), F.lit(parts)) == part).toLocalIterator():
+            by_term.setdefault(term, []).append(entity)
+        always = by_term.pop("", [])
+        found.append(_finder(lexicon.sparkSession.sparkContext.broadcast(by_term), always)(F.col(text_col)))
+    return F.array_distinct(F.concat(*found))
+
+
+def _finder(terms: Broadcast, always: list[str]):
+    name = uuid.uuid4().hex
+
+    @F.arrow_udf("array<string>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = _automaton(name, terms)
+        for texts in batches:
+            hits = []
+            for text in texts.to_pylist():
+                own = dict.fromkeys(always if text is not None else [])
+                for _, entities in automaton.iter(text) if text and len(automaton) else ():
+                    own.update(dict.fromkeys(entities))
+                hits.append(list(own))
+            yield pa.array(hits, pa.list_(pa.string()))
+    return find
 
 
 def small_lookup(df: DataFrame, cols, max_rows: int = MAX_INLINE_TERMS):
@@ -46,22 +94,8 @@ def where_any_phrase(df: DataFrame, text_col: str, phrases: DataFrame, role: str
     terms = phrase_terms(phrases, role)
     if terms is not None:
         return df.filter(contains_any(text_col, terms))
-    lex = lexicon_side(phrases.filter(F.col("role") == role).select(F.col("phrase").alias("_term")).distinct())
-    return df.join(lex, F.col(text_col).contains(F.col("_term")), "left_semi")
-
-
-def flag_any_phrase(df: DataFrame, text_col: str, phrases: DataFrame, role: str, name: str) -> DataFrame:
-    """Boolean column: the text holds a phrase of the role."""
-    terms = phrase_terms(phrases, role)
-    if terms is not None:
-        return df.withColumn(name, contains_any(text_col, terms))
-    keyed = with_row_key(df)
-    lex = lexicon_side(phrases.filter(F.col("role") == role).select(F.col("phrase").alias("_term")).distinct())
-    hits = (keyed.select("_row", text_col)
-                 .join(lex, F.col(text_col).contains(F.col("_term")), "left_semi")
-                 .select("_row").withColumn(name, F.lit(True)))
-    return (keyed.join(hits, "_row", "left")
-                 .withColumn(name, F.coalesce(F.col(name), F.lit(False))).drop("_row"))
+    found = entities_in(text_col, phrases.filter(F.col("role") == role).select("phrase", F.lit("any").alias("entity")), "entity", "phrase")
+    return df.filter(F.size(found) > 0)
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
@@ -85,14 +119,5 @@ def entity_terms(lexicon: DataFrame, entity_col: str, term_col: str):
 
 def match_lexicon(df: DataFrame, text_col: str, lexicon: DataFrame, entity_col: str = "entity",
                   term_col: str = "alias") -> DataFrame:
-    """Theta join: one output row per input row and entity with a term in the text.
-
-    The lexicon is broadcast; each input row is compared with every term, and hits are
-    reduced to one per (row, entity).
-    """
-    keyed = with_row_key(df)
-    lex = lexicon_side(lexicon.select(F.col(entity_col).alias("_entity"), F.col(term_col).alias("_term")).distinct())
-    hits = (keyed.select("_row", text_col)
-                 .join(lex, F.col(text_col).contains(F.col("_term")))
-                 .select("_row", "_entity").distinct())
-    return keyed.join(hits, "_row").withColumnRenamed("_entity", entity_col).drop("_row")
+    """One output row per input row and entity with a term in the text."""
+    return df.withColumn(entity_col, F.explode(entities_in(text_col, lexicon, entity_col, term_col)))

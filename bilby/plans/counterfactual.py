@@ -15,7 +15,9 @@ from bilby.functions.numbers import round_even
 from bilby.functions.times import period_start
 from bilby.operators import models as M
 from bilby.operators.features import label_encode, level_name, levels_of, one_hot
+from bilby.plans.imputation import impute_prices_of
 from bilby.plans.sales import usable_sales
+from bilby.session import materialize
 from bilby.sources.tables import read_table
 
 CUTOFF = "2020-01-01"
@@ -74,3 +76,22 @@ def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     return (df.groupBy(period_start("sale_date", "week").alias("week_start"))
               .agg(F.count(F.lit(1)).alias("sales"), F.avg("price").alias("actual_mean"),
                    F.avg("predicted_price").alias("predicted_mean")))
+
+
+def completed_vs_predicted_of(sales: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """Weekly means of the completed prices and of what earlier sales predict from ``cutoff`` on.
+
+    Completed sales are written before the forest is trained on them, and so are the predicted ones.
+    Sales before the cutoff, or without a feature, keep their price.
+    """
+    completed = materialize(usable_sales(impute_prices_of(sales).select(*sales.columns, "imputed")), "completed-sales")
+    predicted, _ = predicted_sales_of(completed.drop("sale_date"), cutoff)
+    priced = completed.join(predicted.select("sale_id", "predicted_price"), "sale_id", "left")
+    priced = materialize(priced.withColumn("predicted_price", F.coalesce("predicted_price", "price")), "predicted-sales")
+    return priced.groupBy(period_start("sale_date", "week").alias("week_start")).agg(
+        F.count("*").alias("sales"), F.avg("price").alias("completed_mean"), F.avg("predicted_price").alias("predicted_mean"))
+
+
+def completed_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
+    """The price study end to end: complete prices, predict 2020 from earlier sales, compare both weekly."""
+    return completed_vs_predicted_of(read_table(spark, root, "property_sales"))

@@ -17,6 +17,7 @@ from bilby.operators.features import distance_features
 from bilby.operators.neighbors import SALE_FEATURES, knn_join, knn_regress, predictions_for_every_k
 from bilby.operators.sampling import shuffled_folds
 from bilby.plans.sales import USABLE_SQL_CTE, status, with_sale_date
+from bilby.session import scratch_path
 from bilby.sources.tables import read_table
 
 K = 36
@@ -84,8 +85,10 @@ def impute_prices_of(sales: DataFrame, k: int = K) -> DataFrame:
 
 
 def impute_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Completed sales: missing prices filled by distance-weighted 36-nearest donors."""
-    return impute_prices_of(read_table(spark, root, "property_sales")).select("sale_id", "price", "imputed")
+    """Completed sales, written with all their columns: missing prices filled by distance-weighted 36-nearest donors."""
+    out = scratch_path(spark, "completed-sales")
+    write_completed_sales(spark, root, out)
+    return spark.read.parquet(out).select("sale_id", "price", "imputed")
 
 
 IMPUTE_PRICES_SQL = _FEATURES_SQL + """,

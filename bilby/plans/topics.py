@@ -10,7 +10,9 @@ the scan stage, and each report is one aggregation with a tiny final shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bilby.functions.numbers import RATIO_DIGITS, report_value
@@ -18,10 +20,11 @@ from bilby.functions.text import contains_all, contains_any
 from bilby.functions.times import tweet_hour
 from bilby.operators.aggregates import shares
 from bilby.operators.joins import broadcast_if_small, left_join_null_safe
-from bilby.operators.lexicon import (entity_terms, lexicon_side, phrase_terms, small_lookup, where_any_phrase,
+from bilby.operators.lexicon import (entities_in, entity_terms, phrase_terms, small_lookup, where_any_phrase,
                                      with_row_key)
 from bilby.operators.ranking import stack_labelled, top_n_per_group
 from bilby.plans.tweets import hashtag_list
+from bilby.session import materialize, scratch_path
 from bilby.sources.logs import log_month
 from bilby.sources.tables import read_table
 
@@ -220,7 +223,7 @@ def team_mentions(topic: DataFrame, aliases: DataFrame, phrases: DataFrame, by=(
     lex, everyone = entity_terms(aliases, "team", "alias"), entity_terms(universe, "team", "alias")
     excl_terms = phrase_terms(phrases, "exclude")
     if lex is None or everyone is None or excl_terms is None:
-        return _team_mentions_joined(topic, aliases, phrases, by, universe)
+        return _team_mentions_searched(topic, aliases, phrases, by, universe)
     all_terms = [a for terms in everyone.values() for a in terms]
     excluded = contains_any("text", excl_terms)
     teams = sorted(lex)
@@ -234,23 +237,18 @@ def team_mentions(topic: DataFrame, aliases: DataFrame, phrases: DataFrame, by=(
                                                F.when(F.col("_den") > 0, F.col("_den")).cast("double"))).drop("_den")
 
 
-def _team_mentions_joined(topic, aliases, phrases, by, universe):
-    """Same result for lexicons too large to inline: broadcast theta joins of keyed
-    topic rows against the alias and exclusion tables."""
-    keyed = with_row_key(topic.select("text", *by))
-    excl = lexicon_side(phrases.filter(F.col("role") == "exclude").select(F.col("phrase").alias("_term")).distinct())
-    flagged = keyed.join(excl, F.col("text").contains(F.col("_term")), "left_semi").select("_row")
-    lex = lexicon_side(aliases.select(F.col("team").alias("_team"), F.col("alias").alias("_term")).distinct())
-    hits = (keyed.join(lex, F.col("text").contains(F.col("_term")))
-                 .select(*by, "_row", F.col("_team").alias("team")).distinct())
-    everyone = lexicon_side(universe.select(F.col("alias").alias("_term")).distinct())
-    den = (keyed.join(everyone, F.col("text").contains(F.col("_term")), "left_semi")
-                .groupBy(*by).agg(F.count(F.lit(1)).alias("_den")))
-    counts = (hits.join(flagged, "_row", "left_anti")
-                  .groupBy(*by, "team").agg(F.count(F.lit(1)).alias("mentions")))
-    teams = lexicon_side(aliases.select("team").distinct())
-    groups = keyed.select(*by).distinct() if by else None
-    grid = groups.crossJoin(teams) if by else teams
+def _team_mentions_searched(topic, aliases, phrases, by, universe):
+    """Same result for lexicons too large to inline."""
+    excluded = phrases.filter(F.col("role") == "exclude")
+    found = topic.select(*by, entities_in("text", aliases, "team", "alias").alias("_teams"),
+                         (F.size(entities_in("text", universe, "team", "alias")) > 0).alias("_any"),
+                         (F.size(entities_in("text", excluded, "role", "phrase")) > 0).alias("_excluded"))
+    found = materialize(found, "mentions")
+    den = found.groupBy(*by).agg(F.count_if("_any").alias("_den"))
+    counts = (found.filter(~F.col("_excluded")).select(*by, F.explode("_teams").alias("team"))
+              .groupBy(*by, "team").agg(F.count(F.lit(1)).alias("mentions")))
+    teams = aliases.select("team").distinct()
+    grid = found.select(*by).distinct().crossJoin(teams) if by else teams
     keys = [*by, "team"]
     out = left_join_null_safe(grid, counts, keys).withColumn("mentions", F.coalesce("mentions", F.lit(0)).cast("long"))
     out = left_join_null_safe(out, den, by) if by else out.crossJoin(F.broadcast(den))
@@ -319,15 +317,11 @@ def exclusion_effect_of(tweets: DataFrame, phrases: DataFrame, aliases: DataFram
     lex = small_lookup(aliases.filter(F.col("team") == team), ["alias"])
     excl = phrase_terms(phrases, "exclude")
     if lex is None or excl is None:
-        keyed = with_row_key(topic.select("text"))
-        team_terms = lexicon_side(aliases.filter(F.col("team") == team).select(F.col("alias").alias("_term")).distinct())
-        excl_terms = lexicon_side(phrases.filter(F.col("role") == "exclude").select(F.col("phrase").alias("_term")).distinct())
-        named = keyed.join(team_terms, F.col("text").contains(F.col("_term")), "left_semi")
-        excluded = named.join(excl_terms, F.col("text").contains(F.col("_term")), "left_semi").select("_row")
-        kept = named.join(excluded, "_row", "left_anti")
-        return (named.agg(F.count(F.lit(1)).alias("mentions_all"))
-                     .crossJoin(F.broadcast(kept.agg(F.count(F.lit(1)).alias("mentions_kept"))))
-                     .select(F.lit(team).alias("team"), "mentions_all", "mentions_kept"))
+        named = F.size(entities_in("text", aliases.filter(F.col("team") == team), "team", "alias")) > 0
+        excluded = F.size(entities_in("text", phrases.filter(F.col("role") == "exclude"), "role", "phrase")) > 0
+        found = topic.select(named.alias("named"), excluded.alias("excluded"))
+        return found.agg(F.count_if("named").alias("mentions_all"), F.count_if(F.expr("named and not excluded")).alias("mentions_kept")) \
+                    .select(F.lit(team).alias("team"), "mentions_all", "mentions_kept")
     terms = [r[0] for r in lex]
     names = contains_any("text", terms)
     return topic.agg(F.count_if(names).alias("mentions_all"),
@@ -359,7 +353,6 @@ def pair_popularity_of(tweets: DataFrame, phrases: DataFrame, pairs: DataFrame)
         return _pair_popularity_joined(topic, pairs)
     rows = sorted(rows, key=lambda r: r[0])
     names = [contains_all("text", [a, b]) for _, a, b in rows]
-    from functools import reduce
     any_pair = reduce(lambda x, y: x | y, names) if names else F.lit(False)
     one = topic.agg(F.count_if(any_pair).alias("_den"), *[F.count_if(c).alias(f"_m{i}") for i, c in enumerate(names)])
     structs = [F.struct(F.lit(pid).cast("long").alias("pair_id"), F.lit(f"{a} VS {b}").alias("label"),
@@ -370,10 +363,11 @@ def pair_popularity_of(tweets: DataFrame, phrases: DataFrame, pairs: DataFrame)
 
 
 def _pair_popularity_joined(topic: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Same result for pair tables too large to inline: a broadcast theta join."""
-    keyed = with_row_key(topic.select("text"))
-    side = lexicon_side(pairs.select("pair_id", "team_a", "team_b").distinct())
-    hits = keyed.join(side, F.col("text").contains(F.col("team_a")) & F.col("text").contains(F.col("team_b")))
+    """Same result for pair tables too large to inline: rows meet the pairs of the teams in their text."""
+    names = pairs.select(F.explode(F.array("team_a", "team_b")).alias("name"))
+    keyed = with_row_key(topic.select(entities_in("text", names, "name", "name").alias("_names")))
+    hits = (keyed.withColumn("team_a", F.explode("_names")).join(pairs.select("pair_id", "team_a", "team_b").distinct(), "team_a")
+            .filter(F.array_contains("_names", F.col("team_b"))))
     den = hits.select("_row").distinct().agg(F.count(F.lit(1)).alias("_den"))
     counts = hits.groupBy("pair_id").agg(F.count(F.lit(1)).alias("mentions"))
     out = (pairs.select("pair_id", F.concat_ws(" VS ", "team_a", "team_b").alias("label"))
@@ -548,3 +542,92 @@ SELECT lang, count(*)::BIGINT AS tweets, count(*) FILTER (WHERE place.country IS
   (count(*) FILTER (WHERE place.country IS NOT NULL))::DOUBLE / count(*)::DOUBLE AS geotag_rate
 FROM topic GROUP BY lang
 """
+
+
+def match_share_of_voice_of(tweets: DataFrame, phrases: DataFrame, aliases: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per match: topic rows naming either team, and how many name each without an exclusion phrase."""
+    excluded = F.size(entities_in("text", phrases.filter(F.col("role") == "exclude"), "role", "phrase")) > 0
+    found = materialize(topic_rows(tweets, phrases).select(entities_in("text", aliases, "team", "alias").alias("teams"),
+                                                           excluded.alias("excluded")), "named-teams")
+    named = found.select(F.explode("teams").alias("team"), "teams", "excluded")
+    counts = named.groupBy("team").agg(F.count("*").alias("rows"), F.count_if(~F.col("excluded")).alias("mentions"))
+    matches = pairs.select("pair_id", "team_a", "team_b")
+    both = (named.withColumnRenamed("team", "team_a").join(matches, "team_a").filter(F.array_contains("teams", F.col("team_b")))
+            .groupBy("pair_id").agg(F.count("*").alias("both")))
+    sides = matches.join(both, "pair_id", "left")
+    for side in "ab":
+        sides = sides.join(counts.toDF(f"team_{side}", f"rows_{side}", f"mentions_{side}"), f"team_{side}", "left")
+    sides = sides.fillna(0, ["both", "rows_a", "rows_b", "mentions_a", "mentions_b"]).withColumn("universe", F.expr("rows_a + rows_b - both"))
+    return sides.select("pair_id", "team_a", "team_b", "universe", "mentions_a", "mentions_b",
+                        *[F.try_divide(F.col(f"mentions_{s}").cast("double"), F.col("universe").cast("double")).alias(f"rate_{s}") for s in "ab"])
+
+
+def match_share_of_voice(spark: SparkSession, root: str) -> DataFrame:
+    """How the topic tweets about either side of each match divide between its two teams."""
+    return match_share_of_voice_of(*[read_table(spark, root, t) for t in ("tweets", "phrases", "team_aliases", "team_pairs")])
+
+
+MATCH_SHARE_OF_VOICE_SQL = f"""
+WITH {TOPIC_SQL_CTE},
+f AS MATERIALIZED (SELECT [a.team FOR a IN (SELECT list(DISTINCT {{'team': team, 'alias': alias}}) FROM team_aliases) IF contains(topic.text, a.alias)] AS teams,
+        EXISTS (SELECT 1 FROM phrases p WHERE p.role = 'exclude' AND contains(topic.text, p.phrase)) AS excl FROM topic),
+c AS (SELECT pair_id, team_a, team_b,
+        count(*) FILTER (WHERE list_contains(teams, team_a) OR list_contains(teams, team_b))::BIGINT AS universe,
+        count(*) FILTER (WHERE NOT excl AND list_contains(teams, team_a))::BIGINT AS mentions_a,
+        count(*) FILTER (WHERE NOT excl AND list_contains(teams, team_b))::BIGINT AS mentions_b
+      FROM team_pairs LEFT JOIN f ON true GROUP BY 1, 2, 3)
+SELECT *, mentions_a::DOUBLE / nullif(universe, 0)::DOUBLE AS rate_a, mentions_b::DOUBLE / nullif(universe, 0)::DOUBLE AS rate_b FROM c
+"""
+
+
+def tournament_report_of(tweets: DataFrame, phrases: DataFrame, aliases: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Teams, matches, languages, countries, months and top accounts in one table, ranked within each ``report``."""
+    topic = materialize(topic_rows(tweets, phrases), "topic")
+    top = top_accounts_of(topic)
+    none = F.lit(None).cast("double")
+    by_tweets = [F.desc("tweets"), F.asc_nulls_first("label")]
+    accounts = [(name, top.filter(flag).select(F.col("name").alias("label"), "tweets", none.alias("value"), "rank"), ["rank"])
+                for name, flag in (("verified", F.col("verified")), ("unverified", ~F.col("verified")))]
+    reports = [("teams", team_mentions(topic, aliases, phrases).select(F.col("team").alias("label"), F.col("mentions").alias("tweets"), "rate"), by_tweets),
+               ("matches", pair_popularity_of(topic, phrases, pairs).select("label", F.col("mentions").alias("tweets"), "rate"), by_tweets),
+               ("languages", language_share_of(topic).select("lang", "tweets", "proportion"), by_tweets),
+               ("countries", country_share_of(topic).select("country", "tweets", "proportion"), by_tweets),
+               ("months", monthly_volume_of(tweets, phrases).select("month", "tweets", none), ["label"]), *accounts]
+    ranked = []
+    for name, rows, order in reports:
+        rows = rows.toDF("label", "tweets", "value", *rows.columns[3:]).withColumn("report", F.lit(name))
+        ranked.append(rows.select("report", F.row_number().over(Window.partitionBy("report").orderBy(*order)).alias("rank"), "label", "tweets", "value"))
+    return reduce(DataFrame.union, ranked)
+
+
+def tournament_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole tournament report from the raw logs, written as one CSV folder per report and returned."""
+    from bilby.sources.files import write_csv
+
+    found = materialize(tournament_report_of(*[read_table(spark, root, t) for t in ("tweets", "phrases", "team_aliases", "team_pairs")]), "report")
+    write_csv(found, scratch_path(spark, "tournament-report"), partition_by="report")
+    return found
+
+
+def topic_home_countries_of(tweets: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Topic rows by the country on most tweets of their account; null where that is unknown."""
+    places = tweets.select(F.col("user.id").alias("author"), F.col("place.country").alias("home")).dropna().groupBy("author", "home").count()
+    homes = places.groupBy("author").agg(F.min_by("home", F.struct(-F.col("count"), "home")).alias("home"))
+    topic = topic_rows(tweets, phrases).groupBy(F.col("user.id").alias("author")).agg(
+        F.count("*").alias("tweets"), F.count("place.country").alias("geotagged"))
+    return topic.join(homes, "author", "left").groupBy(F.col("home").alias("country")).agg(
+        F.sum("tweets").alias("tweets"), F.sum("geotagged").alias("geotagged"), F.count("author").alias("accounts"))
+
+
+def topic_home_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tournament's audience lives, by the other geotags of each account."""
+    return topic_home_countries_of(read_table(spark, root, "tweets"), read_table(spark, root, "phrases"))
+
+
+TOPIC_HOME_COUNTRIES_SQL = f"""
+WITH {TOPIC_SQL_CTE},
+c AS (SELECT "user".id AS author, place.country AS country, count(*) AS n FROM tweets WHERE "user".id IS NOT NULL AND place.country IS NOT NULL GROUP BY 1, 2),
+h AS (SELECT author, country FROM c QUALIFY row_number() OVER (PARTITION BY author ORDER BY n DESC, country) = 1)
+SELECT h.country, count(*)::BIGINT AS tweets, count(place.country)::BIGINT AS geotagged, count(DISTINCT "user".id)::BIGINT AS accounts
+FROM topic LEFT JOIN h ON h.author = "user".id GROUP BY 1
+"""

@@ -199,7 +199,19 @@ def test_large_lexicon_join_path_equals_inlined_tests(spark, monkeypatch):
     by_month_joined = sorted(map(tuple, topics.team_popularity_by_month_of(tw, ph, al).collect()), key=str)
     assert joined == inline and by_month_joined == by_month_inline
     plan = topics.topic_rows(tw, ph)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" in plan
+    assert "ArrowEvalPython" in plan
+
+
+@pytest.mark.parametrize("automaton_terms", [3, 1_000_000])
+def test_lexicon_search_equals_contains(spark, monkeypatch, automaton_terms):
+    import bilby.operators.lexicon as lexicon
+    monkeypatch.setattr(lexicon, "AUTOMATON_TERMS", automaton_terms)
+    texts = ["she sells sea shells", "he", "", None, "日本 s", "SHE", "x he\n\u3000he"]
+    terms = [("a", "he"), ("a", "she"), ("b", "hells"), ("b", "he"), ("c", "日本"), ("d", ""), ("e", None), (None, "sea"), ("f", "\u3000"), ("g", "zz")]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    lex = spark.createDataFrame(terms, "entity string, alias string")
+    got = sorted((r.id, r.entity) for r in lexicon.match_lexicon(df, "text", lex).collect())
+    assert got == sorted({(i, e) for i, t in enumerate(texts) for e, a in terms if None not in (t, e, a) and a in t})
 
 
 def test_team_rates_with_a_universe_and_a_null_month(spark, monkeypatch):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bilby.plans import (clusters, counterfactual, imputation, ingest, modelling, prep, sales, selection,
+from bilby.plans import (clusters, counterfactual, imputation, ingest, modelling, network, prep, sales, selection, topics,
                          tweets)
 from bilby.sources.tables import read_table
 from tests.conftest import data_dir
@@ -189,3 +189,60 @@ def test_two_pass_least_squares_cv_equals_per_fold_fits(spark):
     assert fast.keys() == slow.keys()
     for key in fast:
         assert fast[key] == pytest.approx(slow[key], rel=1e-6)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_reply_threads_equal_union_of_links(spark, dataset):
+    root = data_dir(dataset)
+    rows = read_table(spark, root, "tweets").select("tweet_id", F.col("in_reply_to_status_id").alias("to"), F.col("user.id").alias("author")).collect()
+    rows = [tuple(r) for r in rows] + [(i + 1, i, i % 7) for i in range(9_000_000, 9_000_300)]  # a long made-up chain
+    near = {}
+    for a, b, _ in rows:
+        if b is not None and a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    thread = {}
+    for start in sorted(near):
+        todo = [start] if start not in thread else []
+        while todo:
+            if (x := todo.pop()) not in thread:
+                thread[x] = start
+                todo += near[x]
+    want = {}
+    for a, _, author in rows:
+        if a in thread:
+            ids, people = want.setdefault(thread[a], (set(), set()))
+            ids.add(a)
+            people |= {author} - {None}
+    table = spark.createDataFrame(rows, "tweet_id long, in_reply_to_status_id long, author long").withColumn(
+        "user", F.struct(F.col("author").alias("id")))
+    got = {r.thread_id: (r.tweets, r.authors) for r in network.reply_threads_of(table).collect()}
+    assert got == {t: (len(ids), len(people)) for t, (ids, people) in want.items()}
+
+
+def test_tournament_report_stacks_the_single_reports(spark):
+    root = data_dir("sf0.01")
+    got = {}
+    for r in topics.tournament_report(spark, root).collect():
+        got.setdefault(r.report, []).append((r["rank"], r.label, r.tweets, r.value))
+    assert all([x[0] for x in sorted(rows)] == list(range(1, len(rows) + 1)) for rows in got.values())
+    for name, query in (("teams", topics.team_popularity), ("matches", topics.pair_popularity), ("languages", topics.language_share),
+                        ("countries", topics.country_share), ("months", topics.monthly_volume)):
+        rows = [r.asDict() for r in query(spark, root).collect()]
+        want = {(r.get("label") or r.get("team") or r.get("lang") or r.get("country") or r.get("month"), r.get("mentions", r.get("tweets")),
+                 r.get("rate", r.get("proportion"))) for r in rows}
+        assert {x[1:] for x in got[name]} == want
+    top = topics.top_accounts(spark, root).collect()
+    assert {x[:3] for x in got["verified"]} == {(r["rank"], r.name, r.tweets) for r in top if r.verified}
+
+
+def test_completed_and_predicted_weeks(spark):
+    root = data_dir("sf0.01")
+    weeks = counterfactual.completed_vs_predicted(spark, root).toPandas().sort_values("week_start")
+    completed = imputation.impute_prices(spark, root).filter("price > 0").count()
+    assert weeks["sales"].sum() == completed
+    early = weeks["week_start"].astype(str) < "2019-12-25"
+    assert np.allclose(weeks["completed_mean"][early], weeks["predicted_mean"][early])
+    late = weeks[weeks["week_start"].astype(str) >= "2020-01-01"]
+    means = [np.average(late[c], weights=late["sales"]) for c in ("completed_mean", "predicted_mean")]
+    assert means[1] == pytest.approx(means[0], rel=0.25)

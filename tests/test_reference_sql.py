@@ -2,7 +2,7 @@
 
 import pytest
 
-from bilby.plans import exports, imputation, modelling, prep, sales, topics, tweets
+from bilby.plans import exports, imputation, modelling, network, prep, sales, topics, tweets
 from tests.conftest import data_dir
 from tests.oracle import compare, duckdb_views
 
@@ -81,6 +81,13 @@ PAIRS = {
     "weekly_price_and_cases": (sales.weekly_price_and_cases, sales.WEEKLY_PRICE_AND_CASES_SQL),
     "local_price_outliers": (sales.local_price_outliers, sales.LOCAL_PRICE_OUTLIERS_SQL),
     "encode_model_table": (modelling.encode_model_table, modelling.ENCODE_MODEL_TABLE_SQL),
+    "author_profiles": (network.author_profiles, network.AUTHOR_PROFILES_SQL),
+    "retweet_reach": (network.retweet_reach, network.RETWEET_REACH_SQL),
+    "related_hashtags": (network.related_hashtags, network.RELATED_HASHTAGS_SQL),
+    "trending_hashtags": (network.trending_hashtags, network.TRENDING_HASHTAGS_SQL),
+    "log_audit": (network.log_audit, network.LOG_AUDIT_SQL),
+    "match_share_of_voice": (topics.match_share_of_voice, topics.MATCH_SHARE_OF_VOICE_SQL),
+    "topic_home_countries": (topics.topic_home_countries, topics.TOPIC_HOME_COUNTRIES_SQL),
     "attach_cases": (modelling.attach_cases, modelling.ATTACH_CASES_SQL),
     "train_test_split": (modelling.train_test_split, modelling.TRAIN_TEST_SPLIT_SQL),
     "validation_split": (modelling.validation_split, modelling.VALIDATION_SPLIT_SQL),
