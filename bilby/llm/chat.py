@@ -18,6 +18,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 # Tokens of a window, and how many of them may repeat earlier turns.
 BUDGET = 2_048
 HISTORY = 256
+PIECE = 1_000
 
 
 def escape(text: Column) -> Column:
@@ -37,42 +38,66 @@ def _unescape_role(role: Column) -> Column:
     return unescape(F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")))
 
 
-def count_tokens(text: Column) -> Column:
-    """An estimate: a token for every four characters, and four for the turn's marks."""
-    return F.ceil(F.length(text) / 4) + 4
+def count_tokens(role: Column, text: Column) -> Column:
+    """An estimate: a token for every four bytes of the formatted turn, its marks included."""
+    marks = len(f"{START}\n{END}\n")
+    return F.ceil((F.octet_length(_escape_role(role)) + F.octet_length(escape(text)) + marks) / 4)
 
 
-def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def _windows_of(sizes: Column, limit: Column, history: int) -> Column:
+    """The window of each part, by filling one after the other. All but the first leave room for history,
+    unless a single part needs it."""
+    def add(state: Column, size: Column) -> Column:
+        room = F.when(state["window"] == 0, limit).otherwise(limit - history)
+        fits = (state["used"] == 0) | (state["used"] + size <= room)
+        window = F.when(fits, state["window"]).otherwise(state["window"] + 1)
+        return F.struct((F.when(fits, state["used"]).otherwise(0) + size).alias("used"), window.alias("window"),
+                        F.array_append(state["found"], window).alias("found"))
+
+    def add_some(state: Column, start: Column) -> Column:
+        # An array is copied whenever it grows, so a long conversation gets its result piece by piece.
+        piece = F.aggregate(F.slice(sizes, start, PIECE), F.struct(state["used"], state["window"], none.alias("found")), add)
+        return let(piece, lambda p: F.struct(p["used"], p["window"], F.concat(state["found"], p["found"]).alias("found")))
+
+    none, zero = F.array().cast("array<long>"), F.lit(0).cast("long")
+    return F.aggregate(F.sequence(F.lit(1), F.size(sizes), F.lit(PIECE)),
+                       F.struct(zero.alias("used"), zero.alias("window"), none.alias("found")), add_some)["found"]
+
+
+def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: str | None = None) -> DataFrame:
     """Windows of ``conv_id, turn, role, text`` rows: ``conv_id``, ``window`` (from 0), ``formatted``,
     ``loss`` (start and length of the targets within ``formatted``, in characters) and
     ``n_repeated`` (turns at its start that earlier windows have too).
 
+    The column ``tokens`` has the tokens of each formatted turn; without it they are estimated.
     Null texts and roles count as empty; rows of equal turn are ordered by role and text. A
     window exceeds the budget only by a single turn that is longer itself.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+                        (F.col(tokens) if tokens else F.lit(None)).cast("long").alias("tokens"))
+    rows = rows.withColumn("tokens", F.coalesce("tokens", count_tokens(F.col("role"), F.col("text"))))
     rows = rows.withColumn("n", F.row_number().over(order))
     opening = (F.col("n") == 1) & (F.col("role") == "system")
     rows = rows.withColumn("system", F.first(F.when(opening, F.col("text"))).over(so_far))
-    rows = rows.withColumn("tokens", F.when(opening, F.lit(0)).otherwise(count_tokens(F.col("text"))))
+    rows = rows.withColumn("kept", F.coalesce(F.first(F.when(opening, F.col("tokens"))).over(so_far), F.lit(0)))
+    rows = rows.withColumn("tokens", F.when(opening, F.lit(0)).otherwise(F.col("tokens")))
     rows = rows.withColumn("end", F.sum("tokens").over(so_far))
-    limit = F.lit(budget) - F.coalesce(count_tokens(F.col("system")), F.lit(0))
+    limit = F.lit(budget) - F.col("kept")
     # A question and the answers up to the next one stay together, or else at least the first answer.
     asks = F.col("role") != "assistant"
     rows = rows.withColumn("part", F.sum(asks.cast("int")).over(so_far))
     first = F.coalesce(~asks & F.lag(asks).over(order) & (F.col("tokens") + F.lag("tokens").over(order) <= limit), F.lit(False))
     whole = F.sum("tokens").over(Window.partitionBy("conv_id", "part")) <= limit
     rows = rows.withColumn("starts", asks | ~(whole | first)).withColumn("part", F.sum(F.col("starts").cast("int")).over(so_far))
-    part = Window.partitionBy("conv_id", "part")
-    rows = rows.withColumns({"from": F.min(F.col("end") - F.col("tokens")).over(part), "to": F.max("end").over(part)})
-    # The first block has no history and so its room too. A part that crosses the end of its block is a window of its own.
-    room = F.greatest(limit - history, F.lit(1))
-    block = F.greatest(F.floor((F.col("from") - history) / room), F.lit(0))
-    rows = rows.withColumn("place", 2 * block + (F.col("to") > (block + 1) * room + history).cast("int"))
-    rows = rows.withColumn("new", (F.lag("place").over(order) != F.col("place")).cast("int"))
-    rows = rows.withColumn("window", F.coalesce(F.sum("new").over(so_far), F.lit(0)))
+    # Only the parts' sizes are gathered to be dealt to windows.
+    sizes = rows.groupBy("conv_id", "part").agg(F.sum("tokens").alias("size"), F.first("kept").alias("kept")).groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("part", "size"))).alias("parts"), F.max("kept").alias("kept"))
+    placed = sizes.select(F.col("conv_id").alias("of"), F.explode(F.arrays_zip(
+        F.col("parts.part").alias("part"), _windows_of(F.col("parts.size"), limit, history).alias("window"))).alias("at"))
+    placed = placed.select("of", F.col("at.part").alias("at"), "at.window")
+    rows = rows.join(placed, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))).drop("of", "at")
     rows = rows.withColumn("last", F.max("end").over(Window.partitionBy("conv_id", "window")))
     following = F.sum("tokens").over(Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, 1))
     rows = rows.withColumn("free", F.least(F.lit(history), limit - following))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bilby.llm.expressions import text_key
+from bilby.operators.graph import connected_components
 from bilby.session import materialize
 
 SIMILARITY = 0.8
@@ -230,8 +231,7 @@ def linked_texts(docs: DataFrame, signed: DataFrame, text: str = "text", thresho
     A text has a row for each task that compared it, and its ``n`` is their sum. The pairs join
     each class, but are not all of its pairs.
     """
-    roots = components(candidate_pairs(signed.filter("values is not null"), threshold))
-    groups = roots.union(roots.select("root", "root").distinct()).toDF("key", "root")
+    groups = connected_components(candidate_pairs(signed.filter("values is not null"), threshold)).withColumnRenamed("node", "key")
     # Copies are merged before the join, so that no key is hot in it.
     texts = materialize(docs.filter(F.col(text).isNotNull())
                         .select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
@@ -264,33 +264,6 @@ def linked_texts(docs: DataFrame, signed: DataFrame, text: str = "text", thresho
     return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a binary, b binary, n long")
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of edges ``a``, ``b``: each ``node`` with its component's least ``root``.
-
-    Alternates two steps until nothing changes: every node links its larger neighbours, then
-    itself and its smaller ones, to the least node around it. The number of rounds grows with
-    the logarithm of a component's size.
-    """
-    edges = materialize(edges.select("a", "b").filter("a != b").distinct(), "edges")
-    while True:
-        around = edges.union(edges.select("b", "a")).toDF("node", "near")
-        least = around.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("root"))
-        # Written, so that Spark can split a node with very many neighbours in the join.
-        least = materialize(least, "least")
-        large = (around.filter("near > node").join(least, "node")
-                 .select(F.col("near").alias("node"), F.col("root").alias("near")).distinct())
-        large = materialize(large.filter("node != near"), "edges")
-        least = materialize(large.groupBy("node").agg(F.min("near").alias("root")), "least")
-        small = (large.join(least, "node").select(F.explode(F.array("node", "near")).alias("a"), F.col("root").alias("b"))
-                 .filter("a != b").distinct())
-        small = materialize(small, "edges")
-        # Every node has one edge, to a node without any, once the components are stars.
-        if small.count() == small.select("a").distinct().count() and small.join(
-                small.select(F.col("a").alias("b")).distinct(), "b", "left_semi").isEmpty():
-            return small.toDF("node", "root")  # a written table
-        edges = small
-
-
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            threshold: float = SIMILARITY) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the least id that it is linked with, directly or through
@@ -312,7 +285,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
 
 def _classes(docs: DataFrame, doc_id: str, text: str, signed: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    nodes = components(links).withColumn("words", F.lit(True)).union(
+    nodes = connected_components(links).withColumn("words", F.lit(True)).union(
         signed.filter("values is null").select("key", F.lit(None).cast("binary"), F.lit(False)))
     own = docs.select(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("node")).join(nodes, "node", "left")
     own = own.withColumn("node", F.when(F.coalesce("words", F.lit(True)), F.col("node")))

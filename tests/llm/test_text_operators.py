@@ -10,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bilby.llm import (boilerplate, chat, decontamination, identifiers, jaccard, pieces, quality, toxicity, url_rules, warc)
 from tests.llm.samples import DOCS, ODD_TEXTS, documents, prose
@@ -227,6 +228,20 @@ def test_answers_stay_with_their_question(spark):
     assert sum(len(w.targets) for w in windows) == 9 and Counter(w.conv_id for w in windows)[1] == 1
 
 
+def test_windows_are_full_but_within_budget(spark):
+    # Made-up turns of 100 and 300 tokens, one conversation in Chinese, and one with more turns than are dealt at a time.
+    texts = {1: ["x" * 400, "y" * 1200] * 20, 2: ["问" * 133, "答" * 400] * 20, 3: ["x" * 40, "y" * 80] * 900}
+    turns = [(c, i, ["user", "assistant"][i % 2], t) for c, own in texts.items() for i, t in enumerate(own)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.format_windows(rows).orderBy("conv_id", "window").collect()
+    sizes = {c: [len(w.formatted.encode()) / 4 for w in windows if w.conv_id == c] for c in texts}
+    for own in sizes.values():
+        assert max(own) <= chat.BUDGET and min(own[:-1]) >= 0.75 * chat.BUDGET
+    assert sum(len(w.loss) for w in windows) == 940
+    counted = chat.format_windows(rows.filter("conv_id = 1").withColumn("n_tokens", F.lit(1000)), tokens="n_tokens")
+    assert counted.count() == 20
+
+
 def test_personal_data_spans(spark):
     # Invented addresses, numbers and keys.
     key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
