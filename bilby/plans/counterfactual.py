@@ -15,6 +15,7 @@ from bilby.functions.numbers import round_even
 from bilby.functions.times import period_start
 from bilby.operators import models as M
 from bilby.operators.features import label_encode, level_name, levels_of, one_hot
+from bilby.operators.joins import attach_columns
 from bilby.plans.imputation import impute_prices_of
 from bilby.plans.sales import usable_sales
 from bilby.session import materialize
@@ -86,7 +87,7 @@ def completed_vs_predicted_of(sales: DataFrame, cutoff: str = CUTOFF) -> DataFra
     """
     completed = materialize(usable_sales(impute_prices_of(sales).select(*sales.columns, "imputed")), "completed-sales")
     predicted, _ = predicted_sales_of(completed.drop("sale_date"), cutoff)
-    priced = completed.join(predicted.select("sale_id", "predicted_price"), "sale_id", "left")
+    priced = attach_columns(completed, predicted.select("sale_id", "predicted_price"), "sale_id")
     priced = materialize(priced.withColumn("predicted_price", F.coalesce("predicted_price", "price")), "predicted-sales")
     return priced.groupBy(period_start("sale_date", "week").alias("week_start")).agg(
         F.count("*").alias("sales"), F.avg("price").alias("completed_mean"), F.avg("predicted_price").alias("predicted_mean"))

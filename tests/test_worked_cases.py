@@ -291,3 +291,19 @@ def test_stalled_markets_keep_null_markets_apart(spark):
         at, at | {"date_sold": "2020-04-01 00:00:00"}, at | {"bedrooms": 2, "date_sold": "2020-05-01 00:00:00", "price": None}])
     got = [tuple(r) for r in S.stalled_markets_of(rows).collect()]
     assert got == [("Sydney", "Sydney 1", None, 2, 2, dt.date(2020, 1, 5), 200_000.0)]
+
+
+def test_small_column_and_row_helpers(spark):
+    from bilby.functions.numbers import to_number
+    from bilby.functions.text import strip_text, token
+    from bilby.functions.times import date_key
+    from bilby.operators.joins import attach_columns, keep_matching
+    from bilby.operators.ranking import preview, top_k
+    df = spark.createDataFrame([(1, "a.b.a", "3.5", "2020-02-29"), (2, None, "x", None)], "id int, t string, n string, d string")
+    got = df.select(strip_text("t", "a."), token("t", ".", 1), token("t", ".", 5), to_number("n"), date_key(F.to_date("d"))).collect()
+    assert [tuple(r) for r in got] == [("b.a", "b", None, 3.5, 20200229), (None, None, None, None, None)]
+    other = spark.createDataFrame([(2, "y"), (2, "y"), (3, "z")], "id int, v string")
+    assert [(r.id, r.t) for r in keep_matching(df, other, "id").collect()] == [(2, None)]
+    assert sorted((r.id, r.v) for r in attach_columns(df, other.distinct(), "id").select("id", "v").collect()) == [(1, None), (2, "y")]
+    sizes = spark.createDataFrame([("b", 5), ("a", 5), ("c", 9), ("d", 1)], "k string, n int")
+    assert [r.k for r in top_k(sizes, "n", 3, keys=["k"]).collect()] == ["c", "a", "b"] and preview(sizes, 2).count() == 2
