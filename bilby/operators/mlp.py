@@ -1,10 +1,9 @@
-"""One-hidden-layer neural regressor trained on Spark by parameter averaging.
+"""One-hidden-layer neural regressor, trained on all rows at once.
 
-MLlib has no neural regressor. Each round ships the current weights to the tasks
-(a few thousand numbers); every partition runs a few epochs of mini-batch Adam on its
-own rows with NumPy inside ``mapInPandas`` and emits its weights and row count; the
-row-weighted mean is reduced on the executors element by element, so the driver
-receives one weight vector per round whatever the number of partitions. Features and the label are standardised with
+MLlib has no neural regressor. Every step sums the loss and its gradient over the whole table: tasks
+add up their rows batch by batch, Spark adds up the tasks, and the driver gets a few thousand
+numbers, from which L-BFGS chooses the next weights. So the model does not depend on how rows
+are spread over partitions, and a partition of any size fits. Features and the label are standardised with
 statistics from one aggregate. Only weights - never rows - travel to the driver.
 """
 
@@ -22,6 +21,10 @@ from pyspark.sql import functions as F
 # pandas but not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Passes over the data, and the latest steps that shape the next one.
+PASSES = 60
+MEMORY = 12
+
 
 def _init(n_in: int, hidden: int, seed: int):
     rng = np.random.default_rng(seed)
@@ -36,82 +39,90 @@ def _forward(w, x):
     return h, (h @ w[2] + w[3])[:, 0]
 
 
-def _local_train(w, x, y, epochs: int, batch: int, lr: float, alpha: float, seed: int):
-    w = [p.copy() for p in w]
-    m = [np.zeros_like(p) for p in w]
-    v = [np.zeros_like(p) for p in w]
-    b1, b2, eps, t = 0.9, 0.999, 1e-8, 0
-    rng = np.random.default_rng(seed)
-    n = len(y)
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        for s in range(0, n, batch):
-            idx = order[s:s + batch]
-            xb, yb = x[idx], y[idx]
-            h, out = _forward(w, xb)
-            err = (out - yb)[:, None] / len(idx)
-            g2 = h.T @ err + alpha * w[2]
-            g3 = err.sum(axis=0)
-            dh = (err @ w[2].T) * (h > 0)
-            g0 = xb.T @ dh + alpha * w[0]
-            g1 = dh.sum(axis=0)
-            t += 1
-            for i, g in enumerate((g0, g1, g2, g3)):
-                m[i] = b1 * m[i] + (1 - b1) * g
-                v[i] = b2 * v[i] + (1 - b2) * g * g
-                mh = m[i] / (1 - b1 ** t)
-                vh = v[i] / (1 - b2 ** t)
-                w[i] = w[i] - lr * mh / (np.sqrt(vh) + eps)
-    return w
-
-
-def fit_mlp(df: DataFrame, feature_cols, label: str, hidden: int = 100, rounds: int = 20,
-            local_epochs: int = 5, batch: int = 200, lr: float = 1e-3, alpha: float = 1e-4, seed: int = 1):
+def _flat(parts) -> np.ndarray:
+    return np.concatenate([np.ravel(p) for p in parts])
+
+
+def _shaped(flat: np.ndarray, n_in: int) -> list:
+    hidden = (len(flat) - 1) // (n_in + 2)
+    w0, b0, w1, b1 = np.split(flat, np.cumsum([n_in * hidden, hidden, hidden]))
+    return [w0.reshape(n_in, hidden), b0, w1.reshape(hidden, 1), b1]
+
+
+def _loss_and_gradient(w: list, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Rows, half their squared errors and the gradient, all summed over the rows."""
+    h, out = _forward(w, x)
+    err = (out - y)[:, None]
+    back = (err @ w[2].T) * (h > 0)
+    return _flat([[len(y), (err**2).sum() / 2], x.T @ back, back.sum(axis=0), h.T @ err, err.sum(axis=0)])
+
+
+class _Search:
+    """L-BFGS for one function: ``trial`` is the point to evaluate next, ``x`` the best so far."""
+
+    def __init__(self, x: np.ndarray):
+        self.x = self.trial = x
+        self.loss, self.step, self.pairs = None, 1.0, []
+
+    def tell(self, loss: float, gradient: np.ndarray) -> None:
+        """The loss and gradient at ``trial``."""
+        if self.loss is not None and not loss <= self.loss + 1e-4 * self.step * (self.gradient @ self.direction):
+            self.step *= 0.3
+        else:
+            if self.loss is not None:
+                s, y = self.trial - self.x, gradient - self.gradient
+                if s @ y > 1e-10 * (y @ y):
+                    self.pairs = [*self.pairs[1 - MEMORY:], (s, y)]
+            self.x, self.loss, self.gradient = self.trial, loss, gradient
+            self.direction = self._downhill()
+            self.step = 1.0 if self.pairs else 1.0 / max(1.0, np.linalg.norm(gradient))
+        self.trial = self.x + self.step * self.direction
+
+    def _downhill(self) -> np.ndarray:
+        q, shares = -self.gradient, []
+        for s, y in reversed(self.pairs):
+            shares.append((s @ q) / (s @ y))
+            q = q - shares[-1] * y
+        if self.pairs:
+            s, y = self.pairs[-1]
+            q = q * (s @ y) / (y @ y)
+        for (s, y), share in zip(self.pairs, reversed(shares)):
+            q = q + (share - (y @ q) / (s @ y)) * s
+        return q
+
+
+def _train(data: DataFrame, cols: list, scales: dict, hidden: int, passes: int, alpha: float, seed: int) -> dict:
+    """A network for each key of ``scales``, trained on the rows with another ``_fold``."""
+    start = _flat(_init(len(cols), hidden, seed))
+    weights = _flat([np.full_like(p, i % 2 == 0) for i, p in enumerate(_init(len(cols), hidden, seed))])  # without the biases
+    searches = {f: _Search(start) for f in scales}
+    data = data.cache()
+    for _ in range(passes):
+        trials = {f: _shaped(s.trial, len(cols)) for f, s in searches.items()}
+
+        def add_up(batches, trials=trials):
+            total = {}
+            for pdf in batches:
+                x, y, fold = pdf[cols].to_numpy(dtype=float), pdf["_y"].to_numpy(dtype=float), pdf["_fold"].to_numpy()
+                for f, w in trials.items():
+                    mu, sd, my, sy = scales[f]
+                    rows = fold != f
+                    total[f] = total.get(f, 0) + _loss_and_gradient(w, (x[rows] - mu) / sd, (y[rows] - my) / sy)
+            for f, values in total.items():
+                yield pd.DataFrame({"fold": f, "i": np.arange(len(values)), "v": values})
+
+        sums = data.mapInPandas(add_up, "fold int, i int, v double").groupBy("fold", "i").agg(F.sum("v").alias("v")).toPandas()
+        for f, part in sums.sort_values("i").groupby("fold"):
+            n, loss, *gradient = part["v"]
+            held = weights * searches[f].trial
+            searches[f].tell(loss / n + alpha / 2 * (held @ held), np.array(gradient) / n + alpha * held)
+    data.unpersist()
+    return {f: (_shaped(s.x, len(cols)), *scales[f]) for f, s in searches.items()}
+
+
+def fit_mlp(df: DataFrame, feature_cols, label: str, hidden: int = 100, passes: int = PASSES, alpha: float = 1e-4, seed: int = 1):
     """Train and return ``(weights, feature means, feature sds, label mean, label sd)``."""
-    cols = list(feature_cols)
-    stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)],
-                   F.avg(label).alias("my"), F.stddev_pop(label).alias("sy")).first()
-    mu = np.array([stats[f"m{i}"] for i in range(len(cols))], dtype=float)
-    sd = np.array([stats[f"s{i}"] or 1.0 for i in range(len(cols))], dtype=float)
-    sd[sd == 0] = 1.0
-    my, sy = float(stats["my"]), float(stats["sy"] or 1.0)
-    data = df.select(*[F.col(c).cast("double") for c in cols], F.col(label).cast("double").alias("_y")).cache()
-    w = _init(len(cols), hidden, seed)
-    shapes = [p.shape for p in w]
-    sizes = [p.size for p in w]
-    for rnd in range(rounds):
-        flat = np.concatenate([p.ravel() for p in w])
-
-        def train_partition(batches, flat=flat, rnd=rnd):
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames)
-            if len(pdf) == 0:
-                return
-            x = (pdf[cols].to_numpy(dtype=float) - mu) / sd
-            y = (pdf["_y"].to_numpy(dtype=float) - my) / sy
-            parts, off = [], 0
-            for shp, size in zip(shapes, sizes):
-                parts.append(flat[off:off + size].reshape(shp))
-                off += size
-            local = _local_train(parts, x, y, local_epochs, batch, lr, alpha, seed + rnd + len(y))
-            yield pd.DataFrame({"w": [np.concatenate([p.ravel() for p in local]).tolist()], "n": [len(y)]})
-
-        local = data.mapInPandas(train_partition, "w array<double>, n long")
-        # row-weighted mean of the partition weights, reduced on the executors
-        summed = (local.select("n", F.posexplode("w").alias("i", "v"))
-                       .groupBy("i").agg(F.sum(F.col("v") * F.col("n")).alias("s"), F.sum("n").alias("n"))
-                       .collect())
-        avg = np.zeros(sum(sizes))
-        for r in summed:
-            avg[r["i"]] = r["s"] / r["n"]
-        w, off = [], 0
-        for shp, size in zip(shapes, sizes):
-            w.append(avg[off:off + size].reshape(shp))
-            off += size
-    return w, mu, sd, my, sy
+    return fit_mlp_folds(df.withColumn("_all", F.lit(0)), "_all", feature_cols, label, hidden, passes, alpha, seed, [-1])[-1]
 
 
 def predict_mlp(df: DataFrame, model, feature_cols, name: str = "prediction") -> DataFrame:
@@ -129,73 +140,24 @@ def predict_mlp(df: DataFrame, model, feature_cols, name: str = "prediction") ->
     return df.mapInPandas(score, schema)
 
 
-def fit_mlp_folds(df: DataFrame, fold_col: str, feature_cols, label: str, hidden: int = 100, rounds: int = 20,
-                  local_epochs: int = 5, batch: int = 200, lr: float = 1e-3, alpha: float = 1e-4, seed: int = 1):
-    """Train one network per cross-validation fold in the same rounds.
+def fit_mlp_folds(df: DataFrame, fold_col: str, feature_cols, label: str, hidden: int = 100, passes: int = PASSES,
+                  alpha: float = 1e-4, seed: int = 1, folds: list | None = None) -> dict:
+    """Train one network per cross-validation fold, on the rows outside it, all in the same passes.
 
-    Each round is one pass: every partition trains, for each fold, a local copy on its
-    rows outside that fold, and the weights are averaged per fold on the executors.
-    Standardisation statistics of each fold's training rows are the totals minus the
-    fold's own sums. Returns ``{fold: model}`` as from ``fit_mlp``.
+    Standardisation statistics of each fold's training rows are the totals minus the fold's own
+    sums. Returns ``{fold: model}`` as from ``fit_mlp``; ``folds`` names others than those in the data.
     """
     cols = list(feature_cols)
     sums = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(cols + [label]):
         sums += [F.sum(F.col(c).cast("double")).alias(f"s{i}"), F.sum(F.col(c).cast("double") ** 2).alias(f"q{i}")]
-    per = {r[fold_col]: r for r in df.groupBy(fold_col).agg(*sums).collect()}
-    folds = sorted(per)
-    m = len(cols) + 1
-    tot_n = sum(r["n"] for r in per.values())
-    tot_s = np.array([sum(r[f"s{i}"] for r in per.values()) for i in range(m)])
-    tot_q = np.array([sum(r[f"q{i}"] for r in per.values()) for i in range(m)])
-    scale = {}
-    for f in folds:
-        n = tot_n - per[f]["n"]
-        mean = (tot_s - np.array([per[f][f"s{i}"] for i in range(m)])) / n
-        var = (tot_q - np.array([per[f][f"q{i}"] for i in range(m)])) / n - mean ** 2
-        sd = np.sqrt(np.maximum(var, 0.0))
+    per = {r[fold_col]: np.array(r[1:], dtype=float) for r in df.groupBy(fold_col).agg(*sums).collect()}
+    scales = {}
+    for f in folds or sorted(per):
+        n, *moments = sum(per.values()) - per.get(f, 0)
+        mean, square = np.array(moments[::2]) / n, np.array(moments[1::2]) / n
+        sd = np.sqrt(np.maximum(square - mean**2, 0.0))
         sd[sd == 0] = 1.0
-        scale[f] = (mean[:-1], sd[:-1], float(mean[-1]), float(sd[-1]))
-    data = df.select(F.col(fold_col).alias("_fold"), *[F.col(c).cast("double") for c in cols],
-                     F.col(label).cast("double").alias("_y")).cache()
-    init = _init(len(cols), hidden, seed)
-    shapes = [p.shape for p in init]
-    sizes = [p.size for p in init]
-    weights = {f: [p.copy() for p in init] for f in folds}
-    for rnd in range(rounds):
-        flat = {f: np.concatenate([p.ravel() for p in w]) for f, w in weights.items()}
-
-        def train_partition(batches, flat=flat, rnd=rnd):
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames)
-            for f in folds:
-                part = pdf[pdf["_fold"] != f]
-                if len(part) == 0:
-                    continue
-                mu, sd, my, sy = scale[f]
-                x = (part[cols].to_numpy(dtype=float) - mu) / sd
-                y = (part["_y"].to_numpy(dtype=float) - my) / sy
-                parts, off = [], 0
-                for shp, size in zip(shapes, sizes):
-                    parts.append(flat[f][off:off + size].reshape(shp))
-                    off += size
-                local = _local_train(parts, x, y, local_epochs, batch, lr, alpha, seed + rnd + len(y))
-                yield pd.DataFrame({"fold": [f], "w": [np.concatenate([p.ravel() for p in local]).tolist()],
-                                    "n": [len(y)]})
-
-        local = data.mapInPandas(train_partition, "fold int, w array<double>, n long")
-        summed = (local.select("fold", "n", F.posexplode("w").alias("i", "v"))
-                       .groupBy("fold", "i").agg(F.sum(F.col("v") * F.col("n")).alias("s"), F.sum("n").alias("n"))
-                       .collect())
-        avg = {f: np.zeros(sum(sizes)) for f in folds}
-        for r in summed:
-            avg[r["fold"]][r["i"]] = r["s"] / r["n"]
-        for f in folds:
-            w, off = [], 0
-            for shp, size in zip(shapes, sizes):
-                w.append(avg[f][off:off + size].reshape(shp))
-                off += size
-            weights[f] = w
-    return {f: (weights[f], *scale[f]) for f in folds}
+        scales[f] = (mean[:-1], sd[:-1], float(mean[-1]), float(sd[-1]))
+    data = df.select(F.col(fold_col).cast("int").alias("_fold"), *[F.col(c).cast("double") for c in cols], F.col(label).cast("double").alias("_y"))
+    return _train(data, cols, scales, hidden, passes, alpha, seed)

@@ -147,7 +147,7 @@ def test_mlp_recovers_a_planted_signal(spark):
     rows = [(float(i % 10), float((i * 7) % 13), 3.0 * (i % 10) - 2.0 * ((i * 7) % 13) + 0.1 * (i % 3))
             for i in range(2000)]
     df = spark.createDataFrame(rows, "a double, b double, y double").repartition(4)
-    model = fit_mlp(df, ["a", "b"], "y", hidden=20, rounds=10, local_epochs=10, lr=0.01)
+    model = fit_mlp(df, ["a", "b"], "y", hidden=20)
     m = {r.metric: r.value for r in regression_metrics(predict_mlp(df, model, ["a", "b"]), "y").collect()}
     assert m["r2"] > 0.9
 
@@ -293,13 +293,22 @@ def test_fold_networks_match_separate_training(spark):
     from bilby.operators.mlp import fit_mlp_folds
     rows = [(i % 3, float(i % 10), float((i * 7) % 13), 3.0 * (i % 10) - 2.0 * ((i * 7) % 13)) for i in range(900)]
     df = spark.createDataFrame(rows, "fold int, a double, b double, y double").repartition(3).cache()
-    joint = fit_mlp_folds(df, "fold", ["a", "b"], "y", hidden=8, rounds=3, local_epochs=2)
+    joint = fit_mlp_folds(df, "fold", ["a", "b"], "y", hidden=8, passes=6)
     for f in (0, 1, 2):
-        alone = fit_mlp(df.filter(F.col("fold") != f), ["a", "b"], "y", hidden=8, rounds=3, local_epochs=2)
+        alone = fit_mlp(df.filter(F.col("fold") != f), ["a", "b"], "y", hidden=8, passes=6)
         for wj, wa in zip(joint[f][0], alone[0]):
             assert np.allclose(wj, wa, rtol=1e-6, atol=1e-9)
 
 
+def test_network_ignores_partitioning(spark):
+    rng = np.random.default_rng(6)
+    rows = [(float(a), float(b), float(a * b + 3 * a)) for a, b in rng.normal(size=(600, 2))]
+    df = spark.createDataFrame(rows, "a double, b double, y double")
+    fits = [fit_mlp(df.repartition(n), ["a", "b"], "y", hidden=10, passes=15) for n in (2, 16)]
+    for one, other in zip(fits[0][0], fits[1][0]):
+        assert np.allclose(one, other, rtol=1e-6, atol=1e-8)
+
+
 def test_command_line_runner_writes_csv():
     import subprocess
     import sys
