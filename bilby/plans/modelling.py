@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilby.operators import models as M
-from bilby.operators.features import constant_columns, levels_of, long_features, min_max, one_hot, pca, raw_level_name, standardize
+from bilby.operators.features import (constant_columns, distance_features, label_encode, levels_of, long_features, min_max, one_hot,
+                                      pca, raw_level_name, standardize)
 from bilby.operators.joins import lookup_join
+from bilby.operators.ranking import contiguous_folds
 from bilby.operators.sampling import shuffled_folds, train_test_split as hash_split
 from bilby.operators.sampling import validation_split as hash_halves
 from bilby.plans.sales import status, with_sale_date
-from bilby.session import scratch_path
+from bilby.session import materialize, scratch_path
 from bilby.sources.tables import read_table
 
 CASE_LOCATION = "Australia"
@@ -265,3 +267,28 @@ def cross_validate_linear(spark: SparkSession, root: str, k: int = 10) -> DataFr
     enc = enc.cache()
     per_fold = M.cross_validate_least_squares(enc, "fold", names, LABEL)
     return M.metric_intervals(per_fold)
+
+
+def cross_validate_in_date_order_of(sales: DataFrame, k: int = 10) -> DataFrame:
+    """Error of least squares on each of ``k`` periods, fitted on the others, and their mean (``fold`` null).
+
+    Rows are priced sales with bedrooms and a property type. Text columns become indicators, the suburb a
+    code in sorted order.
+    """
+    rows = with_sale_date(sales).filter(status().isin("donor", "keep")).dropna(subset=["bedrooms", "property_type"])
+    rows = label_encode(distance_features(rows), "suburb", "suburb_code")
+    rows = materialize(contiguous_folds(rows, ["sale_date", "sale_id"], k), "dated-folds")
+    levels = fit_levels(rows)
+    rows = one_hot(rows, CATEGORICAL_FEATURES, levels=levels, drop_first=True, dtype="double", naming=raw_level_name)
+    names = ["suburb_code", "bedrooms", "year", "month_w", "day_w"] + [raw_level_name(c, v) for c in CATEGORICAL_FEATURES for v in levels[c][1:]]
+    scaled = [f"z{i}" for i in range(len(names))]
+    rows = standardize(rows, names, scaled)
+    errors = M.cross_validate_least_squares(rows, "fold", scaled, LABEL).filter("metric = 'mse'")
+    folds = materialize(rows.groupBy("fold").agg(F.count("*").alias("sales")).join(errors, "fold")
+                        .select("fold", "sales", F.col("value").alias("mse")), "fold-errors")
+    return folds.union(folds.agg(F.lit(None).cast("int"), F.sum("sales"), F.avg("mse")).filter("`sum(sales)` is not null"))
+
+
+def cross_validate_in_date_order(spark: SparkSession, root: str) -> DataFrame:
+    """Least squares on ten unshuffled folds, so that each period is predicted from the others."""
+    return cross_validate_in_date_order_of(read_table(spark, root, "property_sales"))

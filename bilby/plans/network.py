@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bilby.functions.times import parse_tweet_time, utc_date
-from bilby.operators.graph import connected_components
+from bilby.operators.graph import connected_components, influence
 from bilby.operators.ranking import top_n_per_group
 from bilby.plans.tweets import authored, hashtag_list, hashtag_volume_of
 from bilby.sources.logs import log_date
@@ -88,6 +88,23 @@ def reply_threads(spark: SparkSession, root: str) -> DataFrame:
     return reply_threads_of(_tweets(spark, root))
 
 
+def influential_accounts_of(tweets: DataFrame) -> DataFrame:
+    """Accounts by who answers and retweets them, weighted by the influence of those: ``audience`` and ``score``.
+
+    However often one account answers or retweets another, it counts once. Answers to oneself and to tweets
+    that the table lacks don't count.
+    """
+    rows = authored(tweets).select(F.col("user.id").alias("a"), "tweet_id", "in_reply_to_status_id", F.col("retweeted_status.id").alias("retweeted"))
+    named = rows.select("a", F.explode(F.array("in_reply_to_status_id", "retweeted")).alias("tweet_id")).dropna().distinct()
+    authors = rows.select("tweet_id", F.col("a").alias("b")).distinct()
+    return influence(named.join(authors, "tweet_id")).withColumnRenamed("node", "user_id")
+
+
+def influential_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts ranked by influence: answered and retweeted by accounts that are so themselves."""
+    return influential_accounts_of(_tweets(spark, root)).orderBy(F.desc("score"), "user_id")
+
+
 def related_hashtags_of(tweets: DataFrame) -> DataFrame:
     """Pairs of hashtags on the same rows, and the share of the rows with either that have both."""
     tags = authored(tweets).select(F.array_distinct(F.filter(hashtag_list(), lambda t: t.isNotNull())).alias("tags"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from bilby.plans import exports, imputation, modelling, network, prep, sales, topics, tweets
+from bilby.plans import case_study, exports, imputation, modelling, network, prep, sales, topics, tweets
 from tests.conftest import data_dir
 from tests.oracle import compare, duckdb_views
 
@@ -88,6 +88,8 @@ PAIRS = {
     "log_audit": (network.log_audit, network.LOG_AUDIT_SQL),
     "match_share_of_voice": (topics.match_share_of_voice, topics.MATCH_SHARE_OF_VOICE_SQL),
     "topic_home_countries": (topics.topic_home_countries, topics.TOPIC_HOME_COUNTRIES_SQL),
+    "like_for_like_prices": (case_study.like_for_like_prices, case_study.LIKE_FOR_LIKE_PRICES_SQL),
+    "case_price_delay": (case_study.case_price_delay, case_study.CASE_PRICE_DELAY_SQL),
     "attach_cases": (modelling.attach_cases, modelling.ATTACH_CASES_SQL),
     "train_test_split": (modelling.train_test_split, modelling.TRAIN_TEST_SPLIT_SQL),
     "validation_split": (modelling.validation_split, modelling.VALIDATION_SPLIT_SQL),
