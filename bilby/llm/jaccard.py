@@ -3,11 +3,12 @@
 Documents meet where a band of their MinHash values agrees. Within such a bucket their values
 are compared a few at a time, and a pair goes as soon as the posterior probability that it
 reaches the threshold is below a tolerance. What remains joins texts into groups, and within a
-group every two texts are compared on their full sets.
+group texts are compared on their full sets: every two of them where links are counted, else as
+many as it takes to find the classes.
 
 Copies of a text share all work. Tasks return a row per text, not per pair, so a group of n near
-copies gives about n rows. Buckets and groups are dealt out in blocks of bounded size, every two
-of which meet in some task.
+copies gives about n rows. Buckets and groups are dealt out in blocks of bounded size, two of
+which meet in a task.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bilby.llm.expressions import text_key
@@ -224,26 +225,32 @@ def compare_all(sets: list[np.ndarray], side: np.ndarray, threshold: float) -> t
     return similar, first
 
 
-def linked_texts(docs: DataFrame, signed: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
-    """Texts (keys ``a``), others ``b`` that they are linked with, directly or through others, from the
-    threshold on, and ``n``, the rows of other texts that are similar themselves.
-
-    A text has a row for each task that compared it, and its ``n`` is their sum. The pairs join
-    each class, but are not all of its pairs.
-    """
+def _grouped_texts(docs: DataFrame, signed: DataFrame, text: str, threshold: float) -> DataFrame:
+    """Distinct texts that candidate pairs join to groups: ``root`` (the group), ``key``, ``text``, ``copies``,
+    the group's number of ``blocks`` and the text's ``own``."""
     groups = connected_components(candidate_pairs(signed.filter("values is not null"), threshold)).withColumnRenamed("node", "key")
     # Copies are merged before the join, so that no key is hot in it.
     texts = materialize(docs.filter(F.col(text).isNotNull())
                         .select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
                         .groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies")).join(groups.hint("merge"), "key"), "texts")
-    sizes = materialize(texts.groupBy("root").agg(F.ceil(F.greatest(
-        F.count("*") / TEXT_BLOCK, F.sum(F.length("text").cast("long")) / BLOCK_CHARS)).cast("int").alias("blocks")), "group-sizes")
-    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    dealt = (texts.join(sizes, "root")
-             .select("root", "key", "text", "copies", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "key", "text", "copies",
-                     F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side")))
+    return texts.join(materialize(_blocks(texts), "group-sizes"), "root").withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+
+
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Per group (``root``) the number of ``blocks`` that hold its texts."""
+    return texts.groupBy("root").agg(F.ceil(F.greatest(
+        F.count("*") / TEXT_BLOCK, F.sum(F.length("text").cast("long")) / BLOCK_CHARS)).cast("int").alias("blocks"))
+
+
+def _meetings(texts: DataFrame, others: Column) -> DataFrame:
+    """Texts dealt to the tasks in which their own block meets each of the ``others``."""
+    return (texts.select("root", "key", "text", "copies", "own", F.explode(others).alias("other"))
+            .select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "key", "text", "copies",
+                    F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side")))
+
 
+def _compared(dealt: DataFrame, threshold: float) -> DataFrame:
+    """A row for each text of a meeting: the text ``a``, one that it is linked with ``b``, and ``n``, the rows similar to it."""
     def compare(rows: list[tuple]) -> pa.RecordBatch:
         keys, sets, copies, sides = zip(*rows) if rows else ((), (), (), ())
         similar, first = compare_all(list(sets), np.array(sides), threshold) if rows else (np.zeros((0, 0)), [])
@@ -264,6 +271,46 @@ def linked_texts(docs: DataFrame, signed: DataFrame, text: str = "text", thresho
     return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a binary, b binary, n long")
 
 
+def linked_texts(docs: DataFrame, signed: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
+    """Texts (keys ``a``), others ``b`` that they are linked with, directly or through others, from the
+    threshold on, and ``n``, the rows of other texts that are similar themselves.
+
+    A text has a row for each task that compared it, and its ``n`` is their sum. The pairs join
+    each class, but are not all of its pairs. To count them all, every two blocks of a group meet.
+    """
+    texts = _grouped_texts(docs, signed, text, threshold)
+    return _compared(_meetings(texts, F.sequence(F.lit(0), F.col("blocks") - 1)), threshold)
+
+
+def class_links(docs: DataFrame, signed: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
+    """Pairs ``a``, ``b`` of text keys that join the same classes as ``linked_texts``, without counts.
+
+    In a group of several blocks, all first meet one block. Most texts then belong to one class and needn't
+    be compared with each other. Only the rest meet the whole group, so the work grows with the group's
+    size and not its square, unless most of its texts are unlike.
+    """
+    texts = _grouped_texts(docs, signed, text, threshold)
+    one = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.lit(0)))
+    links = materialize(_compared(_meetings(texts, one), threshold).select("a", "b").filter("a != b"), "links")
+    large = texts.filter("blocks > 1")
+    if large.isEmpty():
+        return links
+    placed = materialize(large.select("root", "key").join(connected_components(links).toDF("key", "class"), "key", "left"), "placed")
+    main = (placed.filter("class is not null").groupBy("root", "class").count()
+            .groupBy("root").agg(F.max_by("class", F.struct("count", "class")).alias("main")))
+    keys = placed.join(main, "root", "left").filter("class is null or class != main").select("key")
+    rest = materialize(large.drop("blocks", "own").join(keys, "key"), "rest")
+    sizes = materialize(_blocks(rest).withColumnRenamed("blocks", "rest_blocks"), "rest-sizes")
+    both = ["group", "key", "text", "copies", "side"]
+    whole = (large.join(sizes, "root").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)))
+             .withColumn("group", F.xxhash64("root", "part", "own")).withColumn("side", F.lit(2)).select(both))
+    left = (rest.join(sizes, "root").join(large.select("root", "blocks").distinct(), "root")
+            .withColumn("part", F.pmod(F.xxhash64("key"), F.col("rest_blocks")).cast("int"))
+            .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("group", F.xxhash64("root", "part", "own")).withColumn("side", F.lit(1)).select(both))
+    return links.union(materialize(_compared(whole.union(left), threshold).select("a", "b").filter("a != b"), "rest-links"))
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            threshold: float = SIMILARITY) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the least id that it is linked with, directly or through
@@ -300,7 +347,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                          threshold: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each class: that of the least id. Texts without words all stay."""
     signed = materialize(signatures(docs, text), "signatures")
-    own, classes = _classes(docs, doc_id, text, signed, linked_texts(docs, signed, text, threshold))
+    own, classes = _classes(docs, doc_id, text, signed, class_links(docs, signed, text, threshold))
     surplus = materialize(
         own.join(classes, "root").groupBy(F.col("doc_id").alias("__class_id"), F.col("node").alias("__class_node"))
         .agg(F.min(F.struct("doc_id", "node").eqNullSafe(F.col("first"))).alias("__class_first"), F.count("*").alias("__class_rows"))

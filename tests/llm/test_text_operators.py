@@ -106,6 +106,37 @@ def test_long_copies_alike_only_through_their_original_are_one_class(spark, monk
     assert {r.doc_id: r.n_links for r in got} == dict(enumerate(links)) and links[0] == 301
 
 
+def test_classes_of_large_groups(spark, monkeypatch):
+    # Each text of the chain is similar to its few next ones only; edits of the star stay near their original.
+    monkeypatch.setattr(jaccard, "TEXT_BLOCK", 8)
+    words, texts = prose(41, 200).split(), []
+    for i in range(60):
+        words[i * 3] = f"new{i}"
+        texts.append(" ".join(words))
+    star = prose(42, 300).split()
+    texts += [" ".join([*star[:i * 4], f"own{i}", *star[i * 4 + 1:]]) for i in range(70)]
+    docs = documents(spark, texts)
+    assert sorted(r.doc_id for r in jaccard.drop_near_duplicates(docs).collect()) == [0, 60]
+    classes = jaccard.near_duplicate_classes(docs).select("class_id").distinct().collect()
+    assert sorted(r.class_id for r in classes) == [0, 60]
+
+
+def test_comparisons_grow_with_a_group_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TEXT_BLOCK", 16)
+    compared, dealt = jaccard._compared, []
+
+    def counted(texts, threshold):
+        dealt[-1] += texts.count()
+        return compared(texts, threshold)
+    monkeypatch.setattr(jaccard, "_compared", counted)
+    words = prose(43, 900).split()
+    for n in (100, 200):
+        dealt.append(0)
+        texts = [" ".join([*words[:i * 4], f"own{i}", *words[i * 4 + 1:]]) for i in range(n)]
+        assert jaccard.drop_near_duplicates(documents(spark, texts)).count() == 1
+    assert dealt[1] < 3 * dealt[0] and dealt[1] < 4 * 200
+
+
 def test_pruning_loses_fewer_pairs_at_the_threshold_than_the_bands():
     p, n = 0.8 + 0.2 / 256, jaccard.STEP
     step = [math.comb(n, k) * p**k * (1 - p)**(n - k) for k in range(n + 1)]
