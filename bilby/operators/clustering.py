@@ -3,8 +3,9 @@
 One-dimensional clusters are intervals, so all that k-means needs of the data is how many values
 lie below a boundary and what they add up to. ``ValueSums`` answers that exactly: distinct values
 are counted and numbered in order once, the driver keeps the totals of at most ``BLOCKS`` blocks of
-them, and of the few blocks that hold a boundary it reads the values. So neither the number of
-rounds nor that of the tried k changes how often the data is read.
+them, and of the few blocks that hold a boundary it reads the values. The centres settle first on an
+outline, the totals of at most ``OUTLINE`` groups of neighbouring values, which needs no reading.
+After that the boundaries hardly move, and all tried k share each read.
 
 Min-max scaling of the measure changes neither the assignment nor the score, so it is not applied.
 Clusters are numbered by ascending centre. ``cluster`` handles several measures with MLlib's k-means.
@@ -12,6 +13,8 @@ Clusters are numbered by ascending centre. ``cluster`` handles several measures
 
 from __future__ import annotations
 
+from collections.abc import Generator, Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,36 +24,28 @@ from bilby.operators.ranking import row_index
 from bilby.session import materialize
 
 BLOCKS = 8192
+OUTLINE = 1 << 18
+# Evenly spaced values that stand for a group of the outline.
+STEPS = 64
 
 
-class ValueSums:
-    """Counts and sums of a column's values up to any boundary. Nulls and NaN take no part."""
+class Totals:
+    """Counts and sums of ordered values up to any boundary. The last value of each block is known, and the
+    count, sum and sum of squares before each block and after the last one; here a block is one value."""
 
-    def __init__(self, df: DataFrame, col: str):
-        x = F.col(col).cast("double")
-        values = df.select(x.alias("x")).filter("x is not null and not isnan(x)").groupBy("x").agg(F.count("*").alias("n"))
-        placed = materialize(row_index(values, ["x"], name="place"), "values")
-        self.distinct = placed.count()
-        size = -(-self.distinct // BLOCKS) or 1
-        self.values = placed.withColumn("block", F.floor(F.col("place") / size))
-        self.size = size
-        n, x = F.col("n"), F.col("x")
-        rows = self.values.groupBy("block").agg(F.max("x"), F.sum("n"), F.sum(n * x), F.sum(n * x * x)).orderBy("block").collect()
-        totals = np.array([r[1:] for r in rows], dtype=float).reshape(-1, 4)
-        self.last = totals[:, 0]
-        self.before = np.concatenate([np.zeros((1, 3)), np.cumsum(totals[:, 1:], axis=0)])
-        self.read: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    size = 1
+
+    def __init__(self, last: np.ndarray, totals: np.ndarray):
+        self.distinct, self.last = len(last), last
+        self.before = np.concatenate([np.zeros((1, 3)), np.cumsum(totals, axis=0)])
 
     def block(self, i: int) -> tuple[np.ndarray, np.ndarray]:
         """The values of a block and the count, sum and sum of squares before each and after the last."""
-        if self.size == 1:
-            return self.last[i:i + 1], self.before[i:i + 2]
-        if i not in self.read:
-            rows = self.values.filter(F.col("place").between(i * self.size, (i + 1) * self.size - 1)).select("x", "n").toPandas().sort_values("x")
-            x, n = rows["x"].to_numpy(), rows["n"].to_numpy(dtype=float)
-            inside = np.cumsum(np.stack([n, n * x, n * x * x], axis=1), axis=0)
-            self.read[i] = x, self.before[i] + np.concatenate([np.zeros((1, 3)), inside])
-        return self.read[i]
+        return self.last[i:i + 1], self.before[i:i + 2]
+
+    def blocks_at(self, boundaries: Iterable[float]) -> list[int]:
+        """The blocks that ``up_to`` needs for these boundaries."""
+        return [int(i) for i in np.searchsorted(self.last, list(boundaries)) if i < len(self.last)]
 
     def value(self, place: int) -> float:
         """The distinct value with a place in ascending order, from 0."""
@@ -66,21 +61,80 @@ class ValueSums:
         return i * self.size + inside, sums[inside]
 
 
+class Outline(Totals):
+    """``Totals`` where each group of neighbouring values counts as ``STEPS`` evenly spaced ones."""
+
+    def __init__(self, last: np.ndarray, totals: np.ndarray):
+        super().__init__(last, totals)
+        self.size, self.distinct = STEPS, STEPS * len(last)
+
+    def block(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        share = np.arange(STEPS + 1)[:, None] / STEPS
+        low, high = self.last[max(i - 1, 0)], self.last[i]
+        x = low + (high - low) * share[1:, 0]
+        x[-1] = high
+        return x, self.before[i] + (self.before[i + 1] - self.before[i]) * share
+
+
+class ValueSums(Totals):
+    """``Totals`` of a column, exact for every value, with an ``outline``. Nulls and NaN take no part."""
+
+    def __init__(self, df: DataFrame, col: str):
+        x = F.col(col).cast("double")
+        values = df.select(x.alias("x")).filter("x is not null and not isnan(x)").groupBy("x").agg(F.count("*").alias("n"))
+        self.values = materialize(row_index(values, ["x"], name="place"), "values")
+        distinct = self.values.count()
+        self.size = -(-distinct // BLOCKS) or 1
+        super().__init__(*self._totals(self.size))
+        self.distinct = distinct
+        group = -(-distinct // OUTLINE) or 1
+        self.outline = (Outline if group > 1 else Totals)(*self._totals(group))
+        self.read: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def _totals(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        n, x = F.col("n"), F.col("x")
+        rows = (self.values.groupBy(F.floor(F.col("place") / size).alias("block"))
+                .agg(F.max("x"), F.sum("n"), F.sum(n * x), F.sum(n * x * x)).toPandas().sort_values("block"))
+        totals = rows.iloc[:, 1:].to_numpy(dtype=float)
+        return totals[:, 0], totals[:, 1:]
+
+    def load(self, blocks: Iterable[int]) -> None:
+        """Have the values of ``blocks`` at hand. If any are missing, they are read in one go with those next to
+        ``blocks``, where boundaries may move, and all others are forgotten."""
+        blocks = set(blocks)
+        if self.size == 1 or blocks <= self.read.keys():
+            return
+        near = {j for i in blocks for j in (i - 1, i, i + 1) if 0 <= j < len(self.last)}
+        missing = sorted(near - self.read.keys())
+        self.read = {i: found for i, found in self.read.items() if i in near}
+        block = F.floor(F.col("place") / self.size)
+        rows = self.values.select(block.alias("block"), "x", "n").filter(f"block in ({', '.join(map(str, missing))})").toPandas()
+        for i, part in rows.sort_values("x").groupby("block"):
+            x, n = part["x"].to_numpy(), part["n"].to_numpy(dtype=float)
+            inside = np.cumsum(np.stack([n, n * x, n * x * x], axis=1), axis=0)
+            self.read[int(i)] = x, self.before[int(i)] + np.concatenate([np.zeros((1, 3)), inside])
+
+    def block(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        if self.size == 1:
+            return super().block(i)
+        if i not in self.read:
+            self.load([i])
+        return self.read[i]
+
+
 def boundaries(centres) -> list[float]:
     return [float(a + (b - a) / 2) for a, b in zip(centres, centres[1:])]
 
 
-def kmeans_1d(sums: ValueSums, k: int) -> tuple[list[float], float]:
-    """Centres of k clusters, ascending, and the squared distances to them added up.
-
-    No cluster is empty, and every value is at least as near to the mean of its cluster as to any
-    other. Needs at least ``k`` distinct values.
-    """
-    if sums.distinct < k:
-        raise ValueError(f"{sums.distinct} distinct values can't form {k} clusters")
-    centres = [sums.value((2 * i + 1) * sums.distinct // (2 * k)) for i in range(k)]
+def _kmeans_rounds(sums: Totals, k: int, centres: list[float] | None = None) -> Generator[list[int], None, tuple[list[float], float]]:
+    """The rounds of ``kmeans_1d``; before each look at the values it yields the blocks that it needs."""
+    if centres is None:
+        places = [(2 * i + 1) * sums.distinct // (2 * k) for i in range(k)]
+        yield [place // sums.size for place in places]
+        centres = [sums.value(place) for place in places]
     places = None
     while True:
+        yield sums.blocks_at(boundaries(centres))
         found = [(0, np.zeros(3)), *map(sums.up_to, boundaries(centres)), (sums.distinct, sums.before[-1])]
         edges = [place for place, _ in found]
         parts = np.diff([total for _, total in found], axis=0)
@@ -89,7 +143,9 @@ def kmeans_1d(sums: ValueSums, k: int) -> tuple[list[float], float]:
         empty = np.diff(edges) == 0
         if empty.any():
             # Its centre moves to the value that is farthest from its own, which lowers the distances.
-            ends = {sums.value(p): c for c, a, b in zip(centres, edges, edges[1:]) if b > a for p in (a, b - 1)}
+            outer = [(p, c) for c, a, b in zip(centres, edges, edges[1:]) if b > a for p in (a, b - 1)]
+            yield [place // sums.size for place, _ in outer]
+            ends = {sums.value(place): c for place, c in outer}
             far = max(ends, key=lambda x: abs(x - ends[x]))
             centres = sorted([c for i, c in enumerate(centres) if i != int(np.argmax(empty))] + [far])
             places = None
@@ -98,12 +154,45 @@ def kmeans_1d(sums: ValueSums, k: int) -> tuple[list[float], float]:
         places, centres = edges, means
 
 
+def kmeans_1d_each(sums: ValueSums, ks: Iterable[int]) -> dict[int, tuple[list[float], float]]:
+    """``kmeans_1d`` for several k, whose rounds go side by side and share what they read."""
+    def advance(running: dict) -> tuple[set[int], dict]:
+        needed, done = set(), {}
+        for k, rounds in running.items():
+            try:
+                needed.update(next(rounds))
+            except StopIteration as end:
+                done[k] = end.value
+        return needed, done
+
+    found = {}
+    for totals in (sums.outline, sums):
+        running, found = {k: _kmeans_rounds(totals, k, found[k][0] if found else None) for k in ks}, {}
+        while running:
+            needed, done = advance(running)
+            found |= done
+            running = {k: rounds for k, rounds in running.items() if k not in done}
+            if totals is sums:
+                sums.load(needed)
+    return found
+
+
+def kmeans_1d(sums: ValueSums, k: int) -> tuple[list[float], float]:
+    """Centres of k clusters, ascending, and the squared distances to them added up.
+
+    No cluster is empty, and every value is at least as near to the mean of its cluster as to any
+    other. Needs at least ``k`` distinct values.
+    """
+    if sums.distinct < k:
+        raise ValueError(f"{sums.distinct} distinct values can't form {k} clusters")
+    return kmeans_1d_each(sums, [k])[k]
+
+
 def choose_k_1d(sums: ValueSums, max_k: int = 25) -> list[float]:
     """Centres for the k in 2..max_k with the best Calinski-Harabasz score."""
     n, total, squares = sums.before[-1]
     spread, best = squares - total * total / n if n else 0.0, None
-    for k in range(2, min(max_k, sums.distinct) + 1):
-        centres, within = kmeans_1d(sums, k)
+    for k, (centres, within) in sorted(kmeans_1d_each(sums, range(2, min(max_k, sums.distinct) + 1)).items()):
         if n > k and within > 1e-12 * spread:
             score = (spread - within) / (k - 1) / (within / (n - k))
             if best is None or score > best[0]:

@@ -255,3 +255,17 @@ def test_long_features_of_many_levels(spark):
     got = {(r.id, r.feature): r.value for r in long_features(df, "id").collect()}
     assert {f for _, f in got} == {"x", *(f"name_v{i}" for i in range(1, 30))} and len(got) == 30 * 30
     assert got[4, "x"] == 4.0 and got[4, "name_v4"] == 1.0 and got[0, "name_v4"] == 0.0
+
+
+def test_all_numbers_of_clusters_share_few_reads(spark, monkeypatch):
+    values = np.exp(np.random.default_rng(8).normal(13, 1, 3000))
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    monkeypatch.setattr(clustering, "BLOCKS", 100)
+    monkeypatch.setattr(clustering, "OUTLINE", 1000, raising=False)
+    sums = ValueSums(df, "x")
+    reads, read = [], type(df).toPandas
+    monkeypatch.setattr(type(df), "toPandas", lambda frame: reads.append(1) or read(frame))
+    centres = np.array(choose_k_1d(sums, 12))
+    assert len(reads) < 20
+    near = np.abs(values[:, None] - centres).argmin(axis=1)
+    assert [values[near == i].mean() for i in range(len(centres))] == pytest.approx(centres.tolist(), rel=1e-12)
