@@ -1,8 +1,9 @@
 """Document quality: fixed rules, then an isolation forest over the rules' statistics.
 
 Random splits isolate an unusual document after few steps, so a short mean path marks an
-anomaly. Trees grow on bounded samples of documents labelled good, and the score above which a
-document is rejected is chosen on labelled rows. Scoring reads every document once.
+anomaly. Half of the documents labelled good are dealt to the trees, each to one at least, and grow
+them; the score above which a document is rejected is chosen on all other labelled rows. Scoring reads
+every document once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bilby.session import materialize
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
@@ -25,9 +28,11 @@ CAPITALS = ascii_uppercase.encode()
 WHITE = b" \t\n\r\x0b\x0c"  # also what bytes.split() splits on
 
 TREES = 128
+# Rows of a tree, by random choice, besides its share of all rows.
 TREE_ROWS = 256
-# The most labelled rows used to grow trees and to choose the threshold.
-MAX_LABELLED = 20_000
+LEVELS = 8
+# Steps of the score between which the threshold is chosen; a power of two, so that they are exact.
+SCORE_STEPS = 1 << 17
 # Rejecting a good document costs as much as keeping this many bad ones.
 GOOD_COST = 20
 
@@ -81,6 +86,7 @@ class IsolationForest:
     feature: np.ndarray
     cut: np.ndarray
     depth: np.ndarray
+    usual_depth: float
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Anomaly score per row, 0 to 1; about 0.5 for ordinary rows, more for unusual ones."""
@@ -91,37 +97,55 @@ class IsolationForest:
             while (inner := feature[node] >= 0).any():
                 node = np.where(inner, 2 * node + 1 + (x[rows, feature[node]] >= cut[node]), node)
             total += depth[node]
-        return 2.0 ** (-total / len(self.feature) / _mean_path(TREE_ROWS))
+        return 2.0 ** (-total / len(self.feature) / self.usual_depth)
 
 
-def _mean_path(n: int) -> float:
+def _mean_path(n: float) -> float:
     """Mean path length of an unsuccessful search in a random tree of ``n`` rows."""
     return 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else float(n == 2)
 
 
-def grow_forest(x: np.ndarray, seed: int = 0) -> IsolationForest:
-    """A forest over the rows of ``x``, each tree on ``TREE_ROWS`` of them.
+def grow_tree(x: np.ndarray, margin: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature, cut and depth of each node of a tree over the rows of ``x``.
 
-    A cut is drawn from a range somewhat wider than the node's values, so that rows beyond
-    all training values are cut off too.
+    A cut is drawn from a range wider by ``margin`` than the node's values, so that rows beyond all
+    training values are cut off too.
     """
     rng = np.random.default_rng(seed)
-    top = int(np.ceil(np.log2(TREE_ROWS)))
-    size = 2 ** (top + 1) - 1
-    feature, cut, depth = np.full((TREES, size), -1), np.zeros((TREES, size)), np.zeros((TREES, size))
-    margin = 0.5 * x.std(axis=0) + 1e-3
-    for t in range(TREES):
-        stack = [(0, 0, x[rng.choice(len(x), min(TREE_ROWS, len(x)), replace=False)])]
-        while stack:
-            node, level, rows = stack.pop()
-            if level == top or len(rows) <= 1:
-                depth[t, node] = level + _mean_path(len(rows))
-                continue
-            f = feature[t, node] = rng.integers(x.shape[1])
-            c = cut[t, node] = rng.uniform(rows[:, f].min() - margin[f], rows[:, f].max() + margin[f])
-            right = rows[:, f] >= c
-            stack += [(2 * node + 1, level + 1, rows[~right]), (2 * node + 2, level + 1, rows[right])]
-    return IsolationForest(feature, cut, depth)
+    size = 2 ** (LEVELS + 1) - 1
+    feature, cut, depth = np.full(size, -1), np.zeros(size), np.zeros(size)
+    stack = [(0, 0, x)]
+    while stack:
+        node, level, rows = stack.pop()
+        if level == LEVELS or len(rows) <= 1:
+            depth[node] = level + _mean_path(len(rows))
+            continue
+        f = feature[node] = rng.integers(x.shape[1])
+        c = cut[node] = rng.uniform(rows[:, f].min() - margin[f], rows[:, f].max() + margin[f])
+        right = rows[:, f] >= c
+        stack += [(2 * node + 1, level + 1, rows[~right]), (2 * node + 2, level + 1, rows[right])]
+    return feature, cut, depth
+
+
+def grow_forest(rows: DataFrame) -> IsolationForest | None:
+    """A forest over all ``rows``, which have ``FEATURES`` and a hash ``key``; none without rows.
+
+    Each row goes to one tree, and to any other with the chance that gives a tree ``TREE_ROWS`` more.
+    """
+    n, *deviations = rows.agg(F.count("*"), *[F.stddev_pop(f) for f in FEATURES]).first()
+    if not n:
+        return None
+    margin = 0.5 * np.array(deviations) + 1e-3
+
+    def grow(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        x = part[FEATURES].sort_values(FEATURES).to_numpy()
+        return pd.DataFrame([(key[0], len(x), *grow_tree(x, margin, int(key[0])))], columns=["tree", "n", "feature", "cut", "depth"])
+
+    draw = F.expr(f"filter(sequence(0, {TREES - 1}), t -> t = pmod(xxhash64(key), {TREES}) or pmod(xxhash64(key, t), {n}) < {TREE_ROWS})")
+    trees = rows.select(F.explode(draw).alias("tree"), *FEATURES).groupBy("tree").applyInPandas(
+        grow, "tree int, n long, feature array<int>, cut array<double>, depth array<double>").toPandas().sort_values("tree")
+    return IsolationForest(*[np.stack(trees[c].to_list()) for c in ("feature", "cut", "depth")],
+                           _mean_path(max(trees["n"].mean(), 2)))
 
 
 @dataclass
@@ -138,29 +162,34 @@ def base_failed(words, repeated):
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Grow the forest and choose its threshold from at most ``MAX_LABELLED`` labelled rows.
+    """Grow the forest and choose its threshold from all labelled rows that pass the fixed rules.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). Half of the good rows grow
-    the trees; the rest and the bad rows choose the threshold of least cost. With no good rows
-    nothing is an anomaly.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); equal texts count once, as bad if any is.
+    Half of the good rows grow the trees; the rest and the bad rows choose the threshold of least
+    cost. With no good rows nothing is an anomaly.
     """
-    marked = labels.filter(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
-        F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    rows = with_statistics(docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id")).select(
-        "quality", F.xxhash64("text").alias("key"), "quality_statistics.*").orderBy("key").limit(MAX_LABELLED).toPandas()
-    rows = rows.drop_duplicates("key")
-    rows = rows[~base_failed(rows["n_words"], rows["n_repeat_words"])]
-    good = rows.loc[rows["quality"] == 1, FEATURES].to_numpy()
-    if len(good) < 2:
+    marked = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    # Measured before the join, so that no text is shuffled.
+    measured = with_statistics(docs.select("doc_id", "text")).select("doc_id", F.xxhash64("text").alias("key"), "quality_statistics.*")
+    rows = measured.filter(~base_failed(F.col("n_words"), F.col("n_repeat_words"))).join(marked, "doc_id")
+    rows = materialize(rows.groupBy("key").agg(F.min("quality").alias("quality"), *[F.first(f).alias(f) for f in FEATURES]), "labelled-quality")
+    grows = F.expr("quality = 1 and key % 2 = 0")
+    forest = grow_forest(rows.filter(grows))
+    if forest is None:
+        return QualityModel(None, 1.0)
+
+    @F.pandas_udf("double")
+    def score(*features: pd.Series) -> pd.Series:
+        return pd.Series(forest.score(np.stack(features, axis=1)))
+
+    steps = rows.filter(~grows).groupBy(F.ceil(score(*FEATURES) * SCORE_STEPS).alias("step")).agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")).toPandas().sort_values("step")
+    if not steps["good"].sum():
         return QualityModel(None, 1.0)
-    half = np.arange(len(good)) % 2 == 0
-    forest = grow_forest(good[half])
-    kept = np.sort(forest.score(good[~half]))
-    bad = np.sort(forest.score(rows.loc[rows["quality"] == 0, FEATURES].to_numpy()))
-    cuts = np.unique(np.concatenate([kept, bad, [1.0]]))
-    cuts = np.concatenate([(cuts[1:] + cuts[:-1]) / 2, [1.0]])
-    rejected = 1 - np.searchsorted(kept, cuts, "right") / len(kept)
-    missed = np.searchsorted(bad, cuts, "right") / max(len(bad), 1)
+    ends = steps["step"].to_numpy() / SCORE_STEPS
+    cuts = np.append((ends[:-1] + ends[1:] - 1 / SCORE_STEPS) / 2, 1.0)
+    rejected = 1 - steps["good"].cumsum().to_numpy() / steps["good"].sum()
+    missed = steps["bad"].cumsum().to_numpy() / max(steps["bad"].sum(), 1)
     cost = GOOD_COST * rejected + missed
     return QualityModel(forest, float(cuts[np.flatnonzero(cost <= cost.min() + 1e-12)[-1]]))
 

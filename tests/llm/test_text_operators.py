@@ -10,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bilby.llm import (boilerplate, chat, decontamination, identifiers, jaccard, pieces, quality, toxicity, url_rules, warc)
@@ -201,6 +202,17 @@ def test_quality_statistics_and_verdicts(spark):
     assert quality.fit_quality(docs, labels.limit(0)).threshold == 1.0
 
 
+def test_quality_is_learned_from_every_labelled_row(spark):
+    # Made-up texts: those with symbols are bad, and come last in the order of hashed ids.
+    ids = spark.range(21_000).select(F.col("id").alias("doc_id"), F.row_number().over(Window.orderBy(F.xxhash64("id"))).alias("place"))
+    word = F.when(F.col("place") > 20_500, F.lit("w###")).otherwise(F.lit("word"))
+    docs = ids.withColumn("text", F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(word, F.hash("doc_id", i).cast("string"))), " "))
+    labels = ids.select("doc_id", (F.col("place") <= 20_500).cast("int").alias("quality"))
+    judged = quality.judge_quality(docs, quality.fit_quality(docs, labels)).join(labels.withColumnRenamed("quality", "good"), "doc_id")
+    got = {r.good: r.kept for r in judged.groupBy("good").agg(F.avg(F.col("quality.kept").cast("int")).alias("kept")).collect()}
+    assert got[0] == 0 and got[1] > 0.99
+
+
 def test_archives_restore_pages(spark):
     pages = spark.createDataFrame([(1, "http://a/ b\nc", "<p>é"), (2, None, "<p>é"), (3, "", None), (4, "x", ""), (5, "y", "z" * 3_000_000),
                                    (2, None, "<p>é"), (None, "u", "<p>é")], "page_id long, url string, html string")
