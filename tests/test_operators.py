@@ -11,7 +11,7 @@ from bilby.operators.clustering import ValueSums, assign_1d, choose_k_1d, kmeans
 from bilby.operators.features import long_features, pca, principal_components
 from bilby.operators.joins import blend
 from bilby.operators import neighbors
-from bilby.operators.neighbors import knn_join
+from bilby.operators.neighbors import knn_join, predictions_for_every_k
 from bilby.operators.quantiles import approx_quantiles, exact_quantiles
 from bilby.operators.ranking import row_index
 from bilby.operators import sampling
@@ -269,3 +269,13 @@ def test_all_numbers_of_clusters_share_few_reads(spark, monkeypatch):
     assert len(reads) < 20
     near = np.abs(values[:, None] - centres).argmin(axis=1)
     assert [values[near == i].mean() for i in range(len(centres))] == pytest.approx(centres.tolist(), rel=1e-12)
+
+
+def test_predictions_move_no_neighbour_again(spark):
+    df = spark.createDataFrame([(i, a, b, c, f, 2.0 * i) for i, (_, a, b, c, f) in enumerate(_points(60, 3))], "id long, a double, b double, c double, fold int, p double")
+    near = knn_join(df, df, 5, features=["a", "b", "c"], query_key="id", donor_key="id", donor_cols=["p"], exclude_equal=["fold"],
+                    query_cols=["fold", "p"])
+    found = predictions_for_every_k(near, ["q_key", "id", "q_fold", "q_p"], "d_p")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and ("(id#" in line or " id#" in line)]
+    assert {(r.id, r.q_fold, r.q_p) for r in found.collect()} == {(r.id, r.fold, r.p) for r in df.collect()}
