@@ -5,11 +5,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bilby.operators import clustering
 from bilby.operators.clustering import ValueSums, assign_1d, choose_k_1d, kmeans_1d
 from bilby.operators.features import long_features, pca, principal_components
 from bilby.operators.joins import blend
+from bilby.operators import models as M
 from bilby.operators import neighbors
 from bilby.operators.neighbors import knn_join, predictions_for_every_k
 from bilby.operators.quantiles import approx_quantiles, exact_quantiles
@@ -279,3 +281,28 @@ def test_predictions_move_no_neighbour_again(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and ("(id#" in line or " id#" in line)]
     assert {(r.id, r.q_fold, r.q_p) for r in found.collect()} == {(r.id, r.fold, r.p) for r in df.collect()}
+
+
+def test_forest_on_grouped_rows_matches_one_on_all(spark):
+    # Made-up prices that rise with x in 200 steps and differ by a flag.
+    rows = spark.range(8000).selectExpr("id % 200 + rand(3) / 10 AS x", "CAST(id % 3 = 0 AS DOUBLE) AS flag", "5.0D AS same", "id % 7 AS noise")
+    rows = rows.withColumn("price", F.col("x") * 10 + F.col("flag") * 500 + F.col("noise")).drop("noise").cache()
+    names = ["x", "flag", "same"]
+    learner = M.forest_learner("price", trees=10, depth=6)
+    grouped = M.fit_grouped_forest(rows, names, learner)
+    whole = M.fit_pipeline(rows, names, learner)
+    scored = [m.transform(rows) for m in (grouped, whole)]
+    assert scored[0].columns == scored[1].columns
+    r2 = [M.regression_metrics(s, "price").filter("metric = 'r2'").first()["value"] for s in scored]
+    assert min(r2) > 0.99 and abs(r2[0] - r2[1]) < 0.005
+    share = [m.stages[-1].featureImportances.toArray() for m in (grouped, whole)]
+    assert abs(share[0] - share[1]).max() < 0.05
+    # 32 bins of x and two flags: the forest saw no more rows than that, whatever the size of the table.
+    assert max(t.numNodes for t in grouped.stages[-1].trees) <= 2 * 64 - 1
+
+
+def test_bins_part_a_common_value_from_the_rest(spark):
+    rows = spark.range(1000).selectExpr("CAST(greatest(id - 900, 0) AS DOUBLE) AS low", "CAST(least(id, 100) AS DOUBLE) AS high", "id % 5 AS few")
+    low, high, few = M.bin_edges(rows, ["low", "high", "few"], 32)
+    assert any(0 < e <= 1 for e in low) and any(99 < e <= 100 for e in high)
+    assert few == [0.5, 1.5, 2.5, 3.5] and max(len(low), len(high)) < 32
