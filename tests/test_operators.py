@@ -306,3 +306,11 @@ def test_bins_part_a_common_value_from_the_rest(spark):
     low, high, few = M.bin_edges(rows, ["low", "high", "few"], 32)
     assert any(0 < e <= 1 for e in low) and any(99 < e <= 100 for e in high)
     assert few == [0.5, 1.5, 2.5, 3.5] and max(len(low), len(high)) < 32
+
+
+def test_neighbour_search_keeps_every_core_busy(spark):
+    asked = spark.range(50).selectExpr("id AS q_key", "CAST(id % 25 AS INT) AS cell", "CAST('inf' AS DOUBLE) AS limit", "CAST(id AS DOUBLE) AS q_x")
+    donors = spark.range(100).selectExpr("id AS d_key", "CAST(id % 25 AS INT) AS cell", "CAST(id AS DOUBLE) AS d_x")
+    found = neighbors._search_cells(asked, donors, 2, ["x"], [], [])
+    assert found.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+    assert found.count() == 100
