@@ -19,3 +19,19 @@ def test_counterfactual_prices_from_grouped_sales(spark, monkeypatch):
     assert len(rows) == sales.filter("date_sold >= '2020'").count()
     errors = sorted(abs(r.predicted_price - r.price) / r.price for r in rows)
     assert errors[len(errors) // 2] < 0.05
+
+
+def test_forest_meets_similar_rows_one_after_the_other(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("CAST(pmod(hash(id), 30) AS DOUBLE) AS x", "CAST(id % 7 AS DOUBLE) AS y", "CAST(id % 11 AS DOUBLE) AS price")
+    seen = []
+    fit = M.RandomForestRegressor.fit
+
+    def watched(learner, train):
+        seen.extend(train.rdd.map(lambda r: tuple(r.features)).glom().collect())
+        return fit(learner, train)
+
+    monkeypatch.setattr(M.RandomForestRegressor, "fit", watched)
+    M.fit_grouped_forest(rows, ["x", "y"], M.forest_learner("price", trees=2, depth=3))
+    assert len(seen) == spark.sparkContext.defaultParallelism
+    groups = [row for part in seen for row in part]
+    assert groups == sorted(set(groups)) and len(groups) == rows.select("x", "y").distinct().count()
