@@ -314,3 +314,24 @@ def test_neighbour_search_keeps_every_core_busy(spark):
     found = neighbors._search_cells(asked, donors, 2, ["x"], [], [])
     assert found.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
     assert found.count() == 100
+
+
+def test_neighbour_search_hands_on_one_row_for_each_query(spark):
+    asked = spark.range(50).selectExpr("id AS q_key", "CAST(id % 25 AS INT) AS cell", "CAST('inf' AS DOUBLE) AS limit", "CAST(id AS DOUBLE) AS q_x")
+    donors = spark.range(100).selectExpr("id AS d_key", "CAST(id % 25 AS INT) AS cell", "CAST(id AS DOUBLE) AS d_x", "id * 2 AS d_p")
+    found = {r.q_key: [tuple(n) for n in r.near] for r in neighbors._search_cells(asked, donors, 2, ["x"], [], ["p"], in_lists=True).collect()}
+    assert found == {q: [(0.0, q, 2 * q), (25.0, q - 25 if q >= 25 else q + 25, 2 * (q - 25 if q >= 25 else q + 25))] for q in range(50)}
+
+
+def test_neighbours_far_from_the_origin_are_exact():
+    draw = np.random.default_rng(3)
+    y = 1e7 + draw.integers(0, 40, (400, 3)) / 1e3
+    y[7, 1], y[9, 0] = np.nan, np.inf
+    x, keys, k = np.concatenate([y[:100], y[:100] + 1e-4]), draw.permutation(400), 5
+    for limit in (np.inf, 0.01):
+        rows, near, distance = neighbors.nearest_in_cell(x, np.full(len(x), limit), y, keys, [], k)
+        expected = []
+        for i, q in enumerate(x):
+            gaps = [(float(np.sqrt(((q - d) ** 2).cumsum()[-1])), int(key), j) for j, (d, key) in enumerate(zip(y, keys))]
+            expected += [(i, j, g) for g, _, j in sorted(g for g in gaps if np.isfinite(g[0]) and g[0] <= limit)[:k]]
+        assert [*zip(rows.tolist(), near.tolist(), distance.tolist())] == expected
