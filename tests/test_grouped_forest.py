@@ -4,13 +4,17 @@ from bilby.operators import models as M
 from bilby.plans import counterfactual
 
 
-def test_counterfactual_prices_from_grouped_sales(spark, monkeypatch):
-    # Made-up sales whose price depends on the bedrooms and the type.
-    sales = spark.range(3000).selectExpr(
+def made_up_sales(spark):
+    """Made-up sales whose price depends on the bedrooms and the type."""
+    return spark.range(3000).selectExpr(
         "id AS sale_id", "CONCAT(CAST(DATE'2019-01-01' + CAST(id % 500 AS INT) AS STRING), ' 00:00:00') AS date_sold",
         "300000.0D + 100000 * (id % 5) + IF(id % 2 = 0, 50000, 0) AS price", "CONCAT('Suburb ', id % 40) AS suburb", "'QLD' AS state",
         "IF(id % 3 = 0, 'Brisbane', 'Cairns') AS city_name", "-27.0D AS lat", "153.0D AS lon", "CAST(id % 5 AS INT) AS bedrooms",
         "IF(id % 2 = 0, 'house', 'unit') AS property_type")
+
+
+def test_counterfactual_prices_from_grouped_sales(spark, monkeypatch):
+    sales = made_up_sales(spark)
     whole, names = counterfactual.predicted_sales_of(sales, trees=5, depth=6)
     monkeypatch.setattr(M, "ROWS_TO_GROUP", 0)
     grouped, _ = counterfactual.predicted_sales_of(sales, trees=5, depth=6)
@@ -35,3 +39,9 @@ def test_forest_meets_similar_rows_one_after_the_other(spark, monkeypatch):
     assert len(seen) == spark.sparkContext.defaultParallelism
     groups = [row for part in seen for row in part]
     assert groups == sorted(set(groups)) and len(groups) == rows.select("x", "y").distinct().count()
+
+
+def test_similar_sales_are_predicted_one_after_the_other(spark):
+    predicted, names = counterfactual.predicted_sales_of(made_up_sales(spark), trees=2, depth=3)
+    parts = predicted.select(names).rdd.map(tuple).glom().collect()
+    assert any(parts) and all(part == sorted(part) for part in parts)
